@@ -327,5 +327,223 @@ def commit_message_categories(details: DataFrame, lexicon: Lexicon = DEFAULT_LEX
     )
 
 
-def any_category(lexicon: Lexicon) -> list:
-    return [any_of([F.col(c) for c in lexicon])]
+# --- reference SQL (DuckDB) ------------------------------------------------
+# Independent statements of the same results; phrase tests are spelled out
+# from the lexicon, one ``contains`` per phrase on folded text.
+
+_ISO_SQL = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
+
+
+def _instant_sql(col: str) -> str:
+    return f"(CASE WHEN regexp_matches({col}, '{_ISO_SQL}') THEN try_cast({col} AS TIMESTAMPTZ) END)"
+
+
+def _has_sql(col: str, phrases) -> str:
+    folded = f"lower(translate({col}, 'İıſK', 'iisk'))"
+    tests = " OR ".join(f"contains({folded}, '{p.lower()}')" for p in phrases)
+    return f"coalesce(({tests}), false)"
+
+
+def _field_flags_sql(col: str, field: str, lexicon: Lexicon) -> str:
+    return ", ".join(f"{_has_sql(col, ps)} AS {field}_{c}" for c, ps in lexicon.items())
+
+
+def _combine_sql(lexicon: Lexicon, locations: dict, sar_name: str = "is_sar") -> str:
+    fields = ("title", "body", "comment", "commit")
+    def flag(f, c):
+        return f"coalesce({f}_{c}, false)"
+    sar = " OR ".join(flag(f, c) for f in fields for c in lexicon)
+    cats = ", ".join("(" + " OR ".join(flag(f, c) for f in fields) + f") AS {c}" for c in lexicon)
+    locs = ", ".join("(" + " OR ".join(flag(f, c) for c in lexicon) + f") AS {locations[f]}"
+                     for f in fields)
+    return f"({sar}) AS {sar_name}, {cats}, {locs}"
+
+
+def _tagged_rows_sql(lexicon: Lexicon = DEFAULT_LEXICON) -> str:
+    return f"""
+WITH j AS (
+  SELECT d.pr_id, d.sha, d.message, p.title, p.body, p.agent, c.body AS comment_body,
+         p.merged_at, p.created_at
+  FROM pr_commit_details d
+  LEFT JOIN pull_request p ON p.id = d.pr_id
+  LEFT JOIN pr_comments c ON c.id = d.pr_id),
+f AS (
+  SELECT *, {_field_flags_sql('message', 'commit', lexicon)},
+         {_field_flags_sql('title', 'title', lexicon)},
+         {_field_flags_sql('body', 'body', lexicon)},
+         {_field_flags_sql('comment_body', 'comment', lexicon)}
+  FROM j)
+SELECT pr_id, sha, message, title, body, agent, comment_body,
+       {_combine_sql(lexicon, ROW_LOCATIONS)},
+       (epoch_us({_instant_sql('merged_at')}) - epoch_us({_instant_sql('created_at')}))
+         / 86400000000 AS merge_time,
+       {_instant_sql('merged_at')} IS NOT NULL AS _merged
+FROM f
+"""
+
+
+SAR_TAGGED_ROWS_SQL = (
+    "SELECT * EXCLUDE (_merged) FROM (" + _tagged_rows_sql() + ")"
+)
+
+_COUNTS_SQL = ", ".join(
+    f"count(*) FILTER (WHERE {c}) AS {c}" for c in [*DEFAULT_LEXICON, *ROW_LOCATIONS.values()])
+
+SAR_AGENT_SUMMARY_SQL = f"""
+WITH t AS ({_tagged_rows_sql()})
+SELECT agent, is_sar, count(*) AS total_requests,
+       nullif(count(*) FILTER (WHERE _merged), 0) AS total_merged,
+       avg(merge_time) FILTER (WHERE _merged) AS average_merge_time,
+       {_COUNTS_SQL},
+       nullif(count(*) FILTER (WHERE _merged), 0)::DOUBLE / count(*) AS merge_rate
+FROM t WHERE agent IS NOT NULL
+GROUP BY agent, is_sar ORDER BY agent, is_sar
+"""
+
+
+def _pr_frame_sql(lexicon: Lexicon = DEFAULT_LEXICON, sar_name: str = "is_sar") -> str:
+    any_cols = ", ".join(f"bool_or({{f}}_{c}) AS {{f}}_{c}" for c in lexicon)
+    return f"""
+WITH pr AS (
+  SELECT id AS pr_id, agent, "user", repo_id,
+         {_instant_sql('created_at')} AS created,
+         {_instant_sql('merged_at')} AS merged,
+         {_field_flags_sql('title', 'title', lexicon)},
+         {_field_flags_sql('body', 'body', lexicon)}
+  FROM pull_request),
+cm AS (
+  SELECT pr_id, {any_cols.format(f='commit')}
+  FROM (SELECT pr_id, {_field_flags_sql('message', 'commit', lexicon)} FROM pr_commit_details)
+  GROUP BY pr_id),
+cc AS (
+  SELECT pr_id, {any_cols.format(f='comment')}
+  FROM (SELECT pr_id, {_field_flags_sql('body', 'comment', lexicon)} FROM pr_comments)
+  GROUP BY pr_id)
+SELECT pr.pr_id, pr.agent, pr."user", pr.repo_id, pr.created, pr.merged,
+       pr.merged IS NOT NULL AS is_merged,
+       epoch_us(pr.merged) - epoch_us(pr.created) AS merge_micros,
+       {_combine_sql(lexicon, PR_LOCATIONS, sar_name)}
+FROM pr
+LEFT JOIN cm ON cm.pr_id = pr.pr_id
+LEFT JOIN cc ON cc.pr_id = pr.pr_id
+"""
+
+
+PR_SAR_FLAGS_SQL = f"""
+SELECT pr_id, agent, is_sar, {', '.join(DEFAULT_LEXICON)}, {', '.join(PR_LOCATIONS.values())}
+FROM ({_pr_frame_sql()})
+"""
+
+_PR_COUNTS_SQL = ", ".join(
+    [f"count(*) FILTER (WHERE {c}) AS {c}" for c in DEFAULT_LEXICON]
+    + [f"count(*) FILTER (WHERE {PR_LOCATIONS[f]}) AS {ROW_LOCATIONS[f]}" for f in FIELDS])
+
+SAR_AGENT_SUMMARY_PER_PR_SQL = f"""
+WITH t AS ({_pr_frame_sql()})
+SELECT agent, is_sar, count(*) AS total_requests,
+       count(*) FILTER (WHERE is_merged) AS total_merged,
+       avg(merge_micros / 86400000000) FILTER (WHERE is_merged) AS average_merge_time,
+       {_PR_COUNTS_SQL},
+       (count(*) FILTER (WHERE is_merged))::DOUBLE / count(*) AS merge_rate
+FROM t WHERE agent IS NOT NULL
+GROUP BY agent, is_sar ORDER BY agent, is_sar
+"""
+
+SAR_TIME_TO_FIRST_REVIEW_SQL = f"""
+WITH t AS ({_pr_frame_sql()}),
+fr AS (SELECT pr_id, min(submitted_at) AS first_review FROM pr_reviews
+       WHERE submitted_at IS NOT NULL GROUP BY pr_id)
+SELECT agent, is_sar, count(*) AS reviewed_prs,
+       avg((epoch_us(fr.first_review) - epoch_us(t.created)) / 86400000000)
+         AS avg_days_to_first_review
+FROM t JOIN fr ON fr.pr_id = t.pr_id
+WHERE agent IS NOT NULL
+GROUP BY agent, is_sar ORDER BY agent, is_sar
+"""
+
+SAR_SHARE_BY_LANGUAGE_SQL = f"""
+WITH t AS ({_pr_frame_sql()})
+SELECT r.language, count(*) AS prs, count(*) FILTER (WHERE is_sar) AS sar_prs,
+       (count(*) FILTER (WHERE is_sar))::DOUBLE / count(*) AS sar_share,
+       100 * (count(*) FILTER (WHERE is_sar AND is_merged))::DOUBLE
+         / nullif(count(*) FILTER (WHERE is_sar), 0) AS sar_merge_pct,
+       100 * (count(*) FILTER (WHERE NOT is_sar AND is_merged))::DOUBLE
+         / nullif(count(*) FILTER (WHERE NOT is_sar), 0) AS other_merge_pct
+FROM t JOIN repository r ON r.id = t.repo_id
+WHERE r.language IS NOT NULL
+GROUP BY r.language
+"""
+
+SAR_MONTHLY_TREND_SQL = f"""
+WITH t AS ({_pr_frame_sql()})
+SELECT agent, date_trunc('month', timezone('UTC', created))::DATE AS month,
+       count(*) AS prs, count(*) FILTER (WHERE is_sar) AS sar_prs,
+       count(*) FILTER (WHERE is_merged) AS merged
+FROM t WHERE agent IS NOT NULL AND created IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+SAR_COHORT_REVIEW_DEPTH_SQL = f"""
+WITH t AS ({_pr_frame_sql()}),
+links AS (
+  SELECT rv.pr_id, c."user" AS login
+  FROM pr_review_comments c JOIN pr_reviews rv ON rv.id = c.pull_request_review_id),
+per_pr AS (
+  SELECT t.pr_id, t.agent, t.is_sar, count(links.pr_id) AS n,
+         count(DISTINCT links.login) FILTER (WHERE links.login IS DISTINCT FROM t."user") AS reviewers
+  FROM t LEFT JOIN links ON links.pr_id = t.pr_id
+  WHERE t.agent IS NOT NULL
+  GROUP BY t.pr_id, t.agent, t.is_sar)
+SELECT agent, is_sar, count(*) AS prs, count(*) FILTER (WHERE n > 0) AS reviewed_prs,
+       avg(n) FILTER (WHERE n > 0) AS avg_comments,
+       avg(reviewers) FILTER (WHERE n > 0) AS avg_reviewers
+FROM per_pr GROUP BY agent, is_sar ORDER BY agent, is_sar
+"""
+
+SAR_CUSTOM_LEXICON_SUMMARY_SQL = f"""
+WITH t AS ({_pr_frame_sql(EXAMPLE_CUSTOM_LEXICON, 'is_match')})
+SELECT agent, is_match, count(*) AS prs, count(*) FILTER (WHERE is_merged) AS merged,
+       {', '.join(f'count(*) FILTER (WHERE {c}) AS {c}' for c in EXAMPLE_CUSTOM_LEXICON)}
+FROM t WHERE agent IS NOT NULL
+GROUP BY agent, is_match ORDER BY agent, is_match
+"""
+
+_LEXICON_VALUES_SQL = ", ".join(
+    f"({i}, '{p}', '{c}')" for i, (c, p) in enumerate(
+        (c, p) for c, ps in DEFAULT_LEXICON.items() for p in ps))
+
+SAR_PHRASE_FREQUENCIES_SQL = f"""
+WITH lexicon(idx, phrase, category) AS (VALUES {_LEXICON_VALUES_SQL}),
+fields(field) AS (VALUES ('title'), ('body'), ('message'), ('comment')),
+texts AS (
+  SELECT 'title' AS field, lower(translate(title, 'İıſK', 'iisk')) AS t FROM pull_request
+  UNION ALL SELECT 'body', lower(translate(body, 'İıſK', 'iisk')) FROM pull_request
+  UNION ALL SELECT 'message', lower(translate(message, 'İıſK', 'iisk')) FROM pr_commit_details
+  UNION ALL SELECT 'comment', lower(translate(body, 'İıſK', 'iisk')) FROM pr_comments),
+hits AS (
+  SELECT l.idx, x.field, count(*) AS n
+  FROM lexicon l JOIN texts x ON contains(x.t, lower(l.phrase))
+  GROUP BY l.idx, x.field)
+SELECT l.phrase, l.category, f.field, coalesce(h.n, 0) AS texts
+FROM lexicon l JOIN fields f ON true
+LEFT JOIN hits h ON h.idx = l.idx AND h.field = f.field
+"""
+
+COMMIT_MESSAGE_CATEGORIES_SQL = f"""
+SELECT sha, pr_id, count(*) AS files,
+       {', '.join(f'bool_or({_has_sql("message", ps)}) AS {c}' for c, ps in DEFAULT_LEXICON.items())}
+FROM pr_commit_details GROUP BY sha, pr_id
+"""
+
+COMMENT_JOIN_KEY_COMPARISON_SQL = """
+SELECT 'comment_id' AS method, count(*) AS detail_rows_matched,
+       count(DISTINCT d.pr_id) AS prs_matched,
+       (SELECT count(DISTINCT c.id) FROM pr_comments c
+         WHERE c.id IN (SELECT pr_id FROM pr_commit_details)) AS comments_matched
+FROM pr_commit_details d WHERE d.pr_id IN (SELECT id FROM pr_comments)
+UNION ALL
+SELECT 'comment_pr_id', count(*), count(DISTINCT d.pr_id),
+       (SELECT count(DISTINCT c.id) FROM pr_comments c
+         WHERE c.pr_id IN (SELECT pr_id FROM pr_commit_details))
+FROM pr_commit_details d WHERE d.pr_id IN (SELECT pr_id FROM pr_comments)
+"""

@@ -272,3 +272,117 @@ def language_rankings_top5(prs: DataFrame, repos: DataFrame, reviews: DataFrame,
         out = out.unionByName(part)
     return out
 
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+# Independent statements of the same results over tables registered under
+# their own names; the tests compare each ranking with them.
+
+_WORDS_SQL = (r"len(regexp_extract_all({col}, '[^\x09-\x0D\x1C-\x20\x85\xA0\x{{1680}}"
+              r"\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+'))")
+
+LANGUAGE_PR_COUNTS_SQL = """
+SELECT r.language, count(*) AS pr_count
+FROM pull_request p JOIN repository r ON r.id = p.repo_id
+WHERE r.language IS NOT NULL
+GROUP BY r.language
+ORDER BY pr_count DESC, r.language
+"""
+
+LANGUAGE_PR_COUNTS_FULL_SQL = """
+SELECT r.language, count(*) AS pr_count
+FROM all_pull_request p JOIN all_repository r ON r.id = p.repo_id
+WHERE r.language IS NOT NULL
+GROUP BY r.language
+ORDER BY pr_count DESC, r.language
+"""
+
+LANGUAGE_MERGE_RATE_SQL = """
+WITH t AS (
+  SELECT r.language,
+         count(*) FILTER (WHERE p.merged_at IS NOT NULL AND p.merged_at <> '')::DOUBLE
+           / count(*) * 100 AS pct
+  FROM pull_request p JOIN repository r ON r.id = p.repo_id
+  WHERE r.language IS NOT NULL
+  GROUP BY r.language)
+SELECT language, round_even(pct * 100, 0) / 100 AS merge_pct
+FROM t ORDER BY pct DESC, language
+"""
+
+LANGUAGE_AVG_COMMENTS_SQL = """
+WITH per_pr AS (
+  SELECT rv.pr_id, count(*) AS n
+  FROM pr_review_comments c JOIN pr_reviews rv ON rv.id = c.pull_request_review_id
+  GROUP BY rv.pr_id),
+t AS (
+  SELECT r.language, avg(per_pr.n) AS m
+  FROM pull_request p
+  JOIN per_pr ON per_pr.pr_id = p.id
+  JOIN repository r ON r.id = p.repo_id
+  WHERE r.language IS NOT NULL
+  GROUP BY r.language)
+SELECT language, round_even(m * 100, 0) / 100 AS avg_comments FROM t ORDER BY m DESC, language
+"""
+
+LANGUAGE_AVG_COMMENT_WORDS_SQL = """
+WITH w AS (
+  SELECT rv.pr_id, """ + _WORDS_SQL.format(col="c.body") + """ AS words
+  FROM pr_review_comments c JOIN pr_reviews rv ON rv.id = c.pull_request_review_id),
+t AS (
+  SELECT r.language, avg(w.words) AS m
+  FROM w JOIN pull_request p ON p.id = w.pr_id JOIN repository r ON r.id = p.repo_id
+  WHERE r.language IS NOT NULL AND w.words IS NOT NULL
+  GROUP BY r.language)
+SELECT language, round_even(m * 100, 0) / 100 AS avg_words FROM t ORDER BY m DESC, language
+"""
+
+PR_REVIEWER_COUNTS_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT rv.pr_id, c."user" AS login
+  FROM pr_review_comments c JOIN pr_reviews rv ON rv.id = c.pull_request_review_id),
+counted AS (
+  SELECT p.id AS pr_id,
+         count(pairs.pr_id) AS num_reviewers,
+         count(pairs.login) FILTER (WHERE pairs.login IS DISTINCT FROM p."user")
+           AS num_reviewers_excl_author
+  FROM pull_request p LEFT JOIN pairs ON pairs.pr_id = p.id
+  GROUP BY p.id)
+SELECT pr_id, num_reviewers, num_reviewers_excl_author FROM counted
+"""
+
+_REVIEWER_RANKING_SQL = """
+WITH counts AS ({counts}),
+t AS (
+  SELECT r.language, avg(c.{column}) AS m
+  FROM pull_request p JOIN counts c ON c.pr_id = p.id JOIN repository r ON r.id = p.repo_id
+  WHERE r.language IS NOT NULL AND c.{column} > 0
+  GROUP BY r.language)
+SELECT language, round_even(m * 100, 0) / 100 AS avg_reviewers FROM t ORDER BY m DESC, language
+"""
+
+LANGUAGE_AVG_REVIEWERS_SQL = _REVIEWER_RANKING_SQL.format(
+    counts=PR_REVIEWER_COUNTS_SQL, column="num_reviewers")
+
+LANGUAGE_AVG_REVIEWERS_EXCL_AUTHOR_SQL = _REVIEWER_RANKING_SQL.format(
+    counts=PR_REVIEWER_COUNTS_SQL, column="num_reviewers_excl_author")
+
+REVIEW_DEPTH_REPORT_SQL = f"""
+WITH a AS ({LANGUAGE_AVG_COMMENTS_SQL}), b AS ({LANGUAGE_AVG_COMMENT_WORDS_SQL})
+SELECT coalesce(a.language, b.language) AS language, a.avg_comments, b.avg_words
+FROM a FULL OUTER JOIN b ON a.language = b.language
+"""
+
+LANGUAGE_CURATED_SHARE_SQL = f"""
+WITH f AS ({LANGUAGE_PR_COUNTS_FULL_SQL}), c AS ({LANGUAGE_PR_COUNTS_SQL})
+SELECT f.language, f.pr_count AS full_count, coalesce(c.pr_count, 0) AS curated_count,
+       coalesce(c.pr_count, 0)::DOUBLE / f.pr_count AS share
+FROM f LEFT JOIN c ON c.language = f.language
+"""
+
+REPOSITORY_LANGUAGE_FREQUENCIES_SQL = """
+WITH f AS (SELECT language, count(*) AS n FROM all_repository WHERE language IS NOT NULL GROUP BY 1),
+     c AS (SELECT language, count(*) AS n FROM repository WHERE language IS NOT NULL GROUP BY 1)
+SELECT f.language, f.n AS full_repos, coalesce(c.n, 0) AS curated_repos
+FROM f LEFT JOIN c ON c.language = f.language
+ORDER BY full_repos DESC, f.language
+"""
