@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prlens.plans import cohorts, languages
+from prlens.plans import activity, churn, cohorts, languages, quality, reviews
 from prlens.sources.tables import REQUIRED_COLUMNS, read_tables
 
 PR = REQUIRED_COLUMNS["pull_request"]
@@ -160,3 +160,239 @@ def commit_message_categories(spark: SparkSession, root: str) -> DataFrame:
 def comment_join_key_comparison(spark: SparkSession, root: str) -> DataFrame:
     t = _read(spark, root, pr_commit_details=DETAIL, pr_comments=COMMENT)
     return cohorts.comment_join_key_comparison(t["pr_commit_details"], t["pr_comments"])
+
+
+# --- reviews -----------------------------------------------------------------
+
+REVIEW_FULL = REVIEW + ("user", "user_id", "user_type", "state")
+REVIEW_COMMENT_FULL = ("id",) + REVIEW_COMMENT + ("user_id", "path", "in_reply_to_id")
+
+
+def review_comment_prs(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pr_review_comments=REVIEW_COMMENT_FULL, pr_reviews=REVIEW)
+    return reviews.review_comment_prs(t["pr_review_comments"], t["pr_reviews"])
+
+
+def review_comment_language(spark: SparkSession, root: str) -> DataFrame:
+    prs, repos, revs, comments = _review_tables(spark, root)
+    return reviews.review_comment_language(comments, revs, prs, repos)
+
+
+def pr_comment_counts(spark: SparkSession, root: str) -> DataFrame:
+    prs, _, revs, comments = _review_tables(spark, root)
+    return reviews.pr_comment_counts(prs, revs, comments)
+
+
+def comment_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pr_review_comments=("id", "body"))
+    return reviews.comment_word_counts(t["pr_review_comments"])
+
+
+def first_review_latency_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW)
+    return reviews.first_review_latency_by_agent(t["pull_request"], t["pr_reviews"])
+
+
+def review_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW_FULL)
+    return reviews.review_state_counts(t["pull_request"], t["pr_reviews"])
+
+
+def self_review_rate_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW_FULL,
+              pr_review_comments=REVIEW_COMMENT_FULL)
+    return reviews.self_review_rate_by_agent(t["pull_request"], t["pr_reviews"],
+                                             t["pr_review_comments"])
+
+
+def top_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW_FULL)
+    return reviews.top_reviewers(t["pr_reviews"], t["pull_request"])
+
+
+def changes_requested_before_merge(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW_FULL)
+    return reviews.changes_requested_before_merge(t["pull_request"], t["pr_reviews"])
+
+
+def approval_to_merge_hours(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW_FULL)
+    return reviews.approval_to_merge_hours(t["pull_request"], t["pr_reviews"])
+
+
+def commented_file_extensions(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pr_review_comments=REVIEW_COMMENT_FULL)
+    return reviews.commented_file_extensions(t["pr_review_comments"])
+
+
+def comment_words_bot_vs_human(spark: SparkSession, root: str) -> DataFrame:
+    prs, _, revs, comments = _review_tables(spark, root)
+    return reviews.comment_words_bot_vs_human(comments, revs, prs)
+
+
+def language_review_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.language_review_coverage(*_review_tables(spark, root))
+
+
+def bot_review_share_by_language(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, repository=REPO, pr_reviews=REVIEW_FULL)
+    return reviews.bot_review_share_by_language(t["pull_request"], t["repository"], t["pr_reviews"])
+
+
+def approx_distinct_reviewers_by_language(spark: SparkSession, root: str) -> DataFrame:
+    prs, repos, revs, comments = _review_tables(spark, root)
+    return reviews.approx_distinct_reviewers_by_language(comments, revs, prs, repos)
+
+
+# --- activity ----------------------------------------------------------------
+
+PR_FULL = PR + ("state", "updated_at", "closed_at")
+REPO_FULL = REPO + ("full_name", "stars", "license")
+
+
+def pr_language(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, repository=REPO)
+    return activity.pr_language(t["pull_request"], t["repository"])
+
+
+def pr_merge_times(spark: SparkSession, root: str) -> DataFrame:
+    return activity.pr_merge_times(_read(spark, root, pull_request=PR)["pull_request"])
+
+
+def agent_merge_stats(spark: SparkSession, root: str) -> DataFrame:
+    return activity.agent_merge_stats(_read(spark, root, pull_request=PR)["pull_request"])
+
+
+def author_pr_summary(spark: SparkSession, root: str) -> DataFrame:
+    return activity.author_pr_summary(_read(spark, root, pull_request=PR)["pull_request"])
+
+
+def monthly_pr_volume(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, all_pull_request=PR_FULL)
+    return activity.monthly_pr_volume(t["all_pull_request"])
+
+
+def weekly_merge_rate_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    return activity.weekly_merge_rate_by_agent(_read(spark, root, pull_request=PR)["pull_request"])
+
+
+def open_pr_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR_FULL)
+    return activity.open_pr_backlog_daily(t["pull_request"])
+
+
+def approx_merge_days_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, all_pull_request=PR_FULL)
+    return activity.approx_merge_days_quantiles(t["all_pull_request"])
+
+
+def pr_discussion_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR,
+              pr_comments=COMMENT + ("user", "user_type", "created_at"))
+    return activity.pr_discussion_activity(t["pull_request"], t["pr_comments"])
+
+
+def agent_language_matrix(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, repository=REPO)
+    return activity.agent_language_matrix(t["pull_request"], t["repository"])
+
+
+def agent_language_rollup(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, repository=REPO)
+    return activity.agent_language_rollup(t["pull_request"], t["repository"])
+
+
+def license_merge_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, repository=REPO_FULL)
+    return activity.license_merge_rate(t["pull_request"], t["repository"])
+
+
+def stars_band_merge_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, all_pull_request=PR_FULL, all_repository=REPO_FULL)
+    return activity.stars_band_merge_rate(t["all_pull_request"], t["all_repository"])
+
+
+def language_merge_days(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, repository=REPO)
+    return activity.language_merge_days(t["pull_request"], t["repository"])
+
+
+# --- commit sizes ------------------------------------------------------------
+
+DETAIL_FULL = DETAIL + ("sha", "filename", "additions", "deletions")
+
+
+def pr_churn(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_commit_details=DETAIL_FULL)
+    return churn.pr_churn(t["pull_request"], t["pr_commit_details"])
+
+
+def commit_detail_sizes(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pr_commit_details=DETAIL_FULL)
+    return churn.commit_detail_sizes(t["pr_commit_details"])
+
+
+def churn_bucket_merge_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_commit_details=DETAIL_FULL)
+    return churn.churn_bucket_merge_rate(t["pull_request"], t["pr_commit_details"])
+
+
+def largest_prs(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_commit_details=DETAIL_FULL, repository=REPO)
+    return churn.largest_prs(t["pull_request"], t["pr_commit_details"], t["repository"])
+
+
+def extension_mix_by_language(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_commit_details=DETAIL_FULL, repository=REPO)
+    return churn.extension_mix_by_language(t["pr_commit_details"], t["pull_request"], t["repository"])
+
+
+def commit_message_words_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_commit_details=DETAIL_FULL)
+    return churn.commit_message_words_by_agent(t["pr_commit_details"], t["pull_request"])
+
+
+def top_repositories_by_prs(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, repository=REPO_FULL)
+    return churn.top_repositories_by_prs(t["pull_request"], t["repository"])
+
+
+# --- data quality ------------------------------------------------------------
+
+def _all_tables(spark: SparkSession, root: str, check: bool = True) -> dict[str, DataFrame]:
+    from prlens.sources.tables import TABLE_NAMES, read_table
+
+    tables = {name: read_table(spark, root, name) for name in TABLE_NAMES}
+    if check:
+        from prlens.sources.tables import check_columns
+        check_columns(tables, REQUIRED_COLUMNS)
+    return tables
+
+
+def required_column_check(spark: SparkSession, root: str) -> DataFrame:
+    return quality.required_column_check(spark, _all_tables(spark, root, check=False))
+
+
+def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_row_report(_all_tables(spark, root, check=False))
+
+
+def orphan_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_reference_report(_all_tables(spark, root, check=False))
+
+
+def pull_request_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, repository=REPO)
+    return quality.pull_request_quarantine(t["pull_request"], t["repository"])
+
+
+def curated_consistency_check(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, repository=REPO, all_pull_request=PR,
+              all_repository=REPO)
+    return quality.curated_consistency_check(t["pull_request"], t["repository"],
+                                             t["all_pull_request"], t["all_repository"])
+
+
+def pr_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, all_pull_request=PR_FULL)
+    return quality.pr_latest_snapshot(t["all_pull_request"])

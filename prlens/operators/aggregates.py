@@ -25,3 +25,14 @@ def flag_counts(flags: Sequence[str], weight: Column | None = None) -> list[Colu
 def distinct_count_with_null(column: str) -> Column:
     """Distinct values of a column where null counts as one value."""
     return F.count_distinct(F.struct(F.col(column)))
+
+
+def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """SHA-256 of a row's values (nulls distinguished), for exact-repeat detection.
+
+    Deduplicating on the key columns plus this fingerprint shuffles a few
+    dozen bytes per row instead of whole rows with their diff and body text;
+    two different rows collide with probability about 2^-128.
+    """
+    names = list(columns) if columns is not None else df.columns
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in names])), 256)
