@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prlens.plans import activity, churn, cohorts, languages, quality, reviews
+from prlens.plans import activity, churn, cohorts, graphs, languages, quality, reviews, threads
 from prlens.sources.tables import REQUIRED_COLUMNS, read_tables
 
 PR = REQUIRED_COLUMNS["pull_request"]
@@ -396,3 +396,51 @@ def curated_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 def pr_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     t = _read(spark, root, all_pull_request=PR_FULL)
     return quality.pr_latest_snapshot(t["all_pull_request"])
+
+
+# --- graphs and threads ------------------------------------------------------
+
+def reviewer_author_components(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW_FULL)
+    return graphs.reviewer_author_components(t["pull_request"], t["pr_reviews"])
+
+
+def reviewer_rank(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW_FULL)
+    return graphs.reviewer_rank(t["pull_request"], t["pr_reviews"])
+
+
+def review_thread_depth(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pr_review_comments=REVIEW_COMMENT_FULL)
+    return threads.review_thread_depth(t["pr_review_comments"])
+
+
+def review_thread_sizes_by_language(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pr_review_comments=REVIEW_COMMENT_FULL, pr_reviews=REVIEW,
+              pull_request=PR, repository=REPO)
+    return threads.review_thread_sizes_by_language(t["pr_review_comments"], t["pr_reviews"],
+                                                   t["pull_request"], t["repository"])
+
+
+# --- reports -----------------------------------------------------------------
+
+def ranking_text_report(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the fixed-width report of the pull-request count ranking."""
+    from prlens.sources.reports import ranking_lines
+
+    return ranking_lines(language_pr_counts(spark, root), "language", "pr_count")
+
+
+def report_suite_run(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Write every ranking and the cohort summary; return one row per report.
+
+    Reports go to ``output_root``, else to the ``spark.prlens.output.root``
+    setting, else to ``reports`` under the shared checkpoint folder.
+    """
+    from prlens.plans.suite import report_suite
+    from prlens.session import checkpoint_root
+
+    tables = _all_tables(spark, root, check=True)
+    target = (output_root or spark.conf.get("spark.prlens.output.root", None)
+              or f"{checkpoint_root(spark)}/prlens/reports")
+    return report_suite(tables, target)

@@ -1,8 +1,8 @@
-"""Ordering, top-k and rank numbering of small results.
+"""Ordering, top-k and rank numbering.
 
-Rankings are computed over results that are already aggregated to a bounded
-number of rows (languages, agents, a top-k cut), so numbering them in one
-ordered window is cheap.
+``top_k`` numbers a cut of at most ``k`` rows in one ordered window.
+``global_row_number`` numbers arbitrarily many rows without moving them to a
+single task.
 """
 
 from __future__ import annotations
@@ -27,3 +27,25 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank"
     best = df.orderBy(*order).limit(k)
     window = Window.orderBy(*order)
     return best.withColumn(rank_col, F.row_number().over(window)).orderBy(rank_col)
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                      partitions: int | None = None) -> DataFrame:
+    """Number all rows 1..N in ``order`` without gathering them in one task.
+
+    Rows are range-partitioned on the order and checkpointed (so partition
+    ids are fixed), numbered within their partition, then shifted by the
+    row counts of the partitions before them; only one count per partition
+    meets in a single place.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    placed = (df.repartitionByRange(n, *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
+    counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_pid").orderBy(*order)
+    return (placed.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.row_number().over(local) + F.col("_offset")).cast("long"))
+            .drop("_pid", "_offset"))
