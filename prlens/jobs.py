@@ -444,3 +444,82 @@ def report_suite_run(spark: SparkSession, root: str, output_root: str | None = N
     target = (output_root or spark.conf.get("spark.prlens.output.root", None)
               or f"{checkpoint_root(spark)}/prlens/reports")
     return report_suite(tables, target)
+
+
+# --- streaming ---------------------------------------------------------------
+# Each runs its stream over everything available into fresh folders under the
+# shared checkpoint folder, then returns the published result.
+
+def _stream_dirs(spark: SparkSession, name: str) -> str:
+    from prlens.session import scratch_path
+
+    return scratch_path(spark, name)
+
+
+def stream_commit_detail_tagging(spark: SparkSession, root: str) -> DataFrame:
+    from prlens.streaming import jobs as S
+
+    base = _stream_dirs(spark, "stream_commit_detail_tagging")
+    _read(spark, root, pr_commit_details=DETAIL_FULL)
+    S.stream_commit_detail_tagging(S.table_stream(spark, root, "pr_commit_details"),
+                                   f"{base}/out", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out")
+
+
+def stream_pr_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
+    from prlens.sources import versioned
+    from prlens.streaming import jobs as S
+
+    base = _stream_dirs(spark, "stream_pr_snapshot_upsert")
+    raw = _read(spark, root, all_pull_request=PR_FULL)["all_pull_request"]
+    S.stream_pr_snapshot_upsert(S.table_stream(spark, root, "all_pull_request"),
+                                f"{base}/table", f"{base}/checkpoint")
+    schema = raw.select(*S.SNAPSHOT_COLUMNS).schema
+    return versioned.read_latest(spark, f"{base}/table", schema)
+
+
+def stream_first_review(spark: SparkSession, root: str) -> DataFrame:
+    from prlens.sources import versioned
+    from prlens.streaming import jobs as S
+
+    base = _stream_dirs(spark, "stream_first_review")
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW)
+    S.stream_first_review(S.table_stream(spark, root, "pr_reviews"), t["pull_request"],
+                          f"{base}/table", f"{base}/checkpoint")
+    return S.first_review_result(
+        versioned.read_latest(spark, f"{base}/table", S.FIRST_REVIEW_SCHEMA))
+
+
+def stream_review_comments_by_language(spark: SparkSession, root: str) -> DataFrame:
+    from prlens.sources import versioned
+    from prlens.streaming import jobs as S
+
+    base = _stream_dirs(spark, "stream_review_comments_by_language")
+    prs, repos, revs, _ = _review_tables(spark, root)
+    S.stream_review_comments_by_language(S.table_stream(spark, root, "pr_review_comments"),
+                                         revs, prs, repos, f"{base}/table", f"{base}/checkpoint")
+    return S.commenters_by_language(
+        versioned.read_latest(spark, f"{base}/table", S.COMMENTER_SCHEMA))
+
+
+def stream_hourly_comment_volume(spark: SparkSession, root: str) -> DataFrame:
+    from prlens.streaming import jobs as S
+
+    base = _stream_dirs(spark, "stream_hourly_comment_volume")
+    _read(spark, root, pr_comments=COMMENT + ("user", "user_type", "created_at"))
+    S.stream_hourly_comment_volume(S.table_stream(spark, root, "pr_comments"),
+                                   f"{base}/out", f"{base}/state", f"{base}/checkpoint")
+    S.flush_hourly(spark, f"{base}/out", f"{base}/state")
+    return S.hourly_result(spark, f"{base}/out")
+
+
+def stream_sar_agent_summary(spark: SparkSession, root: str) -> DataFrame:
+    from prlens.sources import versioned
+    from prlens.streaming import jobs as S
+
+    base = _stream_dirs(spark, "stream_sar_agent_summary")
+    details, prs, comments = _cohort_tables(spark, root)
+    S.stream_sar_agent_summary(S.table_stream(spark, root, "pr_commit_details"), prs, comments,
+                               f"{base}/table", f"{base}/checkpoint")
+    schema = cohorts.sar_agent_summary(details, prs, comments).schema
+    return versioned.read_latest(spark, f"{base}/table", schema).orderBy("agent", "is_sar")
