@@ -14,6 +14,7 @@ from prlens.functions.numeric import ratio
 from prlens.functions.time import (MICROS_PER_DAY, MICROS_PER_SECOND, instant, mean_days,
                                    utc_date, utc_month, utc_week)
 from prlens.operators.snapshot import latest_snapshot
+from prlens.plans import duckdb_sql as _q
 from prlens.plans.common import pr_facts
 from prlens.plans.languages import known_languages
 
@@ -237,3 +238,133 @@ def language_merge_days(prs: DataFrame, repos: DataFrame) -> DataFrame:
                  F.min(_days()).alias("min_days"),
                  F.max(_days()).alias("max_days"))
             .orderBy(F.desc("avg_days"), F.asc("language")))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+def _facts_sql(table: str) -> str:
+    return f"""
+SELECT id AS pr_id, agent, "user", user_id, repo_id,
+       {_q.instant('created_at')} AS created, {_q.instant('merged_at')} AS merged
+FROM {table}
+"""
+
+PR_LANGUAGE_SQL = """
+SELECT p.id AS pr_id, p.repo_id, r.id IS NOT NULL AS repo_found, r.language
+FROM pull_request p LEFT JOIN repository r ON r.id = p.repo_id
+"""
+
+PR_MERGE_TIMES_SQL = f"""
+SELECT pr_id, created, merged, merged IS NOT NULL AS merged_flag,
+       {_q.days('created', 'merged')} AS merge_days
+FROM ({_facts_sql('pull_request')})
+"""
+
+AGENT_MERGE_STATS_SQL = f"""
+SELECT agent, count(*) AS prs, count(merged) AS merged, count(merged)::DOUBLE / count(*) AS merge_rate,
+       avg({_q.days('created', 'merged')}) AS avg_merge_days
+FROM ({_facts_sql('pull_request')}) WHERE agent IS NOT NULL
+GROUP BY agent ORDER BY prs DESC, agent
+"""
+
+AUTHOR_PR_SUMMARY_SQL = f"""
+SELECT user_id, max("user") AS login, count(*) AS prs, count(merged) AS merged,
+       count(DISTINCT repo_id) AS repos, count(DISTINCT agent) AS agents,
+       min(created) AS first_created, max(created) AS last_created
+FROM ({_facts_sql('pull_request')}) WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+MONTHLY_PR_VOLUME_SQL = f"""
+WITH f AS ({_facts_sql('(' + _q.LATEST_SNAPSHOT + ')')}),
+e AS (SELECT agent, date_trunc('month', timezone('UTC', created))::DATE AS month, 1 AS o, 0 AS m FROM f
+      UNION ALL
+      SELECT agent, date_trunc('month', timezone('UTC', merged))::DATE, 0, 1 FROM f WHERE merged IS NOT NULL)
+SELECT agent, month, sum(o)::BIGINT AS opened, sum(m)::BIGINT AS merged
+FROM e WHERE agent IS NOT NULL AND month IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+WEEKLY_MERGE_RATE_BY_AGENT_SQL = f"""
+WITH f AS ({_facts_sql('pull_request')})
+SELECT agent, date_trunc('week', timezone('UTC', created))::DATE AS week, count(*) AS prs,
+       count(*) FILTER (WHERE merged IS NOT NULL AND epoch_us(merged) - epoch_us(created) <= 604800000000)
+         AS merged_7d,
+       (count(*) FILTER (WHERE merged IS NOT NULL
+                           AND epoch_us(merged) - epoch_us(created) <= 604800000000))::DOUBLE
+         / count(*) AS rate
+FROM f WHERE agent IS NOT NULL AND created IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+OPEN_PR_BACKLOG_DAILY_SQL = f"""
+WITH f AS (
+  SELECT agent, timezone('UTC', {_q.instant('created_at')})::DATE AS c_day,
+         timezone('UTC', {_q.instant('closed_at')})::DATE AS x_day
+  FROM pull_request),
+span AS (SELECT min(c_day) AS lo, max(c_day) AS hi FROM f),
+days AS (SELECT d::DATE AS day FROM span, generate_series(lo, hi, INTERVAL 1 DAY) g(d)),
+agents AS (SELECT DISTINCT agent FROM f WHERE agent IS NOT NULL AND c_day IS NOT NULL)
+SELECT a.agent, d.day,
+       (SELECT count(*) FROM f WHERE f.agent = a.agent AND f.c_day <= d.day
+          AND (f.x_day IS NULL OR f.x_day > d.day)) AS open_prs
+FROM agents a, days d ORDER BY 1, 2
+"""
+
+PR_DISCUSSION_ACTIVITY_SQL = f"""
+WITH c AS (
+  SELECT c.pr_id, count(*) AS comments, count(*) FILTER (WHERE c.user_type = 'Bot') AS bot_comments,
+         count(DISTINCT c."user") AS participants,
+         min(c.created_at) FILTER (WHERE c.user_type IS DISTINCT FROM 'Bot'
+                                     AND (c."user" IS NULL OR c."user" IS DISTINCT FROM p."user"))
+           AS first_human
+  FROM pr_comments c JOIN pull_request p ON p.id = c.pr_id GROUP BY c.pr_id)
+SELECT p.id AS pr_id, coalesce(c.comments, 0) AS comments, coalesce(c.bot_comments, 0) AS bot_comments,
+       coalesce(c.participants, 0) AS participants,
+       {_q.hours(_q.instant('p.created_at'), 'c.first_human')} AS first_human_hours
+FROM pull_request p LEFT JOIN c ON c.pr_id = p.id
+"""
+
+_AGENT_LANG_SQL = f"""
+SELECT f.agent, r.language, f.merged FROM ({_facts_sql('pull_request')}) f
+JOIN repository r ON r.id = f.repo_id WHERE f.agent IS NOT NULL AND r.language IS NOT NULL
+"""
+
+AGENT_LANGUAGE_MATRIX_SQL = f"""
+SELECT language,
+       {", ".join(f"count(*) FILTER (WHERE lower(agent) = '{a}') AS {a}" for a in AGENTS)},
+       count(*) FILTER (WHERE lower(agent) IN ({", ".join(f"'{a}'" for a in AGENTS)})) AS total
+FROM ({_AGENT_LANG_SQL}) GROUP BY language
+HAVING count(*) FILTER (WHERE lower(agent) IN ({", ".join(f"'{a}'" for a in AGENTS)})) > 0
+"""
+
+AGENT_LANGUAGE_ROLLUP_SQL = f"""
+SELECT CASE grouping(agent, language) WHEN 0 THEN 'agent_language' WHEN 1 THEN 'agent'
+            WHEN 2 THEN 'language' ELSE 'all' END AS level,
+       agent, language, count(*) AS prs, count(merged) AS merged,
+       count(merged)::DOUBLE / count(*) AS merge_rate
+FROM ({_AGENT_LANG_SQL}) GROUP BY CUBE (agent, language)
+"""
+
+LICENSE_MERGE_RATE_SQL = f"""
+SELECT r.license, count(*) AS prs, count(f.merged) AS merged, count(f.merged)::DOUBLE / count(*) AS merge_rate
+FROM ({_facts_sql('pull_request')}) f JOIN repository r ON r.id = f.repo_id
+GROUP BY r.license
+"""
+
+STARS_BAND_MERGE_RATE_SQL = f"""
+WITH j AS (
+  SELECT CASE WHEN r.stars < 10 THEN '0-9' WHEN r.stars < 100 THEN '10-99'
+              WHEN r.stars < 1000 THEN '100-999' WHEN r.stars < 10000 THEN '1000-9999'
+              WHEN r.stars IS NOT NULL THEN '10000+' END AS band, f.merged
+  FROM ({_facts_sql('(' + _q.LATEST_SNAPSHOT + ')')}) f
+  JOIN all_repository r ON r.id = f.repo_id)
+SELECT band, count(*) AS prs, count(merged) AS merged, count(merged)::DOUBLE / count(*) AS merge_rate
+FROM j GROUP BY band
+"""
+
+LANGUAGE_MERGE_DAYS_SQL = f"""
+WITH j AS (
+  SELECT r.language, {_q.days('f.created', 'f.merged')} AS d
+  FROM ({_facts_sql('pull_request')}) f JOIN repository r ON r.id = f.repo_id
+  WHERE r.language IS NOT NULL AND f.merged IS NOT NULL AND f.created IS NOT NULL)
+SELECT language, count(*) AS merged_prs, avg(d) AS avg_days, min(d) AS min_days, max(d) AS max_days
+FROM j GROUP BY language ORDER BY avg_days DESC, language
+"""

@@ -16,6 +16,7 @@ from prlens.functions.numeric import ratio
 from prlens.functions.text import file_extension, word_count
 from prlens.operators.aggregates import row_fingerprint
 from prlens.operators.ranking import top_k
+from prlens.plans import duckdb_sql as _q
 from prlens.plans.common import pr_facts
 from prlens.plans.languages import known_languages
 
@@ -132,3 +133,73 @@ def top_repositories_by_prs(prs: DataFrame, repos: DataFrame, k: int = 20) -> Da
     best = top_k(rows, [F.desc("prs"), F.asc("repo_id")], k)
     return best.select(F.col("rank").cast("int").alias("rank"), "repo_id", "full_name", "language",
                        "stars", "prs", "merged", "agents").orderBy("rank")
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+_SIZES_SQL = """
+SELECT pr_id, count(DISTINCT sha) AS commits, count(DISTINCT filename) AS files,
+       sum(additions) AS additions, sum(deletions) AS deletions
+FROM (SELECT DISTINCT * FROM pr_commit_details) GROUP BY pr_id
+"""
+
+PR_CHURN_SQL = f"""
+SELECT p.id AS pr_id, coalesce(s.commits, 0) AS commits, coalesce(s.files, 0) AS files,
+       coalesce(s.additions, 0)::BIGINT AS additions, coalesce(s.deletions, 0)::BIGINT AS deletions,
+       {_q.instant('p.merged_at')} IS NOT NULL AS merged
+FROM pull_request p LEFT JOIN ({_SIZES_SQL}) s ON s.pr_id = p.id
+"""
+
+COMMIT_DETAIL_SIZES_SQL = f"""
+SELECT d.pr_id, d.detail_rows, s.commits, s.files, s.additions::BIGINT AS additions,
+       s.deletions::BIGINT AS deletions
+FROM (SELECT pr_id, count(*) AS detail_rows FROM pr_commit_details GROUP BY pr_id) d
+JOIN ({_SIZES_SQL}) s ON s.pr_id = d.pr_id
+"""
+
+CHURN_BUCKET_MERGE_RATE_SQL = f"""
+WITH c AS ({PR_CHURN_SQL}),
+b AS (SELECT CASE WHEN additions + deletions <= 0 THEN '0' WHEN additions + deletions < 10 THEN '1-9'
+                  WHEN additions + deletions < 100 THEN '10-99' WHEN additions + deletions < 1000 THEN '100-999'
+                  WHEN additions + deletions < 10000 THEN '1000-9999' ELSE '10000+' END AS band, merged
+      FROM c)
+SELECT band, count(*) AS prs, count(*) FILTER (WHERE merged) AS merged,
+       (count(*) FILTER (WHERE merged))::DOUBLE / count(*) AS merge_rate
+FROM b GROUP BY band
+"""
+
+LARGEST_PRS_SQL = f"""
+WITH s AS (SELECT pr_id, commits, (additions + deletions)::BIGINT AS lines FROM ({_SIZES_SQL})
+           WHERE pr_id IN (SELECT id FROM pull_request)),
+t AS (SELECT (row_number() OVER (ORDER BY lines DESC, pr_id))::INTEGER AS rank, * FROM s)
+SELECT t.rank, t.pr_id, p.agent, r.language, t.commits, t.lines
+FROM t JOIN pull_request p ON p.id = t.pr_id LEFT JOIN repository r ON r.id = p.repo_id
+WHERE t.rank <= 10 ORDER BY t.rank
+"""
+
+EXTENSION_MIX_BY_LANGUAGE_SQL = f"""
+WITH f AS (
+  SELECT r.language, {_q.extension('d.filename')} AS extension
+  FROM (SELECT DISTINCT * FROM pr_commit_details WHERE filename IS NOT NULL) d
+  JOIN pull_request p ON p.id = d.pr_id JOIN repository r ON r.id = p.repo_id
+  WHERE r.language IS NOT NULL),
+c AS (SELECT language, extension, count(*) AS files FROM f GROUP BY 1, 2)
+SELECT language, extension, files, files::DOUBLE / sum(files) OVER (PARTITION BY language) AS share FROM c
+"""
+
+COMMIT_MESSAGE_WORDS_BY_AGENT_SQL = f"""
+WITH m AS (SELECT sha, pr_id, max({_q.words('message')}) AS w FROM pr_commit_details GROUP BY sha, pr_id)
+SELECT p.agent, count(*) AS commits, avg(m.w) AS avg_words, count(*) FILTER (WHERE m.w = 0) AS empty_messages
+FROM m JOIN pull_request p ON p.id = m.pr_id WHERE p.agent IS NOT NULL GROUP BY p.agent ORDER BY p.agent
+"""
+
+TOP_REPOSITORIES_BY_PRS_SQL = f"""
+WITH c AS (
+  SELECT repo_id, count(*) AS prs, count({_q.instant('merged_at')}) AS merged,
+         count(DISTINCT agent) AS agents
+  FROM pull_request GROUP BY repo_id),
+t AS (SELECT (row_number() OVER (ORDER BY c.prs DESC, r.id))::INTEGER AS rank, r.id AS repo_id,
+             r.full_name, r.language, r.stars, c.prs, c.merged, c.agents
+      FROM repository r JOIN c ON c.repo_id = r.id)
+SELECT * FROM t WHERE rank <= 20 ORDER BY rank
+"""

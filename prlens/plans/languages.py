@@ -386,3 +386,14 @@ SELECT f.language, f.n AS full_repos, coalesce(c.n, 0) AS curated_repos
 FROM f LEFT JOIN c ON c.language = f.language
 ORDER BY full_repos DESC, f.language
 """
+
+LANGUAGE_RANKINGS_TOP5_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{measure}' AS measure, (row_number() OVER ())::INTEGER AS rank, language, "
+    f"{column}::DOUBLE AS value FROM (SELECT * FROM ({sql}) LIMIT 5)"
+    for measure, column, sql in (
+        ("pr_count", "pr_count", LANGUAGE_PR_COUNTS_SQL),
+        ("merge_pct", "merge_pct", LANGUAGE_MERGE_RATE_SQL),
+        ("avg_comments", "avg_comments", LANGUAGE_AVG_COMMENTS_SQL),
+        ("avg_words", "avg_words", LANGUAGE_AVG_COMMENT_WORDS_SQL),
+        ("avg_reviewers", "avg_reviewers", LANGUAGE_AVG_REVIEWERS_SQL),
+    ))

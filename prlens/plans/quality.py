@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prlens.functions.time import ISO_INSTANT_PATTERN, instant
+from prlens.plans import duckdb_sql as _q
 from prlens.operators.aggregates import row_fingerprint
 from prlens.operators.snapshot import latest_snapshot
 from prlens.sources.tables import REQUIRED_COLUMNS, expected_type_ok
@@ -184,3 +185,68 @@ def curated_consistency_check(prs: DataFrame, repos: DataFrame, all_prs: DataFra
 def pr_latest_snapshot(all_prs: DataFrame) -> DataFrame:
     """The latest stored version of every pull request of the raw crawl."""
     return latest_snapshot(all_prs)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+def _dup_sql(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+       (SELECT count(DISTINCT {key}) FROM {table}) AS keys,
+       (SELECT count(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL
+                              GROUP BY {key} HAVING count(*) > 1)) AS repeated_keys,
+       (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT * FROM {table})
+                              WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1))
+         AS conflicting_keys"""
+
+
+_FIRST_COLUMNS = {"pull_request": "id", "repository": "id", "all_pull_request": "id",
+                  "all_repository": "id", "pr_reviews": "id", "pr_review_comments": "id",
+                  "pr_comments": "id", "pr_commit_details": "sha"}
+
+DUPLICATE_ROW_REPORT_SQL = "\nUNION ALL\n".join(_dup_sql(t, k) for t, k in _FIRST_COLUMNS.items())
+
+ORPHAN_REFERENCE_REPORT_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{child}.{column}' AS reference, count(*) AS rows,
+       count(*) FILTER (WHERE {column} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL))
+         AS orphans,
+       count(DISTINCT {column}) FILTER (WHERE {column} NOT IN
+         (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)) AS orphan_values
+FROM {child} WHERE {column} IS NOT NULL""" for child, column, parent, pcol in REFERENCES)
+
+PULL_REQUEST_QUARANTINE_SQL = f"""
+WITH f AS (
+  SELECT p.id, p.created_at, p.merged_at, p.agent, r.id IS NOT NULL AS known,
+         {_q.instant('p.created_at')} AS c, {_q.instant('p.merged_at')} AS m
+  FROM pull_request p LEFT JOIN (SELECT DISTINCT id FROM repository) r ON r.id = p.repo_id)
+SELECT id AS pr_id, 'created_unparsable' AS reason FROM f WHERE c IS NULL
+UNION ALL SELECT id, 'merged_empty' FROM f WHERE merged_at = ''
+UNION ALL SELECT id, 'merged_unparsable' FROM f WHERE merged_at <> '' AND m IS NULL
+UNION ALL SELECT id, 'merged_before_created' FROM f WHERE c IS NOT NULL AND m IS NOT NULL AND m < c
+UNION ALL SELECT id, 'no_agent' FROM f WHERE agent IS NULL
+UNION ALL SELECT id, 'unknown_repo' FROM f WHERE NOT known
+"""
+
+CURATED_CONSISTENCY_CHECK_SQL = f"""
+WITH latest AS ({_q.LATEST_SNAPSHOT})
+SELECT 'repo_not_in_full' AS check_name,
+       (SELECT count(*) FROM repository WHERE id NOT IN (SELECT id FROM all_repository)) AS failures
+UNION ALL SELECT 'repo_differs',
+       (SELECT count(*) FROM repository r JOIN all_repository a ON a.id = r.id
+        WHERE (r.full_name, r.url, r.language, r.stars, r.forks, r.license)
+              IS DISTINCT FROM (a.full_name, a.url, a.language, a.stars, a.forks, a.license))
+UNION ALL SELECT 'pr_not_in_full',
+       (SELECT count(*) FROM pull_request WHERE id NOT IN (SELECT id FROM all_pull_request))
+UNION ALL SELECT 'pr_differs_from_latest',
+       (SELECT count(*) FROM pull_request p JOIN latest l ON l.id = p.id
+        WHERE (p.number, p.title, p.body, p.agent, p.user_id, p."user", p.state, p.created_at,
+               p.updated_at, p.closed_at, p.merged_at, p.repo_id, p.repo_url, p.html_url)
+              IS DISTINCT FROM
+              (l.number, l.title, l.body, l.agent, l.user_id, l."user", l.state, l.created_at,
+               l.updated_at, l.closed_at, l.merged_at, l.repo_id, l.repo_url, l.html_url))
+UNION ALL SELECT 'pr_repo_not_curated',
+       (SELECT count(*) FROM pull_request WHERE repo_id NOT IN (SELECT id FROM repository))
+"""
+
+PR_LATEST_SNAPSHOT_SQL = _q.LATEST_SNAPSHOT

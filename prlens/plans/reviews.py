@@ -16,6 +16,7 @@ from prlens.functions.text import file_extension, word_count
 from prlens.functions.time import MICROS_PER_HOUR, elapsed_hours, instant
 from prlens.operators.joins import review_pr_links
 from prlens.operators.ranking import top_k
+from prlens.plans import duckdb_sql as _q
 from prlens.plans.common import pr_facts
 from prlens.plans.languages import known_languages, pr_comment_totals
 
@@ -249,3 +250,144 @@ def approx_distinct_reviewers_by_language(comments: DataFrame, reviews: DataFram
             .groupBy("language")
             .agg(F.count(F.lit(1)).alias("comments"),
                  F.approx_count_distinct("user", rsd).alias("approx_commenters")))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+
+_LINKS_SQL = "SELECT DISTINCT id AS review_id, pr_id FROM pr_reviews"
+
+REVIEW_COMMENT_PRS_SQL = f"""
+SELECT c.id AS comment_id, c.pull_request_review_id AS review_id, l.pr_id, c."user"
+FROM pr_review_comments c LEFT JOIN ({_LINKS_SQL}) l ON l.review_id = c.pull_request_review_id
+"""
+
+REVIEW_COMMENT_LANGUAGE_SQL = f"""
+SELECT c.id AS comment_id, l.pr_id, r.language
+FROM pr_review_comments c
+LEFT JOIN ({_LINKS_SQL}) l ON l.review_id = c.pull_request_review_id
+LEFT JOIN pull_request p ON p.id = l.pr_id
+LEFT JOIN repository r ON r.id = p.repo_id
+"""
+
+PR_COMMENT_COUNTS_SQL = """
+SELECT p.id AS pr_id, count(c.pull_request_review_id) AS num_comments
+FROM pull_request p
+LEFT JOIN pr_reviews rv ON rv.pr_id = p.id
+LEFT JOIN pr_review_comments c ON c.pull_request_review_id = rv.id
+GROUP BY p.id
+"""
+
+COMMENT_WORD_COUNTS_SQL = f"SELECT id AS comment_id, {_q.words('body')} AS words FROM pr_review_comments"
+
+FIRST_REVIEW_LATENCY_BY_AGENT_SQL = f"""
+WITH fr AS (SELECT pr_id, min(submitted_at) AS f FROM pr_reviews
+            WHERE submitted_at IS NOT NULL GROUP BY pr_id),
+t AS (SELECT p.agent, fr.f, {_q.hours(_q.instant('p.created_at'), 'fr.f')} AS h
+      FROM pull_request p LEFT JOIN fr ON fr.pr_id = p.id WHERE p.agent IS NOT NULL)
+SELECT agent, count(*) AS prs, count(f) AS reviewed, avg(h) AS avg_hours, max(h) AS max_hours
+FROM t GROUP BY agent ORDER BY agent
+"""
+
+REVIEW_STATE_COUNTS_SQL = """
+WITH c AS (
+  SELECT p.agent, r.state, count(*) AS reviews
+  FROM (SELECT DISTINCT * FROM pr_reviews) r JOIN pull_request p ON p.id = r.pr_id
+  WHERE p.agent IS NOT NULL GROUP BY 1, 2)
+SELECT agent, state, reviews, reviews::DOUBLE / sum(reviews) OVER (PARTITION BY agent) AS share
+FROM c ORDER BY agent, state
+"""
+
+SELF_REVIEW_RATE_BY_AGENT_SQL = """
+WITH sr AS (SELECT DISTINCT r.pr_id FROM pr_reviews r JOIN pull_request p
+              ON p.id = r.pr_id AND r.user_id = p.user_id),
+sc AS (SELECT DISTINCT r.pr_id FROM pr_review_comments c
+         JOIN (SELECT DISTINCT id, pr_id FROM pr_reviews) r ON r.id = c.pull_request_review_id
+         JOIN pull_request p ON p.id = r.pr_id AND c.user_id = p.user_id)
+SELECT p.agent, count(*) AS prs, count(sr.pr_id) AS self_reviewed_prs,
+       count(sc.pr_id) AS self_commented_prs, count(sr.pr_id)::DOUBLE / count(*) AS self_review_rate
+FROM pull_request p LEFT JOIN sr ON sr.pr_id = p.id LEFT JOIN sc ON sc.pr_id = p.id
+WHERE p.agent IS NOT NULL GROUP BY p.agent ORDER BY p.agent
+"""
+
+TOP_REVIEWERS_SQL = """
+WITH u AS (
+  SELECT "user", count(DISTINCT pr_id) AS prs_reviewed, count(DISTINCT id) AS reviews,
+         bool_or(coalesce(user_type = 'Bot', false)) AS is_bot
+  FROM pr_reviews WHERE "user" IS NOT NULL AND pr_id IN (SELECT id FROM pull_request)
+  GROUP BY "user")
+SELECT (row_number() OVER (ORDER BY prs_reviewed DESC, "user"))::INTEGER AS rank,
+       "user", prs_reviewed, reviews, is_bot
+FROM u ORDER BY rank LIMIT 20
+"""
+
+_MERGED_SQL = f"""SELECT id, agent, {_q.instant('merged_at')} AS merged FROM pull_request
+  WHERE agent IS NOT NULL AND {_q.instant('merged_at')} IS NOT NULL"""
+
+CHANGES_REQUESTED_BEFORE_MERGE_SQL = f"""
+WITH m AS ({_MERGED_SQL}),
+r AS (SELECT m.id, count(DISTINCT rv.id) AS rounds FROM m JOIN pr_reviews rv ON rv.pr_id = m.id
+      WHERE rv.state = 'CHANGES_REQUESTED' AND rv.submitted_at <= m.merged GROUP BY m.id)
+SELECT m.agent, count(*) AS merged_prs,
+       count(*) FILTER (WHERE coalesce(r.rounds, 0) > 0) AS prs_with_changes,
+       avg(coalesce(r.rounds, 0)) AS avg_rounds
+FROM m LEFT JOIN r ON r.id = m.id GROUP BY m.agent ORDER BY m.agent
+"""
+
+APPROVAL_TO_MERGE_HOURS_SQL = f"""
+WITH m AS ({_MERGED_SQL}),
+a AS (SELECT m.agent, m.merged, max(rv.submitted_at) AS last_approval
+      FROM m JOIN pr_reviews rv ON rv.pr_id = m.id
+      WHERE rv.state = 'APPROVED' AND rv.submitted_at <= m.merged GROUP BY m.id, m.agent, m.merged)
+SELECT agent, count(*) AS approved_merged,
+       avg({_q.hours('last_approval', 'merged')}) AS avg_hours,
+       min({_q.hours('last_approval', 'merged')}) AS min_hours,
+       max({_q.hours('last_approval', 'merged')}) AS max_hours
+FROM a GROUP BY agent ORDER BY agent
+"""
+
+COMMENTED_FILE_EXTENSIONS_SQL = f"""
+SELECT {_q.extension('path')} AS extension, count(*) AS comments, count(DISTINCT "user") AS commenters
+FROM pr_review_comments GROUP BY 1 ORDER BY comments DESC, extension
+"""
+
+COMMENT_WORDS_BOT_VS_HUMAN_SQL = f"""
+WITH j AS (
+  SELECT p.agent,
+         CASE WHEN c."user" IS NULL THEN 'unknown' WHEN ends_with(c."user", '[bot]') THEN 'bot'
+              ELSE 'human' END AS author_kind,
+         {_q.words('c.body')} AS w
+  FROM pr_review_comments c
+  JOIN ({_LINKS_SQL}) l ON l.review_id = c.pull_request_review_id
+  JOIN pull_request p ON p.id = l.pr_id
+  WHERE p.agent IS NOT NULL)
+SELECT agent, author_kind, count(*) AS comments, avg(w) AS avg_words
+FROM j GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+LANGUAGE_REVIEW_COVERAGE_SQL = f"""
+WITH rv AS (SELECT DISTINCT pr_id FROM pr_reviews),
+cm AS (SELECT DISTINCT l.pr_id FROM pr_review_comments c
+         JOIN ({_LINKS_SQL}) l ON l.review_id = c.pull_request_review_id)
+SELECT r.language, count(*) AS prs, count(rv.pr_id) AS reviewed, count(cm.pr_id) AS commented,
+       count(rv.pr_id)::DOUBLE / count(*) AS reviewed_share,
+       count(cm.pr_id)::DOUBLE / count(*) AS commented_share
+FROM pull_request p JOIN repository r ON r.id = p.repo_id
+LEFT JOIN rv ON rv.pr_id = p.id LEFT JOIN cm ON cm.pr_id = p.id
+WHERE r.language IS NOT NULL GROUP BY r.language
+"""
+
+BOT_REVIEW_SHARE_BY_LANGUAGE_SQL = """
+SELECT r.language, count(*) AS reviews, count(*) FILTER (WHERE x.user_type = 'Bot') AS bot_reviews,
+       (count(*) FILTER (WHERE x.user_type = 'Bot'))::DOUBLE / count(*) AS bot_share
+FROM (SELECT DISTINCT * FROM pr_reviews) x JOIN pull_request p ON p.id = x.pr_id
+JOIN repository r ON r.id = p.repo_id
+WHERE r.language IS NOT NULL GROUP BY r.language
+"""
+
+COMMENTERS_BY_LANGUAGE_SQL = f"""
+SELECT r.language, count(*) AS comments, count(DISTINCT c."user") AS commenters
+FROM pr_review_comments c JOIN ({_LINKS_SQL}) l ON l.review_id = c.pull_request_review_id
+JOIN pull_request p ON p.id = l.pr_id JOIN repository r ON r.id = p.repo_id
+WHERE r.language IS NOT NULL GROUP BY r.language
+"""

@@ -65,3 +65,22 @@ def report_suite(tables: dict[str, DataFrame], output_root: str) -> DataFrame:
                              F.count(F.lit(1)).alias("rows"),
                              F.min_by(key, F.struct("agent", "is_sar")).alias("first_key")))
     return reduce(DataFrame.unionByName, stats)
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+
+def _suite_sql() -> str:
+    from prlens.plans.cohorts import SAR_AGENT_SUMMARY_SQL
+
+    parts = []
+    for name in RANKING_REPORTS:
+        sql = getattr(L, f"{name.upper()}_SQL")
+        parts.append(f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS rows, "
+                     f"(SELECT language FROM ({sql}) LIMIT 1) AS first_key")
+    key = "agent || '|' || CASE WHEN is_sar THEN 'true' ELSE 'false' END"
+    parts.append(f"SELECT '{SUMMARY_REPORT}', (SELECT count(*) FROM ({SAR_AGENT_SUMMARY_SQL})), "
+                 f"(SELECT {key} FROM ({SAR_AGENT_SUMMARY_SQL}) LIMIT 1)")
+    return "\nUNION ALL\n".join(parts)
+
+
+REPORT_SUITE_RUN_SQL = _suite_sql()

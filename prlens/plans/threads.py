@@ -36,3 +36,32 @@ def review_thread_sizes_by_language(comments: DataFrame, reviews: DataFrame, prs
             .agg(F.count(F.lit(1)).alias("threads"),
                  F.avg("_comments").alias("avg_comments"),
                  F.max("_depth").cast("int").alias("max_depth")))
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+# The walk, one link at a time, never revisiting a comment.
+
+REVIEW_THREAD_DEPTH_SQL = """
+WITH RECURSIVE c AS (SELECT id, in_reply_to_id AS p FROM pr_review_comments),
+walk(start, cur, depth, path) AS (
+  SELECT id, id, 0, [id] FROM c
+  UNION ALL
+  SELECT w.start, c.p, w.depth + 1, list_append(w.path, c.p)
+  FROM walk w JOIN c ON c.id = w.cur
+  WHERE c.p IS NOT NULL AND c.p IN (SELECT id FROM c) AND NOT list_contains(w.path, c.p)),
+ends AS (SELECT start, arg_max(cur, depth) AS root_id, max(depth) AS depth FROM walk GROUP BY start)
+SELECT e.start AS comment_id, e.root_id, e.depth::INTEGER AS depth, c.p IS NOT NULL AS broken
+FROM ends e JOIN c ON c.id = e.root_id
+"""
+
+REVIEW_THREAD_SIZES_BY_LANGUAGE_SQL = f"""
+WITH t AS ({REVIEW_THREAD_DEPTH_SQL}),
+th AS (SELECT root_id, count(*) AS n, max(depth) AS d FROM t GROUP BY root_id),
+l AS (SELECT th.*, r.language
+      FROM th JOIN pr_review_comments c ON c.id = th.root_id
+      JOIN (SELECT DISTINCT id, pr_id FROM pr_reviews) rv ON rv.id = c.pull_request_review_id
+      JOIN pull_request p ON p.id = rv.pr_id JOIN repository r ON r.id = p.repo_id
+      WHERE r.language IS NOT NULL)
+SELECT language, count(*) AS threads, avg(n) AS avg_comments, max(d)::INTEGER AS max_depth
+FROM l GROUP BY language
+"""

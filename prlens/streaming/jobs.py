@@ -312,3 +312,43 @@ __all__ = [
     "stream_review_comments_by_language", "commenters_by_language",
     "stream_hourly_comment_volume", "flush_hourly", "hourly_result", "stream_sar_agent_summary",
 ]
+
+
+# --- reference SQL (DuckDB) ------------------------------------------------
+# What each stream's published table holds once the whole input has arrived.
+
+def _reference_sql():
+    from prlens.plans import duckdb_sql as q
+    from prlens.plans.cohorts import SAR_AGENT_SUMMARY_SQL
+    from prlens.plans.reviews import COMMENTERS_BY_LANGUAGE_SQL
+
+    tagging = f"""
+SELECT sha, pr_id, filename,
+       {", ".join(f"{q.has_phrase('message', ps)} AS {c}" for c, ps in DEFAULT_LEXICON.items())},
+       {q.has_phrase('message', [p for ps in DEFAULT_LEXICON.values() for p in ps])} AS any_flag
+FROM pr_commit_details
+"""
+    first_review = f"""
+WITH r AS (SELECT DISTINCT id, pr_id, submitted_at FROM pr_reviews
+           WHERE pr_id IN (SELECT id FROM pull_request)),
+g AS (SELECT pr_id, min(submitted_at) AS first_review, count(DISTINCT id) AS reviews FROM r GROUP BY pr_id)
+SELECT g.pr_id, g.first_review, g.reviews,
+       {q.hours(q.instant('p.created_at'), 'g.first_review')} AS hours_to_first
+FROM g JOIN pull_request p ON p.id = g.pr_id WHERE g.first_review IS NOT NULL
+"""
+    hourly = """
+WITH h AS (SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS window_start, "user", user_type
+           FROM pr_comments)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS comments,
+       count(*) FILTER (WHERE user_type = 'Bot') AS bot_comments, count(DISTINCT "user") AS commenters
+FROM h GROUP BY window_start
+"""
+    snapshot = f"""
+SELECT id, state, updated_at, closed_at, merged_at, agent, repo_id FROM ({q.LATEST_SNAPSHOT})
+"""
+    return tagging, first_review, hourly, snapshot, COMMENTERS_BY_LANGUAGE_SQL, SAR_AGENT_SUMMARY_SQL
+
+
+(STREAM_COMMIT_DETAIL_TAGGING_SQL, STREAM_FIRST_REVIEW_SQL, STREAM_HOURLY_COMMENT_VOLUME_SQL,
+ STREAM_PR_SNAPSHOT_UPSERT_SQL, STREAM_REVIEW_COMMENTS_BY_LANGUAGE_SQL,
+ STREAM_SAR_AGENT_SUMMARY_SQL) = _reference_sql()
