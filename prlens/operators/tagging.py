@@ -12,7 +12,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prlens.functions.lexicon import DEFAULT_LEXICON, Lexicon, category_flags
+from prlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from prlens.functions.text import contains_any, fold_case
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer tasks.
+
+    Phrase matching is the costly step; a table stored as one large row group
+    would otherwise be searched by a single task. Inputs already split into
+    more partitions than cores (the usual case for large tables) are left
+    as they are, so no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def flag_name(field: str, category: str) -> str:
@@ -21,9 +38,15 @@ def flag_name(field: str, category: str) -> str:
 
 def tag_field(df: DataFrame, text: str, field: str, keep: Sequence[str],
               lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
-    """``keep`` columns plus one boolean per category for the text column."""
-    flags = category_flags(F.col(text), lexicon)
-    return df.select(*keep, *[flags[c].alias(flag_name(field, c)) for c in lexicon])
+    """``keep`` columns plus one boolean per category for the text column.
+
+    The text is folded once in its own projection; every phrase test then
+    scans the folded column.
+    """
+    folded = spread(df).select(*keep, fold_case(F.col(text)).alias("_folded"))
+    kept = [c for c in folded.columns if c != "_folded"]
+    return folded.select(*kept, *[contains_any(F.col("_folded"), phrases).alias(flag_name(field, c))
+                                  for c, phrases in lexicon.items()])
 
 
 def tag_field_any(df: DataFrame, text: str, field: str, key: str,

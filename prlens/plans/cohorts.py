@@ -293,9 +293,9 @@ def sar_phrase_frequencies(prs: DataFrame, details: DataFrame, comments: DataFra
     category_of = {p: c for c, ps in lexicon.items() for p in ps}
 
     def counts(df: DataFrame, column: str, field: str) -> DataFrame:
-        hits = phrase_hits(F.col(column), phrases)
-        per_phrase = [F.count_if(hits[i]).alias(f"_{i}") for i in range(len(phrases))]
-        wide = df.agg(*per_phrase)
+        hits = df.select(phrase_hits(F.col(column), phrases).alias("_hits"))
+        per_phrase = [F.count_if(F.col("_hits")[i]).alias(f"_{i}") for i in range(len(phrases))]
+        wide = hits.agg(*per_phrase)
         stack = ", ".join(f"{i}, `_{i}`" for i in range(len(phrases)))
         return wide.selectExpr(f"stack({len(phrases)}, {stack}) as (idx, texts)").withColumn(
             "field", F.lit(field))
