@@ -12,7 +12,7 @@ def ratio(part: Column, whole: Column, scale: float = 1.0) -> Column:
     return value * F.lit(float(scale)) if scale != 1.0 else value
 
 
-def round_half_even(value: Column, places: int = 2) -> Column:
+def round_measure(value: Column, places: int = 2) -> Column:
     """Scale, round half to even, scale back (the usual report rounding).
 
     ``rint(x * 100) / 100`` reproduces NumPy-style rounding of the scaled

@@ -71,3 +71,8 @@ def file_extension(path: Column | str) -> Column:
     name = F.regexp_extract(col_of(path), r"([^/]*)$", 1)
     ext = F.regexp_extract(name, r"\.([^.]*)$", 1)
     return F.when(col_of(path).isNull(), F.lit(None)).otherwise(F.lower(ext))
+
+
+def contains_any_phrase(text: Column | str, phrases: Iterable[str]) -> Column:
+    """Case-insensitive literal substring test of raw text; null text gives false."""
+    return contains_any(fold_case(text), phrases)

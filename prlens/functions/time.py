@@ -21,7 +21,7 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
-def parse_instant_text(text: Column) -> Column:
+def parse_instant(text: Column) -> Column:
     """ISO-8601 text to a timestamp; null, empty or malformed text gives null."""
     return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text))
 
@@ -31,7 +31,7 @@ def instant(df: DataFrame, name: str) -> Column:
     data_type = df.schema[name].dataType
     column = df[name]
     if isinstance(data_type, T.StringType):
-        return parse_instant_text(column)
+        return parse_instant(column)
     if isinstance(data_type, T.TimestampNTZType):
         # Wall-clock values are taken to be UTC.
         return F.to_utc_timestamp(column.cast("timestamp"), F.current_timezone())

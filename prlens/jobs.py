@@ -360,9 +360,9 @@ def top_repositories_by_prs(spark: SparkSession, root: str) -> DataFrame:
 # --- data quality ------------------------------------------------------------
 
 def _all_tables(spark: SparkSession, root: str, check: bool = True) -> dict[str, DataFrame]:
-    from prlens.sources.tables import TABLE_NAMES, read_table
+    from prlens.sources.tables import TABLE_NAMES, scan_table
 
-    tables = {name: read_table(spark, root, name) for name in TABLE_NAMES}
+    tables = {name: scan_table(spark, root, name) for name in TABLE_NAMES}
     if check:
         from prlens.sources.tables import check_columns
         check_columns(tables, REQUIRED_COLUMNS)

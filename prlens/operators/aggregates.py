@@ -36,3 +36,47 @@ def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Colu
     """
     names = list(columns) if columns is not None else df.columns
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in names])), 256)
+
+
+def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows whose group keys are all non-null (null keys form no group)."""
+    for k in keys:
+        df = df.where(F.col(k).isNotNull())
+    return df
+
+
+def group_sizes(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
+    """Rows per group, null bodies included; null keys dropped."""
+    return _keyed(df, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def merged_counts(df: DataFrame, keys: Sequence[str], merged_col: str = "merged_at",
+                  name: str = "total_merged") -> DataFrame:
+    """Merged rows per group; groups without a merge are absent."""
+    from prlens.operators.projections import filter_merged
+
+    return group_sizes(filter_merged(df, merged_col), keys, name)
+
+
+def group_means(df: DataFrame, keys: Sequence[str], column: str, name: str = "mean") -> DataFrame:
+    """Mean of a column per group, skipping nulls; null keys dropped."""
+    return _keyed(df, keys).groupBy(*keys).agg(F.avg(column).alias(name))
+
+
+def flag_totals(df: DataFrame, keys: Sequence[str], flags: Sequence[str]) -> DataFrame:
+    """Per group, the number of rows where each boolean column is true."""
+    return _keyed(df, keys).groupBy(*keys).agg(*flag_counts(flags))
+
+
+def reviewers_per_pr(prs: DataFrame, comments: DataFrame, pr_key: str = "id") -> DataFrame:
+    """``(pr_id, num_reviewers)``: distinct commenters per pull request, 0 when none.
+
+    ``comments`` carry ``pr_id`` and ``user``; a null login counts as one
+    value. The author is compared by numeric id against logins, which never
+    match, so nobody is removed.
+    """
+    counted = (comments.where(F.col("pr_id").isNotNull())
+               .groupBy("pr_id").agg(distinct_count_with_null("user").alias("num_reviewers")))
+    pr = prs.select(F.col(pr_key).alias("pr_id"))
+    return (pr.join(counted, "pr_id", "left")
+            .select("pr_id", F.coalesce("num_reviewers", F.lit(0)).cast("long").alias("num_reviewers")))

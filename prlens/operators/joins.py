@@ -53,3 +53,58 @@ def link_comments_to_prs(comments: DataFrame, reviews: DataFrame,
     return comments.join(
         links, comments["pull_request_review_id"] == links["review_id"], how
     )
+
+
+def attach_comment_counts(prs: DataFrame, counts: DataFrame, pr_key: str = "id",
+                          count_col: str = "num_comments") -> DataFrame:
+    """Join per-PR counts ``(pr_id, <count_col>)`` back onto every pull request.
+
+    Pull requests without a count keep null; ``fill_missing_counts`` turns it
+    into 0.
+    """
+    renamed = counts.withColumnRenamed("pr_id", "_count_pr_id")
+    return (prs.join(renamed, prs[pr_key] == renamed["_count_pr_id"], "left")
+            .drop("_count_pr_id"))
+
+
+def attach_comment_language(comments: DataFrame, pr_languages: DataFrame) -> DataFrame:
+    """Carry each pull request's language down to its comments (``pr_id`` key)."""
+    lookup = pr_languages.select(F.col("pr_id").alias("_lang_pr_id"), "language")
+    return (comments.join(lookup, comments["pr_id"] == lookup["_lang_pr_id"], "left")
+            .drop("_lang_pr_id"))
+
+
+PR_FIELDS = ("title", "body", "agent", "created_at", "merged_at")
+
+
+def attach_pr_to_commits(details: DataFrame, prs: DataFrame,
+                         fields: tuple[str, ...] = PR_FIELDS) -> DataFrame:
+    """Add pull-request fields to each commit-detail row (null when unknown)."""
+    lookup = prs.select(F.col("id").alias("_pr_key"), *fields)
+    return details.join(lookup, details["pr_id"] == lookup["_pr_key"], "left").drop("_pr_key")
+
+
+def attach_discussion(rows: DataFrame, comments: DataFrame, comment_key: str = "id") -> DataFrame:
+    """Add ``comment_body`` from the discussion comment whose ``comment_key`` equals ``pr_id``.
+
+    ``comment_key='id'`` matches on the comment's own id, as the original
+    cohort study did; ``'pr_id'`` attaches a pull request's comments (one row
+    per comment).
+    """
+    lookup = comments.select(F.col(comment_key).alias("_comment_key"),
+                             F.col("body").alias("comment_body"))
+    return rows.join(lookup, rows["pr_id"] == lookup["_comment_key"], "left").drop("_comment_key")
+
+
+def combine_summaries(base: DataFrame, others: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Left-join several aggregates on a shared key; a missing group gives nulls."""
+    out = base
+    for other in others:
+        out = out.join(other, keys, "left")
+    return out
+
+
+def align_counts(totals: DataFrame, subset: DataFrame, key: str, count_col: str) -> DataFrame:
+    """Give every key of ``totals`` its ``count_col`` from ``subset``, 0 when absent."""
+    joined = totals.join(subset.select(key, count_col), key, "left")
+    return joined.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("long"))

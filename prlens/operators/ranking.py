@@ -49,3 +49,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     return (placed.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (F.row_number().over(local) + F.col("_offset")).cast("long"))
             .drop("_pid", "_offset"))
+
+
+def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending order on the group keys (false before true for booleans)."""
+    return df.orderBy(*[F.asc(k) for k in keys])

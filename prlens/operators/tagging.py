@@ -81,3 +81,43 @@ def combine_flags(fields: Sequence[str], lexicon: Lexicon, location_names: dict[
     locations = [any_of([flag(f, c) for c in lexicon]).alias(location_names[f]) for f in fields]
     overall = any_of([flag(f, c) for f in fields for c in lexicon]).alias(sar_name)
     return [overall, *categories, *locations]
+
+
+def _folded_fields(df: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """``df`` plus one folded copy of each text field, and the folded columns."""
+    from prlens.functions.text import fold_case
+
+    names = {f: f"_folded_{f}" for f in fields}
+    return df.withColumns({n: fold_case(F.col(f)) for f, n in names.items()}), \
+        {f: F.col(n) for f, n in names.items()}
+
+
+def flag_categories(df: DataFrame, fields: Sequence[str],
+                    lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """One boolean per category: some phrase of it occurs in any of ``fields``."""
+    folded, cols = _folded_fields(df, fields)
+    flags = {c: any_of([contains_any(cols[f], ps) for f in fields]) for c, ps in lexicon.items()}
+    return folded.withColumns(flags).drop(*[f"_folded_{f}" for f in fields])
+
+
+def flag_locations(df: DataFrame, fields: Sequence[str], lexicon: Lexicon = DEFAULT_LEXICON,
+                   names: dict[str, str] | None = None) -> DataFrame:
+    """One boolean per field: some phrase of any category occurs in it."""
+    from prlens.functions.lexicon import all_phrases
+
+    folded, cols = _folded_fields(df, fields)
+    phrases = all_phrases(lexicon)
+    names = names or {f: f"in_{f}" for f in fields}
+    flags = {names[f]: contains_any(cols[f], phrases) for f in fields}
+    return folded.withColumns(flags).drop(*[f"_folded_{f}" for f in fields])
+
+
+def flag_any_category(df: DataFrame, fields: Sequence[str], lexicon: Lexicon = DEFAULT_LEXICON,
+                      name: str = "is_sar") -> DataFrame:
+    """One boolean: some phrase of the lexicon occurs in some field."""
+    from prlens.functions.lexicon import all_phrases
+
+    folded, cols = _folded_fields(df, fields)
+    phrases = all_phrases(lexicon)
+    flag = any_of([contains_any(cols[f], phrases) for f in fields])
+    return folded.withColumn(name, flag).drop(*[f"_folded_{f}" for f in fields])

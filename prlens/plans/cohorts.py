@@ -27,6 +27,7 @@ from prlens.functions.lexicon import DEFAULT_LEXICON, Lexicon, all_phrases, phra
 from prlens.functions.numeric import ratio
 from prlens.functions.time import MICROS_PER_DAY, elapsed_days, instant, mean_days, utc_month
 from prlens.operators.aggregates import flag_counts
+from prlens.operators.ranking import sort_by_keys
 from prlens.operators.tagging import (any_of, combine_flags, flag_name, tag_field,
                                       tag_field_any)
 from prlens.plans.common import pr_facts
@@ -112,7 +113,7 @@ def sar_agent_summary(details: DataFrame, prs: DataFrame, comments: DataFrame,
     )
     return (agg.withColumn("merge_rate", ratio(F.col("total_merged"), F.col("total_requests")))
             .select(*summary_columns(lexicon))
-            .orderBy("agent", "is_sar"))
+            .transform(lambda df: sort_by_keys(df, ["agent", "is_sar"])))
 
 
 def comment_join_key_comparison(details: DataFrame, comments: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ def sar_agent_summary_per_pr(prs: DataFrame, details: DataFrame, comments: DataF
     )
     return (agg.withColumn("merge_rate", ratio(F.col("total_merged"), F.col("total_requests")))
             .select(*summary_columns(lexicon))
-            .orderBy("agent", "is_sar"))
+            .transform(lambda df: sort_by_keys(df, ["agent", "is_sar"])))
 
 
 def first_reviews(reviews: DataFrame) -> DataFrame:
@@ -204,7 +205,7 @@ def sar_time_to_first_review(prs: DataFrame, details: DataFrame, comments: DataF
             .groupBy("agent", "is_sar")
             .agg(F.count(F.lit(1)).alias("reviewed_prs"),
                  mean_days(delay).alias("avg_days_to_first_review"))
-            .orderBy("agent", "is_sar"))
+            .transform(lambda df: sort_by_keys(df, ["agent", "is_sar"])))
 
 
 def sar_share_by_language(prs: DataFrame, repos: DataFrame, details: DataFrame,
@@ -261,7 +262,7 @@ def sar_cohort_review_depth(prs: DataFrame, details: DataFrame, comments: DataFr
                  F.count_if(reviewed).alias("reviewed_prs"),
                  F.avg(F.when(reviewed, F.col("num_comments"))).alias("avg_comments"),
                  F.avg(F.when(reviewed, F.coalesce("reviewers", F.lit(0)))).alias("avg_reviewers"))
-            .orderBy("agent", "is_sar"))
+            .transform(lambda df: sort_by_keys(df, ["agent", "is_sar"])))
 
 
 # Example caller lexicon: performance and documentation wording.

@@ -17,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prlens.functions.numeric import ratio, round_half_even
+from prlens.functions.numeric import ratio, round_measure
 from prlens.functions.text import word_count
 from prlens.operators.joins import review_pr_links
+from prlens.operators.projections import fill_missing_counts
 
 # Column holding the unrounded measure a ranking is ordered by.
 SORT_COL = "_measure"
@@ -72,7 +73,7 @@ def language_pr_counts(prs: DataFrame, repos: DataFrame) -> DataFrame:
 def language_merge_rate_ranked(prs: DataFrame, repos: DataFrame) -> DataFrame:
     totals = language_totals(prs, repos)
     pct = ratio(F.col("merged"), F.col("prs"), 100.0)
-    return totals.select("language", round_half_even(pct).alias("merge_pct"), pct.alias(SORT_COL))
+    return totals.select("language", round_measure(pct).alias("merge_pct"), pct.alias(SORT_COL))
 
 
 def language_merge_rate(prs: DataFrame, repos: DataFrame) -> DataFrame:
@@ -148,13 +149,13 @@ def review_depth_by_language(prs: DataFrame, repos: DataFrame, reviews: DataFram
 
 def language_avg_comments_ranked(depth: DataFrame) -> DataFrame:
     mean = ratio(F.col("comment_sum"), F.col("reviewed_prs"))
-    return depth.select("language", round_half_even(mean).alias("avg_comments"), mean.alias(SORT_COL))
+    return depth.select("language", round_measure(mean).alias("avg_comments"), mean.alias(SORT_COL))
 
 
 def language_avg_comment_words_ranked(depth: DataFrame) -> DataFrame:
     mean = ratio(F.col("words"), F.col("bodies"))
     return (depth.where(F.col("bodies") > 0)
-            .select("language", round_half_even(mean).alias("avg_words"), mean.alias(SORT_COL)))
+            .select("language", round_measure(mean).alias("avg_words"), mean.alias(SORT_COL)))
 
 
 def language_avg_comments(prs: DataFrame, repos: DataFrame, reviews: DataFrame,
@@ -179,8 +180,8 @@ def review_depth_report(prs: DataFrame, repos: DataFrame, reviews: DataFrame,
     mean_words = ratio(F.col("words"), F.col("bodies"))
     return depth.select(
         "language",
-        round_half_even(mean_comments).alias("avg_comments"),
-        F.when(F.col("bodies") > 0, round_half_even(mean_words)).alias("avg_words"),
+        round_measure(mean_comments).alias("avg_comments"),
+        F.when(F.col("bodies") > 0, round_measure(mean_words)).alias("avg_words"),
     )
 
 
@@ -209,20 +210,25 @@ def pr_reviewer_counts(prs: DataFrame, reviews: DataFrame, comments: DataFrame)
                     F.count_if(F.col("user").isNotNull()
                                & ~F.col("user").eqNullSafe(F.col("_author")))
                     .alias("num_reviewers_excl_author")))
-    return (pr.join(counted, "pr_id", "left")
-            .select("pr_id",
-                    F.coalesce("num_reviewers", F.lit(0)).cast("long").alias("num_reviewers"),
-                    F.coalesce("num_reviewers_excl_author", F.lit(0)).cast("long")
-                    .alias("num_reviewers_excl_author")))
+    filled = fill_missing_counts(pr.join(counted, "pr_id", "left"),
+                                 "num_reviewers", "num_reviewers_excl_author")
+    return filled.select("pr_id", "num_reviewers", "num_reviewers_excl_author")
 
 
 def _reviewer_ranking(prs: DataFrame, repos: DataFrame, reviews: DataFrame,
                       comments: DataFrame, column: str) -> DataFrame:
-    counts = pr_reviewer_counts(prs, reviews, comments).where(F.col(column) > 0)
-    langs = _pr_languages(prs, repos)
-    mean = F.avg(column)
-    per_lang = langs.join(counts, "pr_id").groupBy("language").agg(mean.alias("m"))
-    return per_lang.select("language", round_half_even(F.col("m")).alias("avg_reviewers"),
+    # Only commented pull requests with a language matter, so no zero-filling join.
+    authors = (prs.select(F.col("id").alias("pr_id"), F.col("user").alias("_author"), "repo_id")
+               .join(known_languages(repos), "repo_id"))
+    counts = (authors.join(pr_commenters(reviews, comments), "pr_id")
+              .groupBy("pr_id", "language")
+              .agg(F.count(F.lit(1)).alias("num_reviewers"),
+                   F.count_if(F.col("user").isNotNull()
+                              & ~F.col("user").eqNullSafe(F.col("_author")))
+                   .alias("num_reviewers_excl_author"))
+              .where(F.col(column) > 0))
+    per_lang = counts.groupBy("language").agg(F.avg(column).alias("m"))
+    return per_lang.select("language", round_measure(F.col("m")).alias("avg_reviewers"),
                            F.col("m").alias(SORT_COL))
 
 

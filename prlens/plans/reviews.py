@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from prlens.functions.numeric import ratio
 from prlens.functions.text import file_extension, word_count
 from prlens.functions.time import MICROS_PER_HOUR, elapsed_hours, instant
-from prlens.operators.joins import review_pr_links
+from prlens.operators.joins import attach_comment_counts, review_pr_links
+from prlens.operators.projections import fill_missing_counts
 from prlens.operators.ranking import top_k
 from prlens.plans import duckdb_sql as _q
 from prlens.plans.common import pr_facts
@@ -53,8 +54,9 @@ def review_comment_language(comments: DataFrame, reviews: DataFrame, prs: DataFr
 def pr_comment_counts(prs: DataFrame, reviews: DataFrame, comments: DataFrame) -> DataFrame:
     """Review comments per pull request (repeated review rows count twice); 0 if none."""
     totals = pr_comment_totals(reviews, comments).select("pr_id", "num_comments")
-    return (prs.select(F.col("id").alias("pr_id")).join(totals, "pr_id", "left")
-            .select("pr_id", F.coalesce("num_comments", F.lit(0)).cast("long").alias("num_comments")))
+    attached = attach_comment_counts(prs.select("id"), totals)
+    return fill_missing_counts(attached, "num_comments").select(
+        F.col("id").alias("pr_id"), "num_comments")
 
 
 def comment_word_counts(comments: DataFrame) -> DataFrame:

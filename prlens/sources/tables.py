@@ -88,7 +88,7 @@ def check_columns(tables: dict[str, DataFrame], required: dict[str, Iterable[str
         raise MissingColumnsError(missing)
 
 
-def read_table(spark: SparkSession, root: str, name: str,
+def scan_table(spark: SparkSession, root: str, name: str,
                columns: Iterable[str] | None = None) -> DataFrame:
     """Read ``<root>/<name>.parquet`` and check that ``columns`` exist.
 

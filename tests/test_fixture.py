@@ -101,8 +101,8 @@ def test_pull_request_cohorts(tables):
 def test_rounding_is_half_even_on_the_scaled_double(spark):
     from pyspark.sql import functions as F
 
-    from prlens.functions.numeric import round_half_even
+    from prlens.functions.numeric import round_measure
 
     df = spark.createDataFrame([(0.125,), (0.625,), (0.575,), (1.225,)], "x double")
-    got = [r[0] for r in df.select(round_half_even(F.col("x"))).collect()]
+    got = [r[0] for r in df.select(round_measure(F.col("x"))).collect()]
     assert got == [0.12, 0.62, 0.57, 1.23]
