@@ -114,7 +114,6 @@ def open_pr_backlog_daily(prs: DataFrame) -> DataFrame:
     created = instant(prs, "created_at")
     closed = instant(prs, "closed_at")
     facts = prs.select("agent", utc_date(created).alias("c_day"), utc_date(closed).alias("x_day"))
-    bounds = facts.agg(F.min("c_day").alias("lo"), F.max("c_day").alias("hi"))
     scoped = facts.where(F.col("agent").isNotNull() & F.col("c_day").isNotNull())
     # A pull request closed on or before its creation day is never open at a day's end.
     live = scoped.where(F.col("x_day").isNull() | (F.col("x_day") > F.col("c_day")))
@@ -123,10 +122,16 @@ def open_pr_backlog_daily(prs: DataFrame) -> DataFrame:
         F.struct(F.col("x_day").alias("day"), F.lit(-1).alias("d")))).alias("e"))
         .where(F.col("e.day").isNotNull())
         .groupBy("agent", F.col("e.day").alias("day")).agg(F.sum("e.d").alias("delta")))
-    # The one-row bounds aggregate is joined on a constant key (a bounded broadcast).
-    agents = scoped.select("agent").distinct().withColumn("_k", F.lit(1))
-    spine = (agents.join(F.broadcast(bounds.withColumn("_k", F.lit(1))), "_k")
-             .select("agent", F.explode(F.sequence("lo", "hi")).alias("day")))
+    # The calendar spans all rows (null agents included): take per-agent bounds,
+    # then the overall bounds over that small per-agent table.
+    everyone = Window.partitionBy()
+    per_agent = (facts.groupBy("agent")
+                 .agg(F.min("c_day").alias("lo"), F.max("c_day").alias("hi"))
+                 .select("agent", F.min("lo").over(everyone).alias("lo"),
+                         F.max("hi").over(everyone).alias("hi"))
+                 .where(F.col("agent").isNotNull())
+                 .join(scoped.select("agent").distinct(), "agent", "left_semi"))
+    spine = per_agent.select("agent", F.explode(F.sequence("lo", "hi")).alias("day"))
     running = Window.partitionBy("agent").orderBy("day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (spine.join(deltas, ["agent", "day"], "left")

@@ -27,6 +27,7 @@ from prlens.functions.lexicon import DEFAULT_LEXICON, Lexicon, all_phrases, phra
 from prlens.functions.numeric import ratio
 from prlens.functions.time import MICROS_PER_DAY, elapsed_days, instant, mean_days, utc_month
 from prlens.operators.aggregates import flag_counts
+from prlens.operators.projections import fill_missing_counts
 from prlens.operators.ranking import sort_by_keys
 from prlens.operators.tagging import (any_of, combine_flags, flag_name, tag_field,
                                       tag_field_any)
@@ -124,19 +125,25 @@ def comment_join_key_comparison(details: DataFrame, comments: DataFrame) -> Data
     """
     keys = details.select("pr_id")
 
-    def measure(method: str, comment_key: str) -> DataFrame:
+    def matches(method: str, comment_key: str) -> DataFrame:
         targets = comments.select(F.col(comment_key).alias("pr_id")).distinct()
-        matched = keys.join(targets, "pr_id", "left_semi")
-        row_stats = matched.agg(F.count(F.lit(1)).alias("detail_rows_matched"),
-                                F.count_distinct("pr_id").alias("prs_matched"))
-        hit_comments = comments.join(keys.distinct(),
-                                     comments[comment_key] == keys["pr_id"], "left_semi")
-        comment_stats = hit_comments.agg(F.count_distinct("id").alias("comments_matched"))
-        return (row_stats.withColumn("method", F.lit(method))
-                .join(comment_stats.withColumn("method", F.lit(method)), "method")
-                .select("method", "detail_rows_matched", "prs_matched", "comments_matched"))
-
-    return measure("comment_id", "id").unionByName(measure("comment_pr_id", "pr_id"))
+        rows = keys.join(targets, "pr_id", "left_semi").select(
+            F.lit(method).alias("method"), "pr_id", F.lit(None).cast("long").alias("comment_id"),
+            F.lit(1).alias("row"))
+        hit = comments.join(keys.distinct(), comments[comment_key] == keys["pr_id"], "left_semi")
+        found = hit.select(F.lit(method).alias("method"), F.lit(None).cast("long").alias("pr_id"),
+                           F.col("id").alias("comment_id"), F.lit(0).alias("row"))
+        return rows.unionByName(found)
+
+    # Matched detail rows and matched comments of both methods meet in one aggregate.
+    both = matches("comment_id", "id").unionByName(matches("comment_pr_id", "pr_id"))
+    counted = both.groupBy("method").agg(
+        F.sum("row").cast("long").alias("detail_rows_matched"),
+        F.count_distinct("pr_id").alias("prs_matched"),
+        F.count_distinct("comment_id").alias("comments_matched"))
+    methods = details.sparkSession.createDataFrame([("comment_id",), ("comment_pr_id",)], "method string")
+    return fill_missing_counts(methods.join(counted, "method", "left"),
+                               "detail_rows_matched", "prs_matched", "comments_matched")
 
 
 # --- pull-request grain -------------------------------------------------------
