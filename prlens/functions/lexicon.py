@@ -16,8 +16,8 @@ from prlens.functions.text import contains_any, fold_case
 
 Lexicon = Mapping[str, Sequence[str]]
 
-# Self-affirmed refactoring phrases, by category, as written in the study
-# lists (matching ignores case).
+# Self-affirmed refactoring phrases, by category, as written (matching
+# ignores case).
 BUG_PHRASES = (
     "Minor fixes",
     "Get rid of",

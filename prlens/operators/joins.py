@@ -87,8 +87,8 @@ def attach_pr_to_commits(details: DataFrame, prs: DataFrame,
 def attach_discussion(rows: DataFrame, comments: DataFrame, comment_key: str = "id") -> DataFrame:
     """Add ``comment_body`` from the discussion comment whose ``comment_key`` equals ``pr_id``.
 
-    ``comment_key='id'`` matches on the comment's own id, as the original
-    cohort study did; ``'pr_id'`` attaches a pull request's comments (one row
+    ``comment_key='id'`` matches on the comment's own id, the commit-detail
+    cohort summary's matching; ``'pr_id'`` attaches a pull request's comments (one row
     per comment).
     """
     lookup = comments.select(F.col(comment_key).alias("_comment_key"),

@@ -8,7 +8,7 @@ Two grains are offered:
 
 * commit-detail grain (``sar_tagged_rows``, ``sar_agent_summary``): one member
   per stored commit-detail row, with the discussion comment attached by the
-  comment's own id, as the original study computed it;
+  comment's own id (this grain's defined matching, kept for comparability);
 * pull-request grain (``pr_sar_flags`` and the ``*_per_pr`` analyses): one
   member per pull request, with all its commit messages and the discussion
   comments attached by ``pr_id``.
@@ -66,7 +66,7 @@ def sar_tagged_rows(details: DataFrame, prs: DataFrame, comments: DataFrame,
     """Every commit-detail row with its pull request, comment and flags.
 
     The discussion comment is the one whose own ``id`` equals the row's
-    ``pr_id`` (the study's join). ``merge_time`` is the signed merge delay in
+    ``pr_id`` (this grain's defined matching). ``merge_time`` is the signed merge delay in
     days, null unless both instants parse.
     """
     rows = tag_field(details, "message", "commit", ["pr_id", "sha", "message"], lexicon)
@@ -121,7 +121,7 @@ def comment_join_key_comparison(details: DataFrame, comments: DataFrame) -> Data
     """How many commit-detail rows find a discussion comment, by join key.
 
     ``comment_id`` matches a row's ``pr_id`` against the comment's own id (the
-    study's join); ``comment_pr_id`` against the comment's ``pr_id``.
+    commit-detail grain's matching); ``comment_pr_id`` against the comment's ``pr_id``.
     """
     keys = details.select("pr_id")
 

@@ -2,7 +2,7 @@
 
 A ranking report is a text file with a header line naming the key column,
 then one line per row in ranking order: the key left-aligned, the value
-right-aligned, like the study's printed tables. Writes go through Spark's
+right-aligned, as a fixed-width two-column table. Writes go through Spark's
 commit protocol, so a report folder holds a complete file (with
 ``_SUCCESS``) or nothing a reader should trust; rerunning overwrites it
 whole.
