@@ -162,6 +162,11 @@ def comment_join_key_comparison(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.comment_join_key_comparison(t["pr_commit_details"], t["pr_comments"])
 
 
+
+def sar_phrase_by_agent(spark: SparkSession, root: str) -> DataFrame:
+    details, prs, comments = _cohort_tables(spark, root)
+    return cohorts.sar_phrase_by_agent(prs, details, comments)
+
 # --- reviews -----------------------------------------------------------------
 
 REVIEW_FULL = REVIEW + ("user", "user_id", "user_type", "state")
@@ -244,6 +249,11 @@ def approx_distinct_reviewers_by_language(spark: SparkSession, root: str) -> Dat
     return reviews.approx_distinct_reviewers_by_language(comments, revs, prs, repos)
 
 
+
+def reviewer_load_by_week(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW_FULL)
+    return reviews.reviewer_load_by_week(t["pr_reviews"], t["pull_request"])
+
 # --- activity ----------------------------------------------------------------
 
 PR_FULL = PR + ("state", "updated_at", "closed_at")

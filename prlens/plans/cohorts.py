@@ -29,7 +29,7 @@ from prlens.functions.time import MICROS_PER_DAY, elapsed_days, instant, mean_da
 from prlens.operators.aggregates import flag_counts
 from prlens.operators.projections import fill_missing_counts
 from prlens.operators.ranking import sort_by_keys
-from prlens.operators.tagging import (any_of, combine_flags, flag_name, tag_field,
+from prlens.operators.tagging import (any_of, combine_flags, flag_name, spread, tag_field,
                                       tag_field_any)
 from prlens.plans.common import pr_facts
 from prlens.plans.languages import known_languages, pr_comment_totals
@@ -322,6 +322,50 @@ def sar_phrase_frequencies(prs: DataFrame, details: DataFrame, comments: DataFra
     )
 
 
+def sar_phrase_by_agent(prs: DataFrame, details: DataFrame, comments: DataFrame,
+                        lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """Per agent and phrase: pull requests carrying it anywhere, and their share.
+
+    A pull request carries a phrase when its title, body, any commit message
+    or any discussion comment (by ``pr_id``) contains it. Commit messages and
+    comments are reduced to one row of per-phrase flags per pull request
+    before joining; every agent gets every phrase, zeros included.
+    """
+    phrases = all_phrases(lexicon)
+    category_of = {p: c for c, ps in lexicon.items() for p in ps}
+    names = [f"_p{i}" for i in range(len(phrases))]
+
+    def flags(df: DataFrame, key: str, text: str, prefix: str) -> DataFrame:
+        hits = spread(df).select(key, phrase_hits(F.col(text), phrases).alias("_h"))
+        return hits.select(key, *[F.col("_h")[i].alias(f"{prefix}{n}") for i, n in enumerate(names)])
+
+    pr = prs.where(F.col("agent").isNotNull())
+    title = flags(pr.select(F.col("id").alias("pr_id"), "agent", "title"), "pr_id", "title", "t")
+    body = flags(pr.select(F.col("id").alias("pr_id"), "body"), "pr_id", "body", "b")
+    commit = (flags(details, "pr_id", "message", "m").groupBy("pr_id")
+              .agg(*[F.bool_or(f"m{n}").alias(f"m{n}") for n in names]))
+    comment = (flags(comments, "pr_id", "body", "c").groupBy("pr_id")
+               .agg(*[F.bool_or(f"c{n}").alias(f"c{n}") for n in names]))
+    agents = pr.select(F.col("id").alias("pr_id"), "agent")
+    joined = (agents.join(title, "pr_id").join(body, "pr_id")
+              .join(commit, "pr_id", "left").join(comment, "pr_id", "left"))
+    carried = [any_of([F.coalesce(F.col(f"{x}{n}"), F.lit(False)) for x in "tbmc"]).alias(n)
+               for n in names]
+    wide = (joined.select("agent", *carried).groupBy("agent")
+            .agg(F.count(F.lit(1)).alias("_prs"), *[F.count_if(n).alias(n) for n in names]))
+    stack = ", ".join(f"{i}, `{n}`" for i, n in enumerate(names))
+    long = wide.selectExpr("agent", "_prs", f"stack({len(names)}, {stack}) as (idx, prs)")
+    phrase_arr = F.array(*[F.lit(p) for p in phrases])
+    category_arr = F.array(*[F.lit(category_of[p]) for p in phrases])
+    return long.select(
+        "agent",
+        F.element_at(phrase_arr, F.col("idx") + 1).alias("phrase"),
+        F.element_at(category_arr, F.col("idx") + 1).alias("category"),
+        F.col("prs").cast("long").alias("prs"),
+        ratio(F.col("prs"), F.col("_prs")).alias("share"),
+    )
+
+
 def commit_message_categories(details: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Categories found in each commit's message, one row per ``(sha, pr_id)``.
 
@@ -555,3 +599,19 @@ SELECT 'comment_pr_id', count(*), count(DISTINCT d.pr_id),
          WHERE c.pr_id IN (SELECT pr_id FROM pr_commit_details))
 FROM pr_commit_details d WHERE d.pr_id IN (SELECT pr_id FROM pr_comments)
 """
+
+SAR_PHRASE_BY_AGENT_SQL = f"""
+WITH lexicon(idx, phrase, category) AS (VALUES {_LEXICON_VALUES_SQL}),
+texts AS (
+  SELECT id AS pr_id, lower(translate(title, 'İıſK', 'iisk')) AS t FROM pull_request
+  UNION ALL SELECT id, lower(translate(body, 'İıſK', 'iisk')) FROM pull_request
+  UNION ALL SELECT pr_id, lower(translate(message, 'İıſK', 'iisk')) FROM pr_commit_details
+  UNION ALL SELECT pr_id, lower(translate(body, 'İıſK', 'iisk')) FROM pr_comments),
+hits AS (SELECT DISTINCT x.pr_id, l.idx FROM texts x JOIN lexicon l ON contains(x.t, lower(l.phrase))),
+prs AS (SELECT id, agent FROM pull_request WHERE agent IS NOT NULL),
+tot AS (SELECT agent, count(*) AS n FROM prs GROUP BY agent),
+carried AS (SELECT p.agent, h.idx, count(*) AS c FROM hits h JOIN prs p ON p.id = h.pr_id GROUP BY 1, 2)
+SELECT tot.agent, l.phrase, l.category, coalesce(c.c, 0) AS prs, coalesce(c.c, 0)::DOUBLE / tot.n AS share
+FROM tot JOIN lexicon l ON true
+LEFT JOIN carried c ON c.agent = tot.agent AND c.idx = l.idx
+"""

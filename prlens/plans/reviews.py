@@ -128,6 +128,25 @@ def top_reviewers(reviews: DataFrame, prs: DataFrame, k: int = 20) -> DataFrame:
                          "reviews", "is_bot")
 
 
+def reviewer_load_by_week(reviews: DataFrame, prs: DataFrame) -> DataFrame:
+    """Distinct pull requests and reviews per reviewer and UTC week of submission.
+
+    Reviews of known pull requests with a login and a submission time count;
+    the week starts on Monday. Shows how review work (bots included) spreads
+    over time.
+    """
+    from prlens.functions.time import utc_week
+
+    known = prs.select(F.col("id").alias("pr_id")).distinct()
+    scoped = (reviews.where(F.col("user").isNotNull())
+              .join(known, "pr_id", "left_semi")
+              .select("user", "pr_id", "id", instant(reviews, "submitted_at").alias("submitted"))
+              .where(F.col("submitted").isNotNull()))
+    return (scoped.groupBy("user", utc_week(F.col("submitted")).alias("week"))
+            .agg(F.count_distinct("pr_id").alias("prs_reviewed"),
+                 F.count_distinct("id").alias("reviews")))
+
+
 def _merged_prs(prs: DataFrame) -> DataFrame:
     return (pr_facts(prs).where(F.col("agent").isNotNull() & F.col("is_merged"))
             .select("pr_id", "agent", "merged"))
@@ -393,3 +412,11 @@ FROM pr_review_comments c JOIN ({_LINKS_SQL}) l ON l.review_id = c.pull_request_
 JOIN pull_request p ON p.id = l.pr_id JOIN repository r ON r.id = p.repo_id
 WHERE r.language IS NOT NULL GROUP BY r.language
 """
+
+REVIEWER_LOAD_BY_WEEK_SQL = """
+SELECT "user", date_trunc('week', timezone('UTC', submitted_at))::DATE AS week,
+       count(DISTINCT pr_id) AS prs_reviewed, count(DISTINCT id) AS reviews
+FROM pr_reviews
+WHERE "user" IS NOT NULL AND submitted_at IS NOT NULL AND pr_id IN (SELECT id FROM pull_request)
+GROUP BY 1, 2
+"""

@@ -18,6 +18,7 @@ CASES = [
     ("sar_phrase_frequencies", C.SAR_PHRASE_FREQUENCIES_SQL, False),
     ("commit_message_categories", C.COMMIT_MESSAGE_CATEGORIES_SQL, False),
     ("comment_join_key_comparison", C.COMMENT_JOIN_KEY_COMPARISON_SQL, False),
+    ("sar_phrase_by_agent", C.SAR_PHRASE_BY_AGENT_SQL, False),
 ]
 
 
