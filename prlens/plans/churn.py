@@ -77,9 +77,8 @@ def churn_bucket_merge_rate(prs: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def largest_prs(prs: DataFrame, details: DataFrame, repos: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` pull requests with the most changed lines."""
-    known = prs.select(F.col("id").alias("pr_id")).distinct()
-    sizes = detail_sizes(details.join(known, "pr_id", "left_semi")).select(
+    """The ``k`` pull requests with the most changed lines (0 when they have no details)."""
+    sizes = pr_churn(prs, details).select(
         "pr_id", "commits", (F.col("additions") + F.col("deletions")).alias("lines"))
     best = top_k(sizes, [F.desc("lines"), F.asc("pr_id")], k)
     info = (prs.select(F.col("id").alias("pr_id"), "agent", "repo_id")
@@ -169,8 +168,7 @@ FROM b GROUP BY band
 """
 
 LARGEST_PRS_SQL = f"""
-WITH s AS (SELECT pr_id, commits, (additions + deletions)::BIGINT AS lines FROM ({_SIZES_SQL})
-           WHERE pr_id IN (SELECT id FROM pull_request)),
+WITH s AS (SELECT pr_id, commits, (additions + deletions)::BIGINT AS lines FROM ({PR_CHURN_SQL})),
 t AS (SELECT (row_number() OVER (ORDER BY lines DESC, pr_id))::INTEGER AS rank, * FROM s)
 SELECT t.rank, t.pr_id, p.agent, r.language, t.commits, t.lines
 FROM t JOIN pull_request p ON p.id = t.pr_id LEFT JOIN repository r ON r.id = p.repo_id
