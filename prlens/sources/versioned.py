@@ -4,22 +4,27 @@ Streaming jobs that keep a table current (upserts, running totals) write the
 whole new state of the table as version ``N`` when micro-batch ``N`` ends,
 computed from version ``N - 1`` and the batch. A replayed batch (after a
 restart from the stream checkpoint) starts again from version ``N - 1`` and
-rewrites version ``N`` identically, so no row is applied twice. Readers
-follow a small pointer to the newest complete version; a version becomes
-visible only after all its files are committed.
+rewrites version ``N`` identically, so no row is applied twice.
 
+A version becomes visible only after its files are committed: a small
+commit marker ``_commits/v=N`` is written after the data, and readers take
+the newest marked version. Markers are never rewritten except by a replay of
+the same batch, so a reader always finds a complete version.
+
+A running job may drop the versions it wrote itself once two newer versions
+exist (``VersionCleaner``); versions written by earlier runs are left alone.
 Without a transactional table format on the classpath this is the plain
-Parquet equivalent of ``MERGE INTO``; old versions are kept for readers and
-can be removed by retention tooling.
+Parquet equivalent of ``MERGE INTO``.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_POINTER = "_latest"
+_COMMITS = "_commits"
 
 
 def version_path(path: str, version: int) -> str:
@@ -35,24 +40,23 @@ def read_version(spark: SparkSession, path: str, version: int,
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as version ``version`` and point readers at it."""
+    """Write ``df`` as version ``version``, then mark it committed."""
     df.write.mode("overwrite").parquet(version_path(path, version))
-    spark = df.sparkSession
-    pointer = spark.createDataFrame([(str(version),)], "v string").coalesce(1)
-    pointer.write.mode("overwrite").text(f"{path.rstrip('/')}/{_POINTER}")
+    marker = df.sparkSession.createDataFrame([(version,)], "version long").coalesce(1)
+    marker.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{_COMMITS}/v={version:012d}")
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Number of the newest published version, or None before the first."""
+    """Number of the newest committed version, or None before the first."""
     try:
-        row = spark.read.text(f"{path.rstrip('/')}/{_POINTER}").first()
+        markers = spark.read.parquet(f"{path.rstrip('/')}/{_COMMITS}")
     except AnalysisException:
         return None
-    return int(row[0]) if row else None
+    return markers.agg(F.max("version")).first()[0]
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The newest published version (empty when nothing is published yet)."""
+    """The newest committed version (empty when nothing is committed yet)."""
     version = latest_version(spark, path)
     return read_version(spark, path, -1 if version is None else version, schema)
 
@@ -64,3 +68,30 @@ def upsert_batch(batch: DataFrame, path: str, version: int, keys: list[str],
     previous = read_version(spark, path, version - 1, schema)
     kept = previous.join(batch.select(*keys).distinct(), keys, "left_anti")
     write_version(kept.unionByName(batch.select(*schema.fieldNames())), path, version)
+
+
+class VersionCleaner:
+    """Removes versions this process wrote once two newer versions are committed.
+
+    Version ``N - 1`` stays because a replay of batch ``N`` starts from it;
+    older versions written by this process are deleted with their markers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keep = keep
+        self.written: set[int] = set()
+
+    def wrote(self, version: int) -> None:
+        self.written.add(version)
+        for old in sorted(v for v in self.written if v <= version - self.keep):
+            self._delete(f"{self.path}/{_COMMITS}/v={old:012d}")
+            self._delete(version_path(self.path, old))
+            self.written.discard(old)
+
+    def _delete(self, target: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(target)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hadoop_path, True)

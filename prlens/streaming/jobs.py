@@ -76,12 +76,14 @@ def stream_pr_snapshot_upsert(raw: DataFrame, table: str, checkpoint: str,
     on arrival order, and replaying a batch rewrites the same version.
     """
     schema = raw.select(*SNAPSHOT_COLUMNS).schema
+    cleaner = versioned.VersionCleaner(raw.sparkSession, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = versioned.read_version(spark, table, batch_id - 1, schema)
         merged = latest_snapshot(previous.unionByName(batch.select(*SNAPSHOT_COLUMNS)))
         versioned.write_version(merged, table, batch_id)
+        cleaner.wrote(batch_id)
 
     writer = (raw.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -115,8 +117,11 @@ def stream_first_review(reviews: DataFrame, prs: DataFrame, table: str, checkpoi
               .groupBy("pr_id", "created")
               .agg(F.min("submitted").alias("first_review"), F.count(F.lit(1)).alias("reviews")))
 
+    cleaner = versioned.VersionCleaner(reviews.sparkSession, table)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         versioned.upsert_batch(batch, table, batch_id, ["pr_id"], FIRST_REVIEW_SCHEMA)
+        cleaner.wrote(batch_id)
 
     writer = (stream.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).outputMode("update"))
@@ -159,6 +164,8 @@ def stream_review_comments_by_language(comments: DataFrame, reviews: DataFrame,
               .join(lookup, "review_id")
               .groupBy("language", "user").agg(F.count(F.lit(1)).alias("comments")))
 
+    cleaner = versioned.VersionCleaner(comments.sparkSession, table)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         keyed = batch
         spark = batch.sparkSession
@@ -168,6 +175,7 @@ def stream_review_comments_by_language(comments: DataFrame, reviews: DataFrame,
         kept = previous.join(keyed.select("language", "user"), same, "left_anti")
         versioned.write_version(kept.unionByName(keyed.select(*COMMENTER_SCHEMA.fieldNames())),
                                 table, batch_id)
+        cleaner.wrote(batch_id)
 
     writer = (stream.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).outputMode("update"))
@@ -218,6 +226,8 @@ def stream_hourly_comment_volume(comments: DataFrame, output: str, state: str, c
     rows = comments.select(hour.alias("hour"), posted.alias("posted"),
                            "user", bot.alias("bot"))
     lateness = F.expr(f"INTERVAL {lateness_hours} HOURS")
+    pending_cleaner = versioned.VersionCleaner(comments.sparkSession, f"{state}/pending")
+    clock_cleaner = versioned.VersionCleaner(comments.sparkSession, f"{state}/clock")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -241,6 +251,8 @@ def stream_hourly_comment_volume(comments: DataFrame, output: str, state: str, c
         versioned.write_version(still, f"{state}/pending", batch_id)
         versioned.write_version(spark.createDataFrame([(now,)], CLOCK_SCHEMA), f"{state}/clock",
                                 batch_id)
+        pending_cleaner.wrote(batch_id)
+        clock_cleaner.wrote(batch_id)
         merged.unpersist()
 
     writer = (rows.writeStream.foreachBatch(step)
@@ -291,6 +303,8 @@ def stream_sar_agent_summary(details: DataFrame, prs: DataFrame, comments: DataF
         *flag_counts([*lexicon, *ROW_LOCATIONS.values()]),
     )
 
+    cleaner = versioned.VersionCleaner(details.sparkSession, table)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         summary = (batch
                    .withColumn("total_merged", F.nullif(F.col("_merged"), F.lit(0)))
@@ -300,6 +314,7 @@ def stream_sar_agent_summary(details: DataFrame, prs: DataFrame, comments: DataF
                    .withColumn("merge_rate", ratio(F.col("total_merged"), F.col("total_requests")))
                    .select(*summary_columns(lexicon)))
         versioned.write_version(summary, table, batch_id)
+        cleaner.wrote(batch_id)
 
     writer = (totals.writeStream.foreachBatch(publish)
               .option("checkpointLocation", checkpoint).outputMode("complete"))

@@ -107,3 +107,16 @@ def test_streamed_summary_equals_batch_summary(spark, scratch):
     batch = jobs.sar_agent_summary(spark, root)
     got = versioned.read_latest(spark, f"{scratch}/table", batch.schema)
     assert_rows_match(rows(got), rows(batch))
+
+
+def test_run_keeps_only_its_two_newest_versions(spark, scratch):
+    base = os.path.join(scratch, "in")
+    raw = spark.read.parquet(f"{data_root(SOURCE)}/all_pull_request.parquet")
+    raw.repartition(4).write.parquet(f"{base}/all_pull_request.parquet")
+    S.stream_pr_snapshot_upsert(S.table_stream(spark, base, "all_pull_request", max_files_per_trigger=1),
+                                f"{scratch}/table", f"{scratch}/ck")
+    versions = sorted(d for d in os.listdir(f"{scratch}/table") if d.startswith("v="))
+    assert versions == ["v=000000000002", "v=000000000003"]
+    schema = raw.select(*S.SNAPSHOT_COLUMNS).schema
+    got = versioned.read_latest(spark, f"{scratch}/table", schema)
+    assert_rows_match(rows(got), rows(latest_snapshot(raw).select(*S.SNAPSHOT_COLUMNS)))
