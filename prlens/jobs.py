@@ -533,3 +533,68 @@ def stream_sar_agent_summary(spark: SparkSession, root: str) -> DataFrame:
                                f"{base}/table", f"{base}/checkpoint")
     schema = cohorts.sar_agent_summary(details, prs, comments).schema
     return versioned.read_latest(spark, f"{base}/table", schema).orderBy("agent", "is_sar")
+
+
+# --- jobs that write their results --------------------------------------------
+
+RANKING_VALUES = {
+    "language_pr_counts": "pr_count",
+    "language_pr_counts_full": "pr_count",
+    "language_merge_rate": "merge_pct",
+    "language_avg_comments": "avg_comments",
+    "language_avg_comment_words": "avg_words",
+    "language_avg_reviewers": "avg_reviewers",
+    "language_avg_reviewers_excl_author": "avg_reviewers",
+}
+
+
+def write_language_ranking(spark: SparkSession, root: str, name: str, path: str,
+                           k: int = 5) -> DataFrame:
+    """Overwrite ``path`` with ranking ``name`` as a text report; return its first ``k`` rows."""
+    from prlens.sources.reports import write_ranking
+
+    ranking = globals()[name](spark, root).cache()
+    write_ranking(ranking, "language", RANKING_VALUES[name], path)
+    return ranking.limit(k)
+
+
+def write_review_depth_reports(spark: SparkSession, root: str, output_root: str,
+                               k: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Both review-depth rankings from one read of the four tables, each written as a report.
+
+    The per-language sums are computed once and cached; both rankings and
+    their first ``k`` rows derive from them.
+    """
+    from prlens.sources.reports import write_ranking
+
+    depth = languages.review_depth_by_language(*_review_tables(spark, root)).cache()
+    comments = languages.published(languages.language_avg_comments_ranked(depth))
+    words = languages.published(languages.language_avg_comment_words_ranked(depth))
+    write_ranking(comments, "language", "avg_comments", f"{output_root}/language_avg_comments")
+    write_ranking(words, "language", "avg_words", f"{output_root}/language_avg_comment_words")
+    return comments.limit(k), words.limit(k)
+
+
+def write_pull_request_quarantine(spark: SparkSession, root: str, clean_path: str,
+                                  quarantine_path: str) -> None:
+    """Write clean pull requests and ``(pr_id, reason)`` rows of failing ones."""
+    t = _read(spark, root, pull_request=PR, repository=REPO)
+    quality.write_quarantine(t["pull_request"], t["repository"], clean_path, quarantine_path)
+
+
+def merge_latest_snapshots(spark: SparkSession, root: str, target: str) -> int:
+    """Merge the raw crawl into the versioned latest-snapshot table at ``target``.
+
+    The next version holds, per id, the row with the greatest ``updated_at``
+    among the previous version and the crawl. Merging the same crawl again,
+    or crawls in any order, gives the same table. Returns the version written.
+    """
+    from prlens.operators.snapshot import latest_snapshot
+    from prlens.sources import versioned
+
+    raw = _read(spark, root, all_pull_request=PR_FULL)["all_pull_request"]
+    current = versioned.latest_version(spark, target)
+    version = 0 if current is None else current + 1
+    previous = versioned.read_version(spark, target, version - 1, raw.schema)
+    versioned.write_version(latest_snapshot(previous.unionByName(raw)), target, version)
+    return version

@@ -93,3 +93,30 @@ def test_approximate_quantiles_within_rank_error(spark):
             ranks = [i for i, x in enumerate(values) if abs(x - v) < 1e-9]
             target = q * len(values)
             assert ranks and min(abs(i + 1 - target) for i in ranks) <= 0.01 * len(values) + 1
+
+
+def test_single_ranking_and_review_depth_reports(spark, scratch):
+    root = data_root("sf0.01")
+    top = jobs.write_language_ranking(spark, root, "language_avg_reviewers", f"{scratch}/r").collect()
+    full = jobs.language_avg_reviewers(spark, root).collect()
+    assert top == full[:5]
+    assert len(spark.read.text(f"{scratch}/r").collect()) == len(full) + 1
+    comments, words = jobs.write_review_depth_reports(spark, root, scratch)
+    assert comments.collect() == jobs.language_avg_comments(spark, root).collect()[:5]
+    assert words.collect() == jobs.language_avg_comment_words(spark, root).collect()[:5]
+    assert os.path.exists(f"{scratch}/language_avg_comment_words/_SUCCESS")
+
+
+def test_snapshot_merges_are_idempotent(spark, scratch):
+    root = data_root("odd")
+    target = f"{scratch}/latest"
+    assert jobs.merge_latest_snapshots(spark, root, target) == 0
+    assert jobs.merge_latest_snapshots(spark, root, target) == 1
+    from prlens.sources import versioned
+
+    schema = spark.read.parquet(f"{root}/all_pull_request.parquet").schema
+    first = versioned.read_version(spark, target, 0, schema)
+    second = versioned.read_latest(spark, target, schema)
+    want = sorted(tuple(r) for r in jobs.pr_latest_snapshot(spark, root).collect())
+    assert sorted(tuple(r) for r in first.collect()) == want
+    assert sorted(tuple(r) for r in second.collect()) == want
