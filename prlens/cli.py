@@ -3,6 +3,7 @@
     python -m prlens.cli suite <dataset_root> <output_root>
     python -m prlens.cli ranking <name> <dataset_root> <output_path>
     python -m prlens.cli review-depth <dataset_root> <output_root>
+    python -m prlens.cli summary <dataset_root> <output_path> [--format csv|parquet]
     python -m prlens.cli quarantine <dataset_root> <clean_path> <quarantine_path>
     python -m prlens.cli snapshot <dataset_root> <target_table>
 
@@ -31,6 +32,10 @@ def main(argv: list[str] | None = None) -> None:
     depth = sub.add_parser("review-depth", help="both review-depth rankings")
     depth.add_argument("dataset_root")
     depth.add_argument("output_root")
+    summary = sub.add_parser("summary", help="the agent cohort summary as a summary file")
+    summary.add_argument("dataset_root")
+    summary.add_argument("output_path")
+    summary.add_argument("--format", choices=("csv", "parquet"), default="csv")
     quarantine = sub.add_parser("quarantine", help="clean and quarantined pull requests")
     quarantine.add_argument("dataset_root")
     quarantine.add_argument("clean_path")
@@ -48,6 +53,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "review-depth":
         for top in jobs.write_review_depth_reports(spark, args.dataset_root, args.output_root):
             top.show()
+    elif args.command == "summary":
+        jobs.write_sar_agent_summary(spark, args.dataset_root, args.output_path,
+                                     args.format).show(truncate=False)
     elif args.command == "quarantine":
         jobs.write_pull_request_quarantine(spark, args.dataset_root, args.clean_path,
                                            args.quarantine_path)

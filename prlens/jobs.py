@@ -575,6 +575,20 @@ def write_review_depth_reports(spark: SparkSession, root: str, output_root: str,
     return comments.limit(k), words.limit(k)
 
 
+def write_sar_agent_summary(spark: SparkSession, root: str, path: str,
+                            fmt: str = "csv") -> DataFrame:
+    """Overwrite ``path`` with the cohort summary (all fifteen columns); return the summary.
+
+    The summary has one row per agent and cohort, so it is cached while it is
+    written and handed back for display.
+    """
+    from prlens.sources.reports import write_summary
+
+    summary = sar_agent_summary(spark, root).cache()
+    write_summary(summary, path, fmt)
+    return summary
+
+
 def write_pull_request_quarantine(spark: SparkSession, root: str, clean_path: str,
                                   quarantine_path: str) -> None:
     """Write clean pull requests and ``(pr_id, reason)`` rows of failing ones."""

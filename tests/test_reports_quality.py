@@ -107,6 +107,19 @@ def test_single_ranking_and_review_depth_reports(spark, scratch):
     assert os.path.exists(f"{scratch}/language_avg_comment_words/_SUCCESS")
 
 
+def test_cohort_summary_file_round_trip(spark, scratch):
+    root = data_root("sf0.01")
+    path = f"{scratch}/summary"
+    expected = jobs.sar_agent_summary(spark, root)
+    written = jobs.write_sar_agent_summary(spark, root, path)
+    assert written.collect() == expected.collect()
+    back = spark.read.schema(expected.schema).option("header", True).csv(path)
+    assert back.columns == expected.columns
+    assert sorted(back.collect()) == sorted(expected.collect())
+    jobs.write_sar_agent_summary(spark, root, path, fmt="parquet")
+    assert sorted(spark.read.parquet(path).collect()) == sorted(expected.collect())
+
+
 def test_snapshot_merges_are_idempotent(spark, scratch):
     root = data_root("odd")
     target = f"{scratch}/latest"
