@@ -133,6 +133,12 @@ def sar_share_by_language(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.sar_share_by_language(prs, repos, details, comments)
 
 
+def sar_merge_days_by_language(spark: SparkSession, root: str) -> DataFrame:
+    details, prs, comments = _cohort_tables(spark, root)
+    repos = _read(spark, root, repository=REPO)["repository"]
+    return cohorts.sar_merge_days_by_language(prs, repos, details, comments)
+
+
 def sar_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     details, prs, comments = _cohort_tables(spark, root)
     return cohorts.sar_monthly_trend(prs, details, comments)
@@ -198,6 +204,11 @@ def first_review_latency_by_agent(spark: SparkSession, root: str) -> DataFrame:
     return reviews.first_review_latency_by_agent(t["pull_request"], t["pr_reviews"])
 
 
+def review_turnaround_by_language(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, repository=REPO, pr_reviews=REVIEW)
+    return reviews.review_turnaround_by_language(t["pull_request"], t["repository"], t["pr_reviews"])
+
+
 def review_state_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW_FULL)
     return reviews.review_state_counts(t["pull_request"], t["pr_reviews"])

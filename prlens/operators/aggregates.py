@@ -80,3 +80,51 @@ def reviewers_per_pr(prs: DataFrame, comments: DataFrame, pr_key: str = "id") ->
     pr = prs.select(F.col(pr_key).alias("pr_id"))
     return (pr.join(counted, "pr_id", "left")
             .select("pr_id", F.coalesce("num_reviewers", F.lit(0)).cast("long").alias("num_reviewers")))
+
+
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
+                    names: Sequence[str], tiebreak: str | None = None) -> DataFrame:
+    """Exact quantiles of ``value`` per group, one column per probability.
+
+    A quantile at probability ``p`` of a group's ``n`` non-null values,
+    sorted, lies at 0-based position ``h = (n - 1) * p`` and is interpolated
+    linearly between the values at ``floor(h)`` and ``ceil(h)``. Groups
+    without a non-null value are absent.
+
+    No group is gathered in one task: all values are numbered in one global
+    order ``(keys, value, tiebreak)`` by range partitioning, each group's
+    first number and size are aggregated, and only the two order statistics
+    each quantile needs are fetched back by their (unique) number. ``tiebreak``
+    names a column that keeps a group whose values are all equal from
+    landing in a single range partition.
+    """
+    from prlens.operators.ranking import global_row_number
+
+    extra = [tiebreak] if tiebreak else []
+    values = df.where(F.col(value).isNotNull()).select(*keys, value, *extra)
+    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()] + \
+        [F.col(c).asc_nulls_first() for c in extra]
+    numbered = global_row_number(values, order, "_r")
+    bounds = numbered.groupBy(*keys).agg(F.min("_r").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    wanted = []
+    for i, p in enumerate(probs):
+        h = (F.col("_n") - 1).cast("double") * float(p)
+        wanted.append(F.struct(F.lit(i).alias("_q"), F.lit("lo").alias("_end"),
+                               (F.col("_s") + F.floor(h)).cast("long").alias("_r")))
+        wanted.append(F.struct(F.lit(i).alias("_q"), F.lit("hi").alias("_end"),
+                               (F.col("_s") + F.ceil(h)).cast("long").alias("_r")))
+    targets = bounds.select(*keys, "_n", F.explode(F.array(*wanted)).alias("_t")).select(
+        *keys, "_n", "_t._q", "_t._end", "_t._r")
+    fetched = targets.join(numbered.select("_r", F.col(value).alias("_v")), "_r")
+    picks = []
+    for i in range(len(probs)):
+        for end in ("lo", "hi"):
+            picks.append(F.max(F.when((F.col("_q") == i) & (F.col("_end") == end), F.col("_v")))
+                         .alias(f"_{end}{i}"))
+    picked = fetched.groupBy(*keys).agg(F.max("_n").alias("_n"), *picks)
+    out = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        h = (F.col("_n") - 1).cast("double") * float(p)
+        lo, hi = F.col(f"_lo{i}").cast("double"), F.col(f"_hi{i}").cast("double")
+        out.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
+    return picked.select(*keys, *out)

@@ -33,22 +33,26 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
                       partitions: int | None = None) -> DataFrame:
     """Number all rows 1..N in ``order`` without gathering them in one task.
 
-    Rows are range-partitioned on the order and checkpointed (so partition
-    ids are fixed), numbered within their partition, then shifted by the
-    row counts of the partitions before them; only one count per partition
-    meets in a single place.
+    Rows are range-partitioned on the order and sorted within each
+    partition; the position inside the partition is read from the low bits
+    of ``monotonically_increasing_id`` and fixed by a checkpoint. Each row is
+    then shifted by the row counts of the partitions before it; only one
+    count per partition meets in a single place, so no second shuffle of the
+    rows is needed.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     placed = (df.repartitionByRange(n, *order)
+              .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(
+                  F.col("_pid").cast("long"), 33))
               .checkpoint())
     counts = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_pid").orderBy(*order)
     return (placed.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.row_number().over(local) + F.col("_offset")).cast("long"))
-            .drop("_pid", "_offset"))
+            .withColumn(name, (F.col("_pos") + F.col("_offset") + 1).cast("long"))
+            .drop("_pid", "_pos", "_offset"))
 
 
 def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -234,6 +234,36 @@ def sar_share_by_language(prs: DataFrame, repos: DataFrame, details: DataFrame,
     )
 
 
+def sar_merge_days_by_language(prs: DataFrame, repos: DataFrame, details: DataFrame,
+                               comments: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """Merge time of phrase-carrying pull requests against the rest, per language.
+
+    Per repository language and cohort (pull-request grain, as
+    ``pr_sar_flags``): pull requests, merges, merge rate, and the mean, exact
+    median and sample standard deviation of signed merge days over merged
+    pull requests whose instants both parse.
+    """
+    from prlens.operators.aggregates import group_quantiles
+
+    frame = (pr_flag_frame(prs, details, comments, lexicon)
+             .join(known_languages(repos), "repo_id")
+             .select("pr_id", "language", "is_sar", "is_merged",
+                     F.when(F.col("is_merged"), F.col("merge_micros")).alias("micros")))
+    days = F.col("micros") / float(MICROS_PER_DAY)
+    agg = frame.groupBy("language", "is_sar").agg(
+        F.count(F.lit(1)).alias("prs"),
+        F.count_if("is_merged").alias("merged_prs"),
+        mean_days(F.col("micros")).alias("avg_merge_days"),
+        F.stddev_samp(days).alias("stddev_merge_days"))
+    medians = group_quantiles(frame.withColumn("days", days), ["language", "is_sar"], "days",
+                              [0.5], ["median_merge_days"], tiebreak="pr_id")
+    return (agg.join(medians, ["language", "is_sar"], "left")
+            .select("language", "is_sar", "prs", "merged_prs",
+                    ratio(F.col("merged_prs"), F.col("prs")).alias("merge_rate"),
+                    "avg_merge_days", "median_merge_days", "stddev_merge_days")
+            .transform(lambda df: sort_by_keys(df, ["language", "is_sar"])))
+
+
 def sar_monthly_trend(prs: DataFrame, details: DataFrame, comments: DataFrame,
                       lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """New pull requests and phrase-carrying ones per agent and UTC month."""
@@ -526,6 +556,19 @@ WHERE r.language IS NOT NULL
 GROUP BY r.language
 """
 
+SAR_MERGE_DAYS_BY_LANGUAGE_SQL = f"""
+WITH t AS ({_pr_frame_sql()}),
+j AS (SELECT r.language, t.is_sar, t.is_merged,
+             CASE WHEN t.is_merged THEN t.merge_micros END AS us
+      FROM t JOIN repository r ON r.id = t.repo_id WHERE r.language IS NOT NULL)
+SELECT language, is_sar, count(*) AS prs, count(*) FILTER (WHERE is_merged) AS merged_prs,
+       (count(*) FILTER (WHERE is_merged))::DOUBLE / count(*) AS merge_rate,
+       sum(us::HUGEINT)::DOUBLE / count(us) / 86400000000 AS avg_merge_days,
+       quantile_cont(us / 86400000000, 0.5) AS median_merge_days,
+       stddev_samp(us / 86400000000) AS stddev_merge_days
+FROM j GROUP BY language, is_sar ORDER BY language, is_sar
+"""
+
 SAR_MONTHLY_TREND_SQL = f"""
 WITH t AS ({_pr_frame_sql()})
 SELECT agent, date_trunc('month', timezone('UTC', created))::DATE AS month,

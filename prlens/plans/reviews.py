@@ -250,6 +250,37 @@ def bot_review_share_by_language(prs: DataFrame, repos: DataFrame, reviews: Data
     return agg.withColumn("bot_share", ratio(F.col("bot_reviews"), F.col("reviews")))
 
 
+def review_turnaround_by_language(prs: DataFrame, repos: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Hours from creation to first review per repository language.
+
+    Per language of curated pull requests: all pull requests, those with a
+    first review and a parseable creation instant (``reviewed_prs``), and the
+    mean, exact median and exact 90th percentile of their signed hours to
+    the first submitted review (a review stamped before creation counts
+    negative). Quantiles interpolate linearly between order statistics and
+    never gather a language in one task, however skewed languages are.
+    """
+    from prlens.operators.aggregates import group_quantiles
+    from prlens.plans.cohorts import first_reviews
+
+    pr = (pr_facts(prs).select("pr_id", "repo_id", "created")
+          .join(known_languages(repos), "repo_id"))
+    micros = F.unix_micros("first_review") - F.unix_micros("created")
+    timed = (pr.join(first_reviews(reviews), "pr_id", "left")
+             .select("pr_id", "language", micros.alias("micros"),
+                     (micros / float(MICROS_PER_HOUR)).alias("hours")))
+    counts = timed.groupBy("language").agg(
+        F.count(F.lit(1)).alias("prs"),
+        F.count("hours").alias("reviewed_prs"),
+        (F.sum(F.col("micros").cast("decimal(38,0)")).cast("double") / F.count("micros")
+         / float(MICROS_PER_HOUR)).alias("avg_hours"))
+    quantiles = group_quantiles(timed, ["language"], "hours", [0.5, 0.9],
+                                ["median_hours", "p90_hours"], tiebreak="pr_id")
+    return (counts.join(quantiles, "language", "left")
+            .select("language", "prs", "reviewed_prs", "avg_hours", "median_hours", "p90_hours")
+            .orderBy("language"))
+
+
 def comment_languages(comments: DataFrame, reviews: DataFrame, prs: DataFrame,
                       repos: DataFrame) -> DataFrame:
     """Review comments with a resolvable non-null language: ``(language, user)``."""
@@ -420,3 +451,16 @@ FROM pr_reviews
 WHERE "user" IS NOT NULL AND submitted_at IS NOT NULL AND pr_id IN (SELECT id FROM pull_request)
 GROUP BY 1, 2
 """
+
+REVIEW_TURNAROUND_BY_LANGUAGE_SQL = f"""
+WITH fr AS (SELECT pr_id, min(submitted_at) AS f FROM pr_reviews
+            WHERE submitted_at IS NOT NULL GROUP BY pr_id),
+t AS (SELECT r.language, epoch_us(fr.f) - epoch_us({_q.instant('p.created_at')}) AS us
+      FROM pull_request p JOIN repository r ON r.id = p.repo_id
+      LEFT JOIN fr ON fr.pr_id = p.id WHERE r.language IS NOT NULL)
+SELECT language, count(*) AS prs, count(us) AS reviewed_prs,
+       sum(us::HUGEINT)::DOUBLE / count(us) / 3600000000 AS avg_hours,
+       quantile_cont(us / 3600000000, 0.5) AS median_hours,
+       quantile_cont(us / 3600000000, 0.9) AS p90_hours
+FROM t GROUP BY language ORDER BY language
+"""

@@ -12,6 +12,7 @@ CASES = [
     ("sar_time_to_first_review", C.SAR_TIME_TO_FIRST_REVIEW_SQL, True),
     ("pr_sar_flags", C.PR_SAR_FLAGS_SQL, False),
     ("sar_share_by_language", C.SAR_SHARE_BY_LANGUAGE_SQL, False),
+    ("sar_merge_days_by_language", C.SAR_MERGE_DAYS_BY_LANGUAGE_SQL, True),
     ("sar_monthly_trend", C.SAR_MONTHLY_TREND_SQL, True),
     ("sar_cohort_review_depth", C.SAR_COHORT_REVIEW_DEPTH_SQL, True),
     ("sar_custom_lexicon_summary", C.SAR_CUSTOM_LEXICON_SUMMARY_SQL, True),

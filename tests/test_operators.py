@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prlens.functions.text import file_extension, fold_case, word_count
+from prlens.operators.aggregates import group_quantiles
 from prlens.operators.graph import connected_components, pagerank
 from prlens.operators.ranking import global_row_number
 from prlens.operators.snapshot import latest_snapshot
@@ -125,6 +126,30 @@ def test_global_row_number_matches_sorted_order(spark):
     assert got == {k: i + 1 for i, (k, _) in enumerate(ordered)}
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_group_quantiles_match_numpy(spark, partitions):
+    rng = random.Random(partitions)
+    rows = []
+    # Groups of many sizes: one value, two values, ties, a large all-equal
+    # group, nulls among the values and a null group key.
+    for key, n in (("a", 1), ("b", 2), ("c", 7), ("d", 200)):
+        rows += [(key, float(rng.randint(-5, 5)), i) for i in range(n)]
+    rows += [("hot", 3.5, i) for i in range(300)]
+    rows += [("c", None, 900), ("e", None, 901), (None, 1.0, 902), (None, 4.0, 903)]
+    df = spark.createDataFrame(rows, "k string, v double, id long").repartition(partitions)
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    names = [f"q{i}" for i in range(len(probs))]
+    got = {r.k: tuple(r)[1:] for r in group_quantiles(df, ["k"], "v", probs, names, "id").collect()}
+    groups = {}
+    for k, v, _ in rows:
+        if v is not None:
+            groups.setdefault(k, []).append(v)
+    assert set(got) == set(groups)
+    for k, values in groups.items():
+        want = np.quantile(np.array(values), probs, method="linear")
+        assert np.allclose(got[k], want, rtol=0, atol=1e-12), k
+
+
 def test_latest_snapshot_is_order_free_and_idempotent(spark):
     rows = [(1, "2025-01-01T00:00:00Z", "a"), (1, "2025-01-03T00:00:00Z", "c"),
             (1, "2025-01-02T00:00:00Z", "b"), (2, "2025-01-01T00:00:00Z", "x"),
