@@ -22,9 +22,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     component, and the fixpoint gives every vertex its component's minimum.
     Rounds repeat until no label changes.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
+    # Edges are kept hash-partitioned on their source and labels on their
+    # vertex, with one partition count, so each round sends labels along
+    # edges without shuffling the edges.
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = (edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+        .repartition(parts, "src").checkpoint())
+    labels = vertices.select("v", F.col("v").alias("label")).repartition(parts, "v").checkpoint()
     for _ in range(max_rounds):
         sent = (both.join(labels, both["src"] == labels["v"])
                 .select(F.col("dst").alias("v"), "label"))
@@ -32,7 +37,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         hop = smallest.select(F.col("v").alias("_l"), F.col("label").alias("_ll"))
         jumped = (smallest.join(hop, smallest["label"] == hop["_l"])
                   .select("v", F.least("label", "_ll").alias("label")))
-        changed_to = jumped.checkpoint()
+        changed_to = jumped.repartition(parts, "v").checkpoint()
         old = labels.select("v", F.col("label").alias("_old"))
         changes = changed_to.join(old, "v").where(F.col("label") != F.col("_old")).count()
         labels = changed_to
@@ -54,13 +59,19 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = vertices.count()
     if n == 0:
         return vertices.select("v", F.lit(0.0).alias("score"))
+    # Edges are hash-partitioned on their source and the vertex state on its
+    # id, with the same partition count; checkpoints keep that partitioning,
+    # so each round joins them in place and only the per-target sums shuffle.
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = (edges.join(out_deg, "src")
-                .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w")).checkpoint())
+                .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w"))
+                .repartition(parts, "src").checkpoint())
     has_out = out_deg.select(F.col("src").alias("v"), F.lit(False).alias("_dangling"))
     state = (vertices.join(has_out, "v", "left")
              .select("v", F.coalesce("_dangling", F.lit(True)).alias("dangling"),
-                     F.lit(1.0 / n).alias("score")).checkpoint())
+                     F.lit(1.0 / n).alias("score"))
+             .repartition(parts, "v").checkpoint())
     dangling_mass = state.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
         received = (weighted.join(state.select(F.col("v").alias("src"), "score"), "src")
