@@ -139,6 +139,11 @@ def sar_merge_days_by_language(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.sar_merge_days_by_language(prs, repos, details, comments)
 
 
+def sar_category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    details, prs, comments = _cohort_tables(spark, root)
+    return cohorts.sar_category_cooccurrence(prs, details, comments)
+
+
 def sar_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     details, prs, comments = _cohort_tables(spark, root)
     return cohorts.sar_monthly_trend(prs, details, comments)
@@ -209,6 +214,10 @@ def review_turnaround_by_language(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_turnaround_by_language(t["pull_request"], t["repository"], t["pr_reviews"])
 
 
+def language_comment_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reviews.language_comment_quantiles(*_review_tables(spark, root))
+
+
 def review_state_counts(spark: SparkSession, root: str) -> DataFrame:
     t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW_FULL)
     return reviews.review_state_counts(t["pull_request"], t["pr_reviews"])

@@ -264,6 +264,38 @@ def sar_merge_days_by_language(prs: DataFrame, repos: DataFrame, details: DataFr
             .transform(lambda df: sort_by_keys(df, ["language", "is_sar"])))
 
 
+def sar_category_cooccurrence(prs: DataFrame, details: DataFrame, comments: DataFrame,
+                              lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """How often two phrase categories meet in the same pull request, per agent.
+
+    Pull-request grain, as ``pr_sar_flags``. Per agent and unordered pair of
+    lexicon categories (``category_a`` before ``category_b`` by name): pull
+    requests carrying each category, carrying both, and the Jaccard index
+    ``prs_both / (prs_a + prs_b - prs_both)``, null when neither occurs. All
+    pairs come from one aggregate per agent, so the pull requests are scanned
+    once whatever the number of categories.
+    """
+    from itertools import combinations
+
+    names = sorted(lexicon)
+    if len(names) < 2:
+        raise ValueError("a co-occurrence needs at least two categories")
+    pairs = list(combinations(range(len(names)), 2))
+    frame = pr_flag_frame(prs, details, comments, lexicon).where(F.col("agent").isNotNull())
+    singles = [F.count_if(F.col(c)).alias(f"_n{j}") for j, c in enumerate(names)]
+    both = [F.count_if(F.col(names[a]) & F.col(names[b])).alias(f"_b{i}")
+            for i, (a, b) in enumerate(pairs)]
+    per_agent = frame.groupBy("agent").agg(*singles, *both)
+    rows = F.array(*[F.struct(F.lit(names[a]).alias("category_a"), F.lit(names[b]).alias("category_b"),
+                              F.col(f"_n{a}").alias("prs_a"), F.col(f"_n{b}").alias("prs_b"),
+                              F.col(f"_b{i}").alias("prs_both"))
+                     for i, (a, b) in enumerate(pairs)])
+    out = per_agent.select("agent", F.explode(rows).alias("_p")).select("agent", "_p.*")
+    union = F.col("prs_a") + F.col("prs_b") - F.col("prs_both")
+    return (out.withColumn("jaccard", ratio(F.col("prs_both"), union))
+            .orderBy("agent", "category_a", "category_b"))
+
+
 def sar_monthly_trend(prs: DataFrame, details: DataFrame, comments: DataFrame,
                       lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """New pull requests and phrase-carrying ones per agent and UTC month."""
@@ -569,6 +601,25 @@ SELECT language, is_sar, count(*) AS prs, count(*) FILTER (WHERE is_merged) AS m
 FROM j GROUP BY language, is_sar ORDER BY language, is_sar
 """
 
+def _cooccurrence_sql(lexicon: Lexicon = DEFAULT_LEXICON) -> str:
+    from itertools import combinations
+
+    parts = [f"""SELECT agent, '{a}' AS category_a, '{b}' AS category_b,
+       count(*) FILTER (WHERE {a}) AS prs_a, count(*) FILTER (WHERE {b}) AS prs_b,
+       count(*) FILTER (WHERE {a} AND {b}) AS prs_both
+FROM t WHERE agent IS NOT NULL GROUP BY agent"""
+             for a, b in combinations(sorted(lexicon), 2)]
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH t AS ({_pr_frame_sql(lexicon)})
+SELECT *, prs_both::DOUBLE / nullif(prs_a + prs_b - prs_both, 0) AS jaccard
+FROM ({union})
+ORDER BY agent, category_a, category_b
+"""
+
+
+SAR_CATEGORY_COOCCURRENCE_SQL = _cooccurrence_sql()
+
 SAR_MONTHLY_TREND_SQL = f"""
 WITH t AS ({_pr_frame_sql()})
 SELECT agent, date_trunc('month', timezone('UTC', created))::DATE AS month,

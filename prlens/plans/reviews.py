@@ -281,6 +281,37 @@ def review_turnaround_by_language(prs: DataFrame, repos: DataFrame, reviews: Dat
             .orderBy("language"))
 
 
+def language_comment_quantiles(prs: DataFrame, repos: DataFrame, reviews: DataFrame,
+                               comments: DataFrame) -> DataFrame:
+    """Spread of review comments per reviewed pull request, per repository language.
+
+    Each stored review comment counts once (a review stored twice links its
+    comments once). Over curated pull requests with at least one review
+    comment: their number, and the mean, exact median, exact 90th percentile
+    and maximum of comments per pull request. Comments are counted per review
+    first, so a review with thousands of comments costs one row per task
+    before the shuffle.
+    """
+    from prlens.operators.aggregates import group_quantiles
+
+    per_review = comments.groupBy("pull_request_review_id").agg(F.count(F.lit(1)).alias("n"))
+    links = review_pr_links(reviews, distinct=True)
+    per_pr = (links.join(per_review, links["review_id"] == per_review["pull_request_review_id"])
+              .groupBy("pr_id").agg(F.sum("n").alias("comments")))
+    pr = prs.select(F.col("id").alias("pr_id"), "repo_id").join(known_languages(repos), "repo_id")
+    counted = pr.join(per_pr, "pr_id").select("pr_id", "language", "comments")
+    stats = counted.groupBy("language").agg(
+        F.count(F.lit(1)).alias("reviewed_prs"),
+        F.avg("comments").alias("avg_comments"),
+        F.max("comments").alias("max_comments"))
+    quantiles = group_quantiles(counted, ["language"], "comments", [0.5, 0.9],
+                                ["median_comments", "p90_comments"], tiebreak="pr_id")
+    return (stats.join(quantiles, "language")
+            .select("language", "reviewed_prs", "avg_comments", "median_comments",
+                    "p90_comments", "max_comments")
+            .orderBy("language"))
+
+
 def comment_languages(comments: DataFrame, reviews: DataFrame, prs: DataFrame,
                       repos: DataFrame) -> DataFrame:
     """Review comments with a resolvable non-null language: ``(language, user)``."""
@@ -464,3 +495,16 @@ SELECT language, count(*) AS prs, count(us) AS reviewed_prs,
        quantile_cont(us / 3600000000, 0.9) AS p90_hours
 FROM t GROUP BY language ORDER BY language
 """
+
+LANGUAGE_COMMENT_QUANTILES_SQL = """
+WITH links AS (SELECT DISTINCT id, pr_id FROM pr_reviews),
+per_pr AS (SELECT l.pr_id, count(*) AS n FROM pr_review_comments c
+           JOIN links l ON l.id = c.pull_request_review_id GROUP BY l.pr_id),
+t AS (SELECT r.language, per_pr.n FROM pull_request p
+      JOIN per_pr ON per_pr.pr_id = p.id JOIN repository r ON r.id = p.repo_id
+      WHERE r.language IS NOT NULL)
+SELECT language, count(*) AS reviewed_prs, avg(n) AS avg_comments,
+       quantile_cont(n, 0.5) AS median_comments, quantile_cont(n, 0.9) AS p90_comments,
+       max(n) AS max_comments
+FROM t GROUP BY language ORDER BY language
+"""

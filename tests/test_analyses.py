@@ -20,6 +20,7 @@ CASES = [
     ("top_reviewers", R.TOP_REVIEWERS_SQL, True),
     ("reviewer_load_by_week", R.REVIEWER_LOAD_BY_WEEK_SQL, False),
     ("review_turnaround_by_language", R.REVIEW_TURNAROUND_BY_LANGUAGE_SQL, True),
+    ("language_comment_quantiles", R.LANGUAGE_COMMENT_QUANTILES_SQL, True),
     ("changes_requested_before_merge", R.CHANGES_REQUESTED_BEFORE_MERGE_SQL, True),
     ("approval_to_merge_hours", R.APPROVAL_TO_MERGE_HOURS_SQL, True),
     ("commented_file_extensions", R.COMMENTED_FILE_EXTENSIONS_SQL, True),

@@ -13,6 +13,7 @@ CASES = [
     ("pr_sar_flags", C.PR_SAR_FLAGS_SQL, False),
     ("sar_share_by_language", C.SAR_SHARE_BY_LANGUAGE_SQL, False),
     ("sar_merge_days_by_language", C.SAR_MERGE_DAYS_BY_LANGUAGE_SQL, True),
+    ("sar_category_cooccurrence", C.SAR_CATEGORY_COOCCURRENCE_SQL, True),
     ("sar_monthly_trend", C.SAR_MONTHLY_TREND_SQL, True),
     ("sar_cohort_review_depth", C.SAR_COHORT_REVIEW_DEPTH_SQL, True),
     ("sar_custom_lexicon_summary", C.SAR_CUSTOM_LEXICON_SUMMARY_SQL, True),
@@ -46,3 +47,23 @@ def test_flag_laws(spark):
         cats = r.bug or r.internal or r.external or r.functional or r.smell
         locs = r.in_title or r.in_body or r.in_comment or r.in_commit
         assert r.is_sar == cats == locs
+
+
+def test_category_cooccurrence_on_hand_built_rows(spark):
+    # Made-up pull requests, commit messages and comments for this test.
+    prs = spark.createDataFrame(
+        [(1, "a", "u1", 11, 100, "Speed up the parser", None, "2025-01-01T00:00:00Z", None),
+         (2, "a", "u1", 11, 100, "Tidy", "removed dead CODE", "2025-01-01T00:00:00Z", None),
+         (3, "a", "u2", 12, 100, "Other", "dead\ncode", "2025-01-01T00:00:00Z", None),
+         (4, "b", "u3", 13, 100, "Nothing here", "", "2025-01-01T00:00:00Z", None),
+         (5, None, "u4", 14, 100, "speed up dead code", None, "2025-01-01T00:00:00Z", None)],
+        "id long, agent string, user string, user_id long, repo_id long, title string, "
+        "body string, created_at string, merged_at string")
+    details = spark.createDataFrame([(2, "speed up loop"), (3, None), (9, "dead code")],
+                                    "pr_id long, message string")
+    comments = spark.createDataFrame([(3, "SPEED UP please")], "pr_id long, body string")
+    lexicon = {"speed": ["speed up"], "cleanup": ["dead code"]}
+    rows = [tuple(r) for r in C.sar_category_cooccurrence(prs, details, comments, lexicon).collect()]
+    # PR 1: speed; PR 2: both; PR 3: speed only (the body's break is a near miss).
+    assert rows == [("a", "cleanup", "speed", 1, 3, 1, 1 / 3),
+                    ("b", "cleanup", "speed", 0, 0, 0, None)]
