@@ -79,10 +79,22 @@ def first_review_latency_by_agent(prs: DataFrame, reviews: DataFrame) -> DataFra
             .orderBy("agent"))
 
 
+def _distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each distinct review row (exact repeats counted once).
+
+    Rows are told apart by a fingerprint of all their columns, so review
+    bodies never cross the shuffle that removes the repeats.
+    """
+    from prlens.operators.aggregates import row_fingerprint
+
+    return (reviews.select(*columns, row_fingerprint(reviews).alias("_row"))
+            .dropDuplicates(["_row"]).drop("_row"))
+
+
 def review_state_counts(prs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Distinct reviews per agent and state, with each state's share."""
     agents = prs.where(F.col("agent").isNotNull()).select(F.col("id").alias("pr_id"), "agent")
-    counted = (reviews.distinct().join(agents, "pr_id")
+    counted = (_distinct_reviews(reviews, "pr_id", "state").join(agents, "pr_id")
                .groupBy("agent", "state").agg(F.count(F.lit(1)).alias("reviews")))
     per_agent = Window.partitionBy("agent")
     return (counted.withColumn("share", ratio(F.col("reviews"), F.sum("reviews").over(per_agent)))
@@ -243,7 +255,7 @@ def language_review_coverage(prs: DataFrame, repos: DataFrame, reviews: DataFram
 def bot_review_share_by_language(prs: DataFrame, repos: DataFrame, reviews: DataFrame) -> DataFrame:
     """Share of distinct reviews written by bot accounts, per language."""
     langs = _pr_language(prs, repos).where(F.col("language").isNotNull())
-    agg = (reviews.distinct().join(langs, "pr_id")
+    agg = (_distinct_reviews(reviews, "pr_id", "user_type").join(langs, "pr_id")
            .groupBy("language")
            .agg(F.count(F.lit(1)).alias("reviews"),
                 F.count_if(F.col("user_type") == "Bot").alias("bot_reviews")))
