@@ -401,16 +401,19 @@ def sar_phrase_by_agent(prs: DataFrame, details: DataFrame, comments: DataFrame,
         hits = spread(df).select(key, phrase_hits(F.col(text), phrases).alias("_h"))
         return hits.select(key, *[F.col("_h")[i].alias(f"{prefix}{n}") for i, n in enumerate(names)])
 
-    pr = prs.where(F.col("agent").isNotNull())
-    title = flags(pr.select(F.col("id").alias("pr_id"), "agent", "title"), "pr_id", "title", "t")
-    body = flags(pr.select(F.col("id").alias("pr_id"), "body"), "pr_id", "body", "b")
+    # Title and body are searched in the same pass over the pull requests.
+    pr = spread(prs.where(F.col("agent").isNotNull())
+                .select(F.col("id").alias("pr_id"), "agent", "title", "body"))
+    hits = pr.select("pr_id", "agent", phrase_hits(F.col("title"), phrases).alias("_t"),
+                     phrase_hits(F.col("body"), phrases).alias("_b"))
+    own = hits.select("pr_id", "agent",
+                      *[F.col("_t")[i].alias(f"t{n}") for i, n in enumerate(names)],
+                      *[F.col("_b")[i].alias(f"b{n}") for i, n in enumerate(names)])
     commit = (flags(details, "pr_id", "message", "m").groupBy("pr_id")
               .agg(*[F.bool_or(f"m{n}").alias(f"m{n}") for n in names]))
     comment = (flags(comments, "pr_id", "body", "c").groupBy("pr_id")
                .agg(*[F.bool_or(f"c{n}").alias(f"c{n}") for n in names]))
-    agents = pr.select(F.col("id").alias("pr_id"), "agent")
-    joined = (agents.join(title, "pr_id").join(body, "pr_id")
-              .join(commit, "pr_id", "left").join(comment, "pr_id", "left"))
+    joined = own.join(commit, "pr_id", "left").join(comment, "pr_id", "left")
     carried = [any_of([F.coalesce(F.col(f"{x}{n}"), F.lit(False)) for x in "tbmc"]).alias(n)
                for n in names]
     wide = (joined.select("agent", *carried).groupBy("agent")
