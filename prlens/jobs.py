@@ -214,6 +214,11 @@ def review_turnaround_by_language(spark: SparkSession, root: str) -> DataFrame:
     return reviews.review_turnaround_by_language(t["pull_request"], t["repository"], t["pr_reviews"])
 
 
+def first_review_by_reviewer_type(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW + ("user_type",))
+    return reviews.first_review_by_reviewer_type(t["pull_request"], t["pr_reviews"])
+
+
 def language_comment_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reviews.language_comment_quantiles(*_review_tables(spark, root))
 

@@ -293,6 +293,40 @@ def review_turnaround_by_language(prs: DataFrame, repos: DataFrame, reviews: Dat
             .orderBy("language"))
 
 
+def first_review_by_reviewer_type(prs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Hours from creation to the first review by people and by bots, per agent.
+
+    Per agent of curated pull requests and reviewer ``user_type`` (rows with
+    a null type are left out): pull requests with a submitted review of that
+    type and a parseable creation instant, and the mean, exact median and
+    exact 90th percentile of signed hours to the earliest such review. The
+    earliest review per pull request and type is found with partial
+    aggregation, so review bots writing a fifth of all reviews cost one row
+    per task and pull request before the shuffle.
+    """
+    from prlens.operators.aggregates import group_quantiles
+
+    submitted = instant(reviews, "submitted_at")
+    first = (reviews.select("pr_id", "user_type", submitted.alias("submitted"))
+             .where(F.col("submitted").isNotNull() & F.col("user_type").isNotNull())
+             .groupBy("pr_id", "user_type").agg(F.min("submitted").alias("first_review")))
+    pr = pr_facts(prs).where(F.col("agent").isNotNull()).select("pr_id", "agent", "created")
+    micros = F.unix_micros("first_review") - F.unix_micros("created")
+    timed = (pr.join(first, "pr_id")
+             .select("pr_id", "agent", "user_type", micros.alias("micros"))
+             .where(F.col("micros").isNotNull())
+             .withColumn("hours", F.col("micros") / float(MICROS_PER_HOUR)))
+    stats = timed.groupBy("agent", "user_type").agg(
+        F.count(F.lit(1)).alias("prs"),
+        (F.sum(F.col("micros").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1))
+         / float(MICROS_PER_HOUR)).alias("avg_hours"))
+    quantiles = group_quantiles(timed, ["agent", "user_type"], "hours", [0.5, 0.9],
+                                ["median_hours", "p90_hours"], tiebreak="pr_id")
+    return (stats.join(quantiles, ["agent", "user_type"])
+            .select("agent", "user_type", "prs", "avg_hours", "median_hours", "p90_hours")
+            .orderBy("agent", "user_type"))
+
+
 def language_comment_quantiles(prs: DataFrame, repos: DataFrame, reviews: DataFrame,
                                comments: DataFrame) -> DataFrame:
     """Spread of review comments per reviewed pull request, per repository language.
@@ -520,3 +554,16 @@ SELECT language, count(*) AS reviewed_prs, avg(n) AS avg_comments,
        max(n) AS max_comments
 FROM t GROUP BY language ORDER BY language
 """
+
+FIRST_REVIEW_BY_REVIEWER_TYPE_SQL = f"""
+WITH fr AS (SELECT pr_id, user_type, min(submitted_at) AS f FROM pr_reviews
+            WHERE submitted_at IS NOT NULL AND user_type IS NOT NULL GROUP BY pr_id, user_type),
+t AS (SELECT p.agent, fr.user_type,
+             epoch_us(fr.f) - epoch_us({_q.instant('p.created_at')}) AS us
+      FROM pull_request p JOIN fr ON fr.pr_id = p.id WHERE p.agent IS NOT NULL)
+SELECT agent, user_type, count(*) AS prs,
+       sum(us::HUGEINT)::DOUBLE / count(*) / 3600000000 AS avg_hours,
+       quantile_cont(us / 3600000000, 0.5) AS median_hours,
+       quantile_cont(us / 3600000000, 0.9) AS p90_hours
+FROM t WHERE us IS NOT NULL GROUP BY agent, user_type ORDER BY agent, user_type
+"""
