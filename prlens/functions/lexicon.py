@@ -103,7 +103,16 @@ def any_phrase(text: Column, lexicon: Lexicon = DEFAULT_LEXICON) -> Column:
     return contains_any(fold_case(text), all_phrases(lexicon))
 
 
-def phrase_hits(text: Column, phrases: Sequence[str]) -> Column:
-    """Array of booleans, one per phrase, telling which phrases ``text`` holds."""
+def phrase_hits(text: Column | str, phrases: Sequence[str]) -> Column:
+    """Array of booleans, one per phrase, telling which phrases ``text`` holds.
+
+    ``text`` is a column or a column name; a name builds the array as one
+    SQL expression.
+    """
+    if isinstance(text, str):
+        from prlens.functions.text import contains_any_sql, fold_case_sql
+
+        folded = fold_case_sql(text)
+        return F.expr("array(" + ", ".join(contains_any_sql(folded, [p]) for p in phrases) + ")")
     folded = fold_case(text)
     return F.array(*[F.coalesce(folded.contains(F.lit(p.lower())), F.lit(False)) for p in phrases])

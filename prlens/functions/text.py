@@ -51,12 +51,37 @@ def fold_case(text: Column | str) -> Column:
     return F.lower(F.translate(col_of(text), FOLD_FROM, FOLD_TO))
 
 
-def contains_any(folded: Column, phrases: Iterable[str]) -> Column:
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for a Spark SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def fold_case_sql(name: str) -> str:
+    """SQL text of ``fold_case`` applied to column ``name``."""
+    return f"lower(translate({sql_name(name)}, {sql_string(FOLD_FROM)}, {sql_string(FOLD_TO)}))"
+
+
+def contains_any_sql(folded_sql: str, phrases: Iterable[str]) -> str:
+    """SQL text of ``contains_any`` over the folded text ``folded_sql``."""
+    tests = " OR ".join(f"contains({folded_sql}, {sql_string(p.lower())})" for p in phrases)
+    return f"coalesce({tests}, false)" if tests else "false"
+
+
+def contains_any(folded: Column | str, phrases: Iterable[str]) -> Column:
     """True when some phrase is a substring of already folded text.
 
     Phrases are plain literals (no word boundaries, spaces literal). Null text
-    contains nothing, so the result is never null.
+    contains nothing, so the result is never null. Given the name of the
+    folded column, the whole test reaches Spark as one expression, which keeps
+    building plans with long lexicons cheap.
     """
+    if isinstance(folded, str):
+        return F.expr(contains_any_sql(sql_name(folded), phrases))
     tests = [folded.contains(F.lit(p.lower())) for p in phrases]
     if not tests:
         return F.lit(False)

@@ -43,10 +43,24 @@ def tag_field(df: DataFrame, text: str, field: str, keep: Sequence[str],
     The text is folded once in its own projection; every phrase test then
     scans the folded column.
     """
-    folded = spread(df).select(*keep, fold_case(F.col(text)).alias("_folded"))
-    kept = [c for c in folded.columns if c != "_folded"]
-    return folded.select(*kept, *[contains_any(F.col("_folded"), phrases).alias(flag_name(field, c))
-                                  for c, phrases in lexicon.items()])
+    return tag_fields(df, {text: field}, keep, lexicon)
+
+
+def tag_fields(df: DataFrame, texts: dict[str, str], keep: Sequence[str],
+               lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """``keep`` plus one boolean per category for each text column of ``texts``.
+
+    ``texts`` maps a text column to the field name its flags carry. All
+    texts of one table are folded in one projection and tested in the next,
+    so the table is read and spread once however many of its texts are
+    searched.
+    """
+    folded_names = {text: f"_folded_{i}" for i, text in enumerate(texts)}
+    folded = spread(df).select(*keep, *[fold_case(F.col(t)).alias(n) for t, n in folded_names.items()])
+    kept = [c for c in folded.columns if c not in folded_names.values()]
+    flags = [contains_any(folded_names[t], phrases).alias(flag_name(field, c))
+             for t, field in texts.items() for c, phrases in lexicon.items()]
+    return folded.select(*kept, *flags)
 
 
 def tag_field_any(df: DataFrame, text: str, field: str, key: str,
@@ -74,12 +88,19 @@ def combine_flags(fields: Sequence[str], lexicon: Lexicon, location_names: dict[
     count as false. Returns columns in the order: overall, categories,
     locations.
     """
-    def flag(field: str, category: str) -> Column:
-        return F.coalesce(F.col(flag_name(field, category)), F.lit(False))
+    from prlens.functions.text import sql_name
+
+    # Each flag reaches Spark as one SQL expression rather than a chain of
+    # column calls.
+    def flag(field: str, category: str) -> str:
+        return f"coalesce({sql_name(flag_name(field, category))}, false)"
+
+    def either(tests: Sequence[str]) -> Column:
+        return F.expr("(" + " OR ".join(tests) + ")")
 
-    categories = [any_of([flag(f, c) for f in fields]).alias(c) for c in lexicon]
-    locations = [any_of([flag(f, c) for c in lexicon]).alias(location_names[f]) for f in fields]
-    overall = any_of([flag(f, c) for f in fields for c in lexicon]).alias(sar_name)
+    categories = [either([flag(f, c) for f in fields]).alias(c) for c in lexicon]
+    locations = [either([flag(f, c) for c in lexicon]).alias(location_names[f]) for f in fields]
+    overall = either([flag(f, c) for f in fields for c in lexicon]).alias(sar_name)
     return [overall, *categories, *locations]
 
 

@@ -30,7 +30,7 @@ from prlens.operators.aggregates import flag_counts
 from prlens.operators.projections import fill_missing_counts
 from prlens.operators.ranking import sort_by_keys
 from prlens.operators.tagging import (any_of, combine_flags, flag_name, spread, tag_field,
-                                      tag_field_any)
+                                      tag_field_any, tag_fields)
 from prlens.plans.common import pr_facts
 from prlens.plans.languages import known_languages, pr_comment_totals
 
@@ -53,10 +53,7 @@ def _tagged_prs(prs: DataFrame, lexicon: Lexicon, *text: str) -> DataFrame:
     """Pull-request facts with title and body flags (and optional raw texts)."""
     facts = pr_facts(prs, "title", "body")
     keep = [c for c in facts.columns if c not in ("title", "body")] + list(text)
-    flags_t = {c: flag_name("title", c) for c in lexicon}
-    tagged = tag_field(facts, "title", "title", facts.columns, lexicon)
-    tagged = tag_field(tagged, "body", "body", tagged.columns, lexicon)
-    return tagged.select(*keep, *flags_t.values(), *[flag_name("body", c) for c in lexicon])
+    return tag_fields(facts, {"title": "title", "body": "body"}, keep, lexicon)
 
 
 # --- commit-detail grain -----------------------------------------------------
@@ -398,14 +395,14 @@ def sar_phrase_by_agent(prs: DataFrame, details: DataFrame, comments: DataFrame,
     names = [f"_p{i}" for i in range(len(phrases))]
 
     def flags(df: DataFrame, key: str, text: str, prefix: str) -> DataFrame:
-        hits = spread(df).select(key, phrase_hits(F.col(text), phrases).alias("_h"))
+        hits = spread(df).select(key, phrase_hits(text, phrases).alias("_h"))
         return hits.select(key, *[F.col("_h")[i].alias(f"{prefix}{n}") for i, n in enumerate(names)])
 
     # Title and body are searched in the same pass over the pull requests.
     pr = spread(prs.where(F.col("agent").isNotNull())
                 .select(F.col("id").alias("pr_id"), "agent", "title", "body"))
-    hits = pr.select("pr_id", "agent", phrase_hits(F.col("title"), phrases).alias("_t"),
-                     phrase_hits(F.col("body"), phrases).alias("_b"))
+    hits = pr.select("pr_id", "agent", phrase_hits("title", phrases).alias("_t"),
+                     phrase_hits("body", phrases).alias("_b"))
     own = hits.select("pr_id", "agent",
                       *[F.col("_t")[i].alias(f"t{n}") for i, n in enumerate(names)],
                       *[F.col("_b")[i].alias(f"b{n}") for i, n in enumerate(names)])

@@ -15,6 +15,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # The analyses build wide projections (a test per phrase and field); not
+    # recording the Python call site of every column call keeps building
+    # their plans cheap. Errors still name the failing expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state (latest snapshot per pull request, per-review dedup
     # keys) grows with the data: keep it in RocksDB off the JVM heap, with
     # changelog checkpoints so each micro-batch uploads only what changed.

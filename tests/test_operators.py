@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from prlens.functions.text import file_extension, fold_case, word_count
+from prlens.functions.lexicon import phrase_hits
+from prlens.functions.text import contains_any, file_extension, fold_case, word_count
 from prlens.operators.aggregates import group_quantiles
 from prlens.operators.graph import connected_components, pagerank
 from prlens.operators.ranking import global_row_number
@@ -172,3 +173,24 @@ def test_text_functions(spark):
     assert got[-1].f == "improve smell k"
     paths = spark.createDataFrame([("src/a.PY",), ("Makefile",), ("dir.v2/readme",), (".env",)], "p string")
     assert [r[0] for r in paths.select(file_extension("p")).collect()] == ["py", "", "", "env"]
+
+
+def test_phrase_tests_built_as_sql_match_column_form(spark):
+    # Made-up phrases and texts with quotes, backslashes, SQL-looking text
+    # and letters that fold to ASCII.
+    phrases = ["it's", "a\\b", "x' OR 'y", "İmprove", "50% off", "tab\there", "`tick`"]
+    texts = [None, "", "IT'S fine", "path a\\b\\c", "x' or 'y", "improve it", "ımprove",
+             "50% OFF", "tab\there", "TAB\tHERE", "a `TICK` b", "nothing"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("f", fold_case("t"))
+    rows = df.select(contains_any("f", phrases).alias("by_name"),
+                     contains_any(F.col("f"), phrases).alias("by_column"),
+                     phrase_hits("t", phrases).alias("hits_by_name"),
+                     phrase_hits(F.col("t"), phrases).alias("hits_by_column")).collect()
+    for text, r in zip(texts, rows):
+        want = [text is not None and p.lower() in fold_case_py(text) for p in phrases]
+        assert r.hits_by_name == r.hits_by_column == want, text
+        assert r.by_name == r.by_column == any(want), text
+
+
+def fold_case_py(text):
+    return text.translate(str.maketrans("İıſK", "iisk")).lower()
