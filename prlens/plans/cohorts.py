@@ -359,18 +359,20 @@ def sar_phrase_frequencies(prs: DataFrame, details: DataFrame, comments: DataFra
     phrases = all_phrases(lexicon)
     category_of = {p: c for c, ps in lexicon.items() for p in ps}
 
-    def counts(df: DataFrame, column: str, field: str) -> DataFrame:
-        hits = df.select(phrase_hits(F.col(column), phrases).alias("_hits"))
-        per_phrase = [F.count_if(F.col("_hits")[i]).alias(f"_{i}") for i in range(len(phrases))]
-        wide = hits.agg(*per_phrase)
-        stack = ", ".join(f"{i}, `_{i}`" for i in range(len(phrases)))
-        return wide.selectExpr(f"stack({len(phrases)}, {stack}) as (idx, texts)").withColumn(
-            "field", F.lit(field))
-
-    long = (counts(prs, "title", "title")
-            .unionByName(counts(prs, "body", "body"))
-            .unionByName(counts(details, "message", "message"))
-            .unionByName(counts(comments, "body", "comment")))
+    from prlens.functions.text import sql_string
+
+    def counts(df: DataFrame, fields: dict[str, str]) -> DataFrame:
+        """One pass over ``df``: per text column and phrase, rows containing it."""
+        hits = df.select(*[phrase_hits(c, phrases).alias(f"_h{j}") for j, c in enumerate(fields)])
+        cells = [(j, i) for j in range(len(fields)) for i in range(len(phrases))]
+        wide = hits.selectExpr(*[f"count_if(_h{j}[{i}]) AS _{j}_{i}" for j, i in cells])
+        names = list(fields.values())
+        stack = ", ".join(f"{i}, {sql_string(names[j])}, `_{j}_{i}`" for j, i in cells)
+        return wide.selectExpr(f"stack({len(cells)}, {stack}) as (idx, field, texts)")
+
+    long = (counts(prs, {"title": "title", "body": "body"})
+            .unionByName(counts(details, {"message": "message"}))
+            .unionByName(counts(comments, {"body": "comment"})))
     phrase_arr = F.array(*[F.lit(p) for p in phrases])
     category_arr = F.array(*[F.lit(category_of[p]) for p in phrases])
     return long.select(
