@@ -392,39 +392,42 @@ def sar_phrase_by_agent(prs: DataFrame, details: DataFrame, comments: DataFrame,
     comments are reduced to one row of per-phrase flags per pull request
     before joining; every agent gets every phrase, zeros included.
     """
+    from prlens.functions.text import sql_string
+
     phrases = all_phrases(lexicon)
     category_of = {p: c for c, ps in lexicon.items() for p in ps}
     names = [f"_p{i}" for i in range(len(phrases))]
 
+    # The per-phrase columns are written as SQL text: one expression per
+    # column instead of a chain of column calls for each of them.
     def flags(df: DataFrame, key: str, text: str, prefix: str) -> DataFrame:
         hits = spread(df).select(key, phrase_hits(text, phrases).alias("_h"))
-        return hits.select(key, *[F.col("_h")[i].alias(f"{prefix}{n}") for i, n in enumerate(names)])
+        return hits.selectExpr(key, *[f"_h[{i}] AS {prefix}{n}" for i, n in enumerate(names)])
+
+    def any_per_pr(tagged: DataFrame, prefix: str) -> DataFrame:
+        return tagged.groupBy("pr_id").agg(*[F.expr(f"bool_or({prefix}{n}) AS {prefix}{n}")
+                                             for n in names])
 
     # Title and body are searched in the same pass over the pull requests.
     pr = spread(prs.where(F.col("agent").isNotNull())
                 .select(F.col("id").alias("pr_id"), "agent", "title", "body"))
     hits = pr.select("pr_id", "agent", phrase_hits("title", phrases).alias("_t"),
                      phrase_hits("body", phrases).alias("_b"))
-    own = hits.select("pr_id", "agent",
-                      *[F.col("_t")[i].alias(f"t{n}") for i, n in enumerate(names)],
-                      *[F.col("_b")[i].alias(f"b{n}") for i, n in enumerate(names)])
-    commit = (flags(details, "pr_id", "message", "m").groupBy("pr_id")
-              .agg(*[F.bool_or(f"m{n}").alias(f"m{n}") for n in names]))
-    comment = (flags(comments, "pr_id", "body", "c").groupBy("pr_id")
-               .agg(*[F.bool_or(f"c{n}").alias(f"c{n}") for n in names]))
+    own = hits.selectExpr("pr_id", "agent",
+                          *[f"_t[{i}] AS t{n}" for i, n in enumerate(names)],
+                          *[f"_b[{i}] AS b{n}" for i, n in enumerate(names)])
+    commit = any_per_pr(flags(details, "pr_id", "message", "m"), "m")
+    comment = any_per_pr(flags(comments, "pr_id", "body", "c"), "c")
     joined = own.join(commit, "pr_id", "left").join(comment, "pr_id", "left")
-    carried = [any_of([F.coalesce(F.col(f"{x}{n}"), F.lit(False)) for x in "tbmc"]).alias(n)
-               for n in names]
-    wide = (joined.select("agent", *carried).groupBy("agent")
-            .agg(F.count(F.lit(1)).alias("_prs"), *[F.count_if(n).alias(n) for n in names]))
-    stack = ", ".join(f"{i}, `{n}`" for i, n in enumerate(names))
-    long = wide.selectExpr("agent", "_prs", f"stack({len(names)}, {stack}) as (idx, prs)")
-    phrase_arr = F.array(*[F.lit(p) for p in phrases])
-    category_arr = F.array(*[F.lit(category_of[p]) for p in phrases])
+    carried = [" OR ".join(f"coalesce({x}{n}, false)" for x in "tbmc") + f" AS {n}" for n in names]
+    wide = (joined.selectExpr("agent", *carried).groupBy("agent")
+            .agg(F.count(F.lit(1)).alias("_prs"), *[F.expr(f"count_if({n}) AS {n}") for n in names]))
+    stack = ", ".join(f"{sql_string(p)}, {sql_string(category_of[p])}, `{n}`"
+                      for p, n in zip(phrases, names))
+    long = wide.selectExpr("agent", "_prs",
+                           f"stack({len(names)}, {stack}) as (phrase, category, prs)")
     return long.select(
-        "agent",
-        F.element_at(phrase_arr, F.col("idx") + 1).alias("phrase"),
-        F.element_at(category_arr, F.col("idx") + 1).alias("category"),
+        "agent", "phrase", "category",
         F.col("prs").cast("long").alias("prs"),
         ratio(F.col("prs"), F.col("_prs")).alias("share"),
     )
