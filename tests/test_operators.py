@@ -151,6 +151,13 @@ def test_group_quantiles_match_numpy(spark, partitions):
         assert np.allclose(got[k], want, rtol=0, atol=1e-12), k
 
 
+def test_group_quantiles_without_values(spark):
+    empty = spark.createDataFrame([], "k string, v double, id long")
+    assert group_quantiles(empty, ["k"], "v", [0.5], ["m"], "id").collect() == []
+    nulls = spark.createDataFrame([("a", None, 1), ("b", None, 2)], "k string, v double, id long")
+    assert group_quantiles(nulls, ["k"], "v", [0.5], ["m"], "id").collect() == []
+
+
 def test_latest_snapshot_is_order_free_and_idempotent(spark):
     rows = [(1, "2025-01-01T00:00:00Z", "a"), (1, "2025-01-03T00:00:00Z", "c"),
             (1, "2025-01-02T00:00:00Z", "b"), (2, "2025-01-01T00:00:00Z", "x"),
