@@ -144,6 +144,11 @@ def sar_category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.sar_category_cooccurrence(prs, details, comments)
 
 
+def sar_category_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    details, prs, comments = _cohort_tables(spark, root)
+    return cohorts.sar_category_monthly_trend(prs, details, comments)
+
+
 def sar_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     details, prs, comments = _cohort_tables(spark, root)
     return cohorts.sar_monthly_trend(prs, details, comments)
@@ -219,6 +224,11 @@ def first_review_by_reviewer_type(spark: SparkSession, root: str) -> DataFrame:
     return reviews.first_review_by_reviewer_type(t["pull_request"], t["pr_reviews"])
 
 
+def review_rounds_by_language(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, repository=REPO, pr_reviews=REVIEW + ("state",))
+    return reviews.review_rounds_by_language(t["pull_request"], t["repository"], t["pr_reviews"])
+
+
 def language_comment_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reviews.language_comment_quantiles(*_review_tables(spark, root))
 

@@ -293,6 +293,32 @@ def sar_category_cooccurrence(prs: DataFrame, details: DataFrame, comments: Data
             .orderBy("agent", "category_a", "category_b"))
 
 
+def sar_category_monthly_trend(prs: DataFrame, details: DataFrame, comments: DataFrame,
+                               lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """Pull requests carrying each phrase category, per agent and UTC month of creation.
+
+    Pull-request grain, as ``pr_sar_flags``. One row per agent, month and
+    lexicon category (zeros kept): the month's pull requests of the agent,
+    those carrying the category, and their share. One aggregate per agent and
+    month counts every category.
+    """
+    from prlens.functions.text import sql_string
+
+    frame = pr_flag_frame(prs, details, comments, lexicon).where(
+        F.col("agent").isNotNull() & F.col("created").isNotNull())
+    names = list(lexicon)
+    per_month = (frame.groupBy("agent", utc_month(F.col("created")).alias("month"))
+                 .agg(F.count(F.lit(1)).alias("prs"),
+                      *[F.count_if(F.col(c)).alias(f"_c{j}") for j, c in enumerate(names)]))
+    stack = ", ".join(f"{sql_string(c)}, `_c{j}`" for j, c in enumerate(names))
+    long = per_month.selectExpr("agent", "month", "prs",
+                                f"stack({len(names)}, {stack}) as (category, category_prs)")
+    return (long.select("agent", "month", "category", "prs",
+                        F.col("category_prs").cast("long").alias("category_prs"),
+                        ratio(F.col("category_prs"), F.col("prs")).alias("share"))
+            .orderBy("agent", "month", "category"))
+
+
 def sar_monthly_trend(prs: DataFrame, details: DataFrame, comments: DataFrame,
                       lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """New pull requests and phrase-carrying ones per agent and UTC month."""
@@ -625,6 +651,21 @@ ORDER BY agent, category_a, category_b
 
 SAR_CATEGORY_COOCCURRENCE_SQL = _cooccurrence_sql()
 
+def _category_monthly_sql(lexicon: Lexicon = DEFAULT_LEXICON) -> str:
+    parts = [f"""SELECT agent, month, '{c}' AS category, count(*) AS prs,
+       count(*) FILTER (WHERE {c}) AS category_prs
+FROM t GROUP BY agent, month""" for c in lexicon]
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH t AS (SELECT *, date_trunc('month', timezone('UTC', created))::DATE AS month
+           FROM ({_pr_frame_sql(lexicon)}) WHERE agent IS NOT NULL AND created IS NOT NULL)
+SELECT *, category_prs::DOUBLE / prs AS share FROM ({union})
+ORDER BY agent, month, category
+"""
+
+
+SAR_CATEGORY_MONTHLY_TREND_SQL = _category_monthly_sql()
+
 SAR_MONTHLY_TREND_SQL = f"""
 WITH t AS ({_pr_frame_sql()})
 SELECT agent, date_trunc('month', timezone('UTC', created))::DATE AS month,

@@ -186,6 +186,39 @@ def changes_requested_before_merge(prs: DataFrame, reviews: DataFrame) -> DataFr
             .orderBy("agent"))
 
 
+def review_rounds_by_language(prs: DataFrame, repos: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Rounds of requested changes before the merge, per repository language.
+
+    Over merged curated pull requests with a known language: a round is a
+    distinct review with state ``CHANGES_REQUESTED`` submitted no later than
+    the merge. Per language: merged pull requests, those with at least one
+    round, and the mean, exact median and maximum rounds per merged pull
+    request (0 for none).
+    """
+    from prlens.operators.aggregates import group_quantiles
+
+    merged = (pr_facts(prs).where(F.col("is_merged")).select("pr_id", "repo_id", "merged")
+              .join(known_languages(repos), "repo_id"))
+    requests = _reviews_at(reviews, "CHANGES_REQUESTED")
+    rounds = (merged.select("pr_id", "merged").join(requests, "pr_id")
+              .where(F.col("submitted") <= F.col("merged"))
+              .groupBy("pr_id").agg(F.count_distinct("review_id").alias("rounds")))
+    per_pr = (merged.join(rounds, "pr_id", "left")
+              .select("pr_id", "language",
+                      F.coalesce("rounds", F.lit(0)).cast("long").alias("rounds")))
+    stats = per_pr.groupBy("language").agg(
+        F.count(F.lit(1)).alias("merged_prs"),
+        F.count_if(F.col("rounds") > 0).alias("prs_with_changes"),
+        F.avg("rounds").alias("avg_rounds"),
+        F.max("rounds").alias("max_rounds"))
+    medians = group_quantiles(per_pr, ["language"], "rounds", [0.5], ["median_rounds"],
+                              tiebreak="pr_id")
+    return (stats.join(medians, "language")
+            .select("language", "merged_prs", "prs_with_changes", "avg_rounds", "median_rounds",
+                    "max_rounds")
+            .orderBy("language"))
+
+
 def approval_to_merge_hours(prs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Hours from the last approval (at or before the merge) to the merge, per agent."""
     merged = _merged_prs(prs)
@@ -567,3 +600,16 @@ SELECT agent, user_type, count(*) AS prs,
        quantile_cont(us / 3600000000, 0.9) AS p90_hours
 FROM t WHERE us IS NOT NULL GROUP BY agent, user_type ORDER BY agent, user_type
 """
+
+REVIEW_ROUNDS_BY_LANGUAGE_SQL = f"""
+WITH m AS (SELECT p.id, r.language, {_q.instant('p.merged_at')} AS merged
+           FROM pull_request p JOIN repository r ON r.id = p.repo_id
+           WHERE r.language IS NOT NULL),
+mm AS (SELECT * FROM m WHERE merged IS NOT NULL),
+rr AS (SELECT mm.id, count(DISTINCT rv.id) AS rounds FROM mm JOIN pr_reviews rv ON rv.pr_id = mm.id
+       WHERE rv.state = 'CHANGES_REQUESTED' AND rv.submitted_at <= mm.merged GROUP BY mm.id),
+t AS (SELECT mm.language, coalesce(rr.rounds, 0) AS n FROM mm LEFT JOIN rr ON rr.id = mm.id)
+SELECT language, count(*) AS merged_prs, count(*) FILTER (WHERE n > 0) AS prs_with_changes,
+       avg(n) AS avg_rounds, quantile_cont(n, 0.5) AS median_rounds, max(n) AS max_rounds
+FROM t GROUP BY language ORDER BY language
+"""

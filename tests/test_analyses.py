@@ -22,6 +22,7 @@ CASES = [
     ("review_turnaround_by_language", R.REVIEW_TURNAROUND_BY_LANGUAGE_SQL, True),
     ("language_comment_quantiles", R.LANGUAGE_COMMENT_QUANTILES_SQL, True),
     ("first_review_by_reviewer_type", R.FIRST_REVIEW_BY_REVIEWER_TYPE_SQL, True),
+    ("review_rounds_by_language", R.REVIEW_ROUNDS_BY_LANGUAGE_SQL, True),
     ("changes_requested_before_merge", R.CHANGES_REQUESTED_BEFORE_MERGE_SQL, True),
     ("approval_to_merge_hours", R.APPROVAL_TO_MERGE_HOURS_SQL, True),
     ("commented_file_extensions", R.COMMENTED_FILE_EXTENSIONS_SQL, True),

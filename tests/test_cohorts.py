@@ -14,6 +14,7 @@ CASES = [
     ("sar_share_by_language", C.SAR_SHARE_BY_LANGUAGE_SQL, False),
     ("sar_merge_days_by_language", C.SAR_MERGE_DAYS_BY_LANGUAGE_SQL, True),
     ("sar_category_cooccurrence", C.SAR_CATEGORY_COOCCURRENCE_SQL, True),
+    ("sar_category_monthly_trend", C.SAR_CATEGORY_MONTHLY_TREND_SQL, True),
     ("sar_monthly_trend", C.SAR_MONTHLY_TREND_SQL, True),
     ("sar_cohort_review_depth", C.SAR_COHORT_REVIEW_DEPTH_SQL, True),
     ("sar_custom_lexicon_summary", C.SAR_CUSTOM_LEXICON_SUMMARY_SQL, True),
