@@ -38,6 +38,23 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@pytest.fixture(params=["default", "rocksdb"])
+def state_store(spark, request):
+    """Run a stateful stream with the in-memory or the RocksDB state store."""
+    before = spark.conf.get(PROVIDER, None)
+    if request.param == "rocksdb":
+        spark.conf.set(PROVIDER, ROCKSDB)
+    yield request.param
+    if before is None:
+        spark.conf.unset(PROVIDER)
+    else:
+        spark.conf.set(PROVIDER, before)
+
+
 def test_tagging_appends_each_row_once(spark, scratch):
     base = os.path.join(scratch, "in")
     for _ in stage(spark, "pr_commit_details", base):
@@ -61,7 +78,7 @@ def test_snapshot_upsert_matches_latest_snapshot(spark, scratch):
     assert_rows_match(rows(got), rows(latest_snapshot(raw).select(*S.SNAPSHOT_COLUMNS)))
 
 
-def test_first_review_with_late_rows(spark, scratch):
+def test_first_review_with_late_rows(spark, scratch, state_store):
     base = os.path.join(scratch, "in")
     prs = spark.read.parquet(f"{data_root(SOURCE)}/pull_request.parquet")
     for _ in stage(spark, "pr_reviews", base):
@@ -71,7 +88,7 @@ def test_first_review_with_late_rows(spark, scratch):
     assert_rows_match(rows(got), rows(jobs.stream_first_review(spark, data_root(SOURCE))))
 
 
-def test_comments_by_language_resumes(spark, scratch):
+def test_comments_by_language_resumes(spark, scratch, state_store):
     base = os.path.join(scratch, "in")
     root = data_root(SOURCE)
     prs, repos = spark.read.parquet(f"{root}/pull_request.parquet"), spark.read.parquet(f"{root}/repository.parquet")
@@ -97,7 +114,7 @@ def test_hourly_volume_keeps_late_rows(spark, scratch):
     assert_rows_match(rows(got), rows(jobs.stream_hourly_comment_volume(spark, data_root(SOURCE))))
 
 
-def test_streamed_summary_equals_batch_summary(spark, scratch):
+def test_streamed_summary_equals_batch_summary(spark, scratch, state_store):
     base = os.path.join(scratch, "in")
     root = data_root(SOURCE)
     prs, comments = spark.read.parquet(f"{root}/pull_request.parquet"), spark.read.parquet(f"{root}/pr_comments.parquet")
