@@ -6,7 +6,9 @@ just before it would revisit a comment (a cycle, broken). Instead of walking
 one link per step, each round composes every comment's jump with the jump of
 its target, so the covered distance doubles: a thread of depth ``d`` is
 resolved in about ``log2(d) + 1`` rounds of one self-join each, whatever the
-number of threads. Each round's table is checkpointed to cut lineage.
+number of threads. Each round's table is checkpointed to cut lineage. Only
+replies take part in the rounds: thread starts (most comments) are settled
+before the first one and stay in place.
 
 Comments still unresolved when the doubling stops making progress lie on, or
 lead into, a cycle. For those few, binary lifting finds the distance to the
@@ -20,19 +22,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _compose(jumps: DataFrame) -> DataFrame:
-    """One doubling round: unresolved rows take their target's jump."""
-    target = jumps.select(F.col("v").alias("_t"), F.col("to").alias("_to"),
-                          F.col("len").alias("_len"), F.col("done").alias("_done"),
-                          F.col("broken").alias("_broken"))
-    joined = jumps.join(target, jumps["to"] == target["_t"], "left")
+def _compose(moving: DataFrame, settled: DataFrame) -> DataFrame:
+    """One doubling round: unresolved rows take their target's jump.
+
+    A target is either a moving row (a reply, possibly still unresolved) or
+    a settled row (a thread start or a comment whose parent is missing),
+    where the walk ends. Both tables are hash-partitioned on ``v`` with one
+    partition count, so only the moving rows are shuffled to meet their
+    targets; the settled rows stay where they are.
+    """
+    target = moving.select(F.col("v").alias("_t"), F.col("to").alias("_to"),
+                           F.col("len").alias("_len"), F.col("done").alias("_done"),
+                           F.col("broken").alias("_broken"))
+    stop = settled.select(F.col("v").alias("_s"), F.col("broken").alias("_s_broken"))
+    joined = (moving.join(target, moving["to"] == target["_t"], "left")
+              .join(stop, moving["to"] == stop["_s"], "left"))
     pending = ~F.col("done")
+    at_stop = pending & F.col("_s").isNotNull()
     return joined.select(
         "v",
-        F.when(pending, F.col("_to")).otherwise(F.col("to")).alias("to"),
-        F.when(pending, F.col("len") + F.col("_len")).otherwise(F.col("len")).alias("len"),
-        F.when(pending, F.col("_done")).otherwise(F.col("done")).alias("done"),
-        F.when(pending, F.col("_broken")).otherwise(F.col("broken")).alias("broken"),
+        F.when(pending & ~at_stop, F.col("_to")).otherwise(F.col("to")).alias("to"),
+        F.when(pending & ~at_stop, F.col("len") + F.col("_len")).otherwise(F.col("len")).alias("len"),
+        F.when(at_stop, F.lit(True)).when(pending, F.col("_done")).otherwise(F.col("done")).alias("done"),
+        F.when(at_stop, F.col("_s_broken")).when(pending, F.col("_broken"))
+        .otherwise(F.col("broken")).alias("broken"),
     )
 
 
@@ -62,22 +75,27 @@ def thread_roots(comments: DataFrame, id_col: str = "id",
         (no_parent | missing).alias("done"),
         missing.alias("broken"),
     ).checkpoint()
-    base = jumps.select("v", "to").where(~F.col("done"))  # single-step links
-
-    pending = jumps.where(~F.col("done")).count()
+    # Thread starts and comments with a missing parent are settled at once and
+    # are never shuffled again; only replies take part in the rounds.
+    parts = int(comments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settled = jumps.where(F.col("done")).repartition(parts, "v").checkpoint()
+    moving = jumps.where(~F.col("done")).repartition(parts, "v").checkpoint()
+    base = moving.select("v", "to")  # single-step links
+
+    pending = moving.count()
     while pending:
-        jumps = _compose(jumps).checkpoint()
-        still = jumps.where(~F.col("done")).count()
+        moving = _compose(moving, settled).repartition(parts, "v").checkpoint()
+        still = moving.where(~F.col("done")).count()
         if still == pending:
             break
         pending = still
 
-    resolved = jumps.where(F.col("done")).select(
+    resolved = settled.unionByName(moving.where(F.col("done"))).select(
         F.col("v").alias("comment_id"), F.col("to").alias("root_id"),
         F.col("len").cast("int").alias("depth"), "broken")
     if not pending:
         return resolved
-    return resolved.unionByName(_cycle_walks(jumps.where(~F.col("done")).select("v"), base, pending))
+    return resolved.unionByName(_cycle_walks(moving.where(~F.col("done")).select("v"), base, pending))
 
 
 def _cycle_walks(cyclic: DataFrame, base: DataFrame, size: int) -> DataFrame:
