@@ -56,3 +56,46 @@ def test_scans_read_only_needed_columns(spark):
     df = jobs.language_pr_counts(spark, data_root("sf0.01"))
     plan = plan_text(df)
     assert "body" not in plan and "title" not in plan
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Plan as on a large cluster: no broadcast joins, no runtime re-planning."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_thread_round_shuffles_only_replies(spark, no_broadcast):
+    from pyspark.sql import functions as F
+
+    from prlens.operators.threads import _compose
+
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.createDataFrame(
+        [(i, i - 1 if i % 4 else i, 1 if i % 4 else 0, i % 4 == 0, False) for i in range(40)],
+        "v long, to long, len long, done boolean, broken boolean")
+    settled = rows.where(F.col("done")).repartition(parts, "v").checkpoint()
+    moving = rows.where(~F.col("done")).repartition(parts, "v").checkpoint()
+    plan = plan_text(_compose(moving, settled))
+    # One exchange: the replies, by the comment they point at.
+    assert plan.count("Exchange") == 1
+
+
+def test_pagerank_round_leaves_edges_in_place(spark, no_broadcast):
+    from pyspark.sql import functions as F
+
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = (spark.createDataFrame([(i, (i * 7) % 30, 0.5) for i in range(30)], "src long, dst long, w double")
+             .repartition(parts, "src").checkpoint())
+    state = (spark.createDataFrame([(i, 1 / 30) for i in range(30)], "v long, score double")
+             .repartition(parts, "v").checkpoint())
+    received = (edges.join(state.select(F.col("v").alias("src"), "score"), "src")
+                .groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("_in")))
+    plan = plan_text(state.join(received, state["v"] == received["dst"], "left"))
+    # Only the per-target sums shuffle; edges and state stay in place.
+    assert plan.count("Exchange") == 1
