@@ -74,7 +74,7 @@ def thread_roots(comments: DataFrame, id_col: str = "id",
         F.when(no_parent | missing, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("len"),
         (no_parent | missing).alias("done"),
         missing.alias("broken"),
-    ).checkpoint()
+    )
     # Thread starts and comments with a missing parent are settled at once and
     # are never shuffled again; only replies take part in the rounds.
     parts = int(comments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
