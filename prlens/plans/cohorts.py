@@ -120,16 +120,19 @@ def comment_join_key_comparison(details: DataFrame, comments: DataFrame) -> Data
     ``comment_id`` matches a row's ``pr_id`` against the comment's own id (the
     commit-detail grain's matching); ``comment_pr_id`` against the comment's ``pr_id``.
     """
-    keys = details.select("pr_id")
+    # Detail rows are counted per pull request first (partially, before the
+    # shuffle), so a pull request holding a large share of the rows joins as
+    # one row.
+    keys = details.groupBy("pr_id").agg(F.count(F.lit(1)).alias("row"))
 
     def matches(method: str, comment_key: str) -> DataFrame:
         targets = comments.select(F.col(comment_key).alias("pr_id")).distinct()
         rows = keys.join(targets, "pr_id", "left_semi").select(
             F.lit(method).alias("method"), "pr_id", F.lit(None).cast("long").alias("comment_id"),
-            F.lit(1).alias("row"))
-        hit = comments.join(keys.distinct(), comments[comment_key] == keys["pr_id"], "left_semi")
+            "row")
+        hit = comments.join(keys.select("pr_id"), comments[comment_key] == keys["pr_id"], "left_semi")
         found = hit.select(F.lit(method).alias("method"), F.lit(None).cast("long").alias("pr_id"),
-                           F.col("id").alias("comment_id"), F.lit(0).alias("row"))
+                           F.col("id").alias("comment_id"), F.lit(0).cast("long").alias("row"))
         return rows.unionByName(found)
 
     # Matched detail rows and matched comments of both methods meet in one aggregate.
