@@ -97,9 +97,14 @@ def extension_mix_by_language(details: DataFrame, prs: DataFrame, repos: DataFra
     langs = (prs.select(F.col("id").alias("pr_id"), "repo_id")
              .join(known_languages(repos), "repo_id").select("pr_id", "language"))
     files = distinct_details(details.where(F.col("filename").isNotNull()), "filename")
-    counted = (files.join(langs, "pr_id")
-               .groupBy("language", file_extension("filename").alias("extension"))
-               .agg(F.count(F.lit(1)).alias("files")))
+    # Files are counted per pull request and extension before meeting the
+    # languages, so a pull request with a large share of the rows joins as a
+    # handful of rows.
+    per_pr = (files.groupBy("pr_id", file_extension("filename").alias("extension"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    counted = (per_pr.join(langs, "pr_id")
+               .groupBy("language", "extension")
+               .agg(F.sum("_n").cast("long").alias("files")))
     per_language = Window.partitionBy("language")
     return counted.withColumn("share", ratio(F.col("files"), F.sum("files").over(per_language)))
 
