@@ -118,11 +118,18 @@ def commit_message_words_by_agent(details: DataFrame, prs: DataFrame) -> DataFra
     agents = prs.where(F.col("agent").isNotNull()).select(F.col("id").alias("pr_id"), "agent")
     commits = (details.select("sha", "pr_id", word_count("message").alias("words"))
                .groupBy("sha", "pr_id").agg(F.max("words").alias("words")))
-    return (commits.join(agents, "pr_id")
+    # Commits are summed per pull request before meeting the agents, so a
+    # pull request with many commits joins as one row.
+    per_pr = commits.groupBy("pr_id").agg(
+        F.count(F.lit(1)).alias("_commits"),
+        F.sum("words").alias("_words"),
+        F.count("words").alias("_worded"),
+        F.count_if(F.col("words") == 0).alias("_empty"))
+    return (per_pr.join(agents, "pr_id")
             .groupBy("agent")
-            .agg(F.count(F.lit(1)).alias("commits"),
-                 F.avg("words").alias("avg_words"),
-                 F.count_if(F.col("words") == 0).alias("empty_messages"))
+            .agg(F.sum("_commits").cast("long").alias("commits"),
+                 ratio(F.sum("_words"), F.sum("_worded")).alias("avg_words"),
+                 F.sum("_empty").cast("long").alias("empty_messages"))
             .orderBy("agent"))
 
 

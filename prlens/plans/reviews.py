@@ -393,12 +393,18 @@ def language_comment_quantiles(prs: DataFrame, repos: DataFrame, reviews: DataFr
 
 def comment_languages(comments: DataFrame, reviews: DataFrame, prs: DataFrame,
                       repos: DataFrame) -> DataFrame:
-    """Review comments with a resolvable non-null language: ``(language, user)``."""
+    """``(language, user, comments)``: review comments per commenter and language.
+
+    Comments are first counted per review and commenter (partially, before
+    any shuffle), so a review holding thousands of comments joins as a few
+    rows. Only comments whose pull request has a non-null language count.
+    """
     links = review_pr_links(reviews, distinct=True)
     langs = _pr_language(prs, repos).where(F.col("language").isNotNull())
-    return (comments.select(F.col("pull_request_review_id").alias("review_id"), "user")
-            .join(links, "review_id").join(langs, "pr_id")
-            .select("language", "user"))
+    per_review = (comments.groupBy(F.col("pull_request_review_id").alias("review_id"), "user")
+                  .agg(F.count(F.lit(1)).alias("comments")))
+    return (per_review.join(links, "review_id").join(langs, "pr_id")
+            .select("language", "user", "comments"))
 
 
 def approx_distinct_reviewers_by_language(comments: DataFrame, reviews: DataFrame, prs: DataFrame,
@@ -410,7 +416,7 @@ def approx_distinct_reviewers_by_language(comments: DataFrame, reviews: DataFram
     """
     return (comment_languages(comments, reviews, prs, repos)
             .groupBy("language")
-            .agg(F.count(F.lit(1)).alias("comments"),
+            .agg(F.sum("comments").cast("long").alias("comments"),
                  F.approx_count_distinct("user", rsd).alias("approx_commenters")))
 
 
