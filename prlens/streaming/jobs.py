@@ -12,6 +12,9 @@ neither loses nor repeats input. Sinks are either the Parquet file sink
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,10 +40,27 @@ def table_stream(spark: SparkSession, root: str, name: str,
     return reader.parquet(f"{head}/{{{tail}}}")
 
 
-def run(writer, trigger: dict | None = None) -> None:
-    """Start a configured ``DataStreamWriter`` and wait until it stops."""
-    query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    query.awaitTermination()
+def run(writer, trigger: dict | None = None, held: Sequence[DataFrame] = ()) -> None:
+    """Start a configured ``DataStreamWriter`` and wait until it stops.
+
+    ``held`` are static sides of the stream's joins, persisted by the caller
+    so each micro-batch reuses them instead of recomputing them; they are
+    released when the query stops.
+    """
+    try:
+        query = writer.trigger(**(trigger or {"availableNow": True})).start()
+        query.awaitTermination()
+    finally:
+        for df in held:
+            df.unpersist()
+
+
+def hold(df: DataFrame) -> DataFrame:
+    """Keep a static join side for the life of a stream (memory, spilling to disk).
+
+    A lost executor's share is recomputed from the side's own short lineage.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 # --- tagging commit details as they arrive ------------------------------------
@@ -159,7 +179,7 @@ def stream_review_comments_by_language(comments: DataFrame, reviews: DataFrame,
              .join(repos.where(F.col("language").isNotNull())
                    .select(F.col("id").alias("repo_id"), "language"), "repo_id")
              .select("pr_id", "language"))
-    lookup = links.join(langs, "pr_id").select("review_id", "language")
+    lookup = hold(links.join(langs, "pr_id").select("review_id", "language"))
     stream = (comments.select(F.col("pull_request_review_id").alias("review_id"), "user")
               .join(lookup, "review_id")
               .groupBy("language", "user").agg(F.count(F.lit(1)).alias("comments")))
@@ -179,7 +199,7 @@ def stream_review_comments_by_language(comments: DataFrame, reviews: DataFrame,
 
     writer = (stream.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).outputMode("update"))
-    run(writer, trigger)
+    run(writer, trigger, held=[lookup])
 
 
 def commenters_by_language(table_df: DataFrame) -> DataFrame:
@@ -277,18 +297,18 @@ def stream_sar_agent_summary(details: DataFrame, prs: DataFrame, comments: DataF
                              trigger: dict | None = None) -> None:
     """The commit-detail cohort summary, rewritten after each micro-batch.
 
-    Pull requests and discussion comments are static and tagged once; each
-    arriving commit-detail row is tagged and joined to them, and a streaming
-    aggregate keeps per ``(agent, is_sar)`` totals (a handful of groups) that
-    are published whole each batch.
+    Pull requests and discussion comments are static, tagged once and held
+    for the life of the query; each arriving commit-detail row is tagged and
+    joined to them, and a streaming aggregate keeps per ``(agent, is_sar)``
+    totals (a handful of groups) that are published whole each batch.
     """
     from prlens.plans.cohorts import FIELDS, ROW_LOCATIONS, _tagged_prs, summary_columns
     from prlens.operators.aggregates import flag_counts
     from prlens.functions.numeric import ratio
 
     rows = tag_field(details, "message", "commit", ["pr_id"], lexicon)
-    pr = _tagged_prs(prs, lexicon).withColumnRenamed("pr_id", "_pr_id")
-    com = tag_field(comments, "body", "comment", [F.col("id").alias("_comment_id")], lexicon)
+    pr = hold(_tagged_prs(prs, lexicon).withColumnRenamed("pr_id", "_pr_id"))
+    com = hold(tag_field(comments, "body", "comment", [F.col("id").alias("_comment_id")], lexicon))
     joined = (rows.join(pr, rows["pr_id"] == pr["_pr_id"], "left")
               .join(com, rows["pr_id"] == com["_comment_id"], "left")
               .where(F.col("agent").isNotNull()))
@@ -318,11 +338,11 @@ def stream_sar_agent_summary(details: DataFrame, prs: DataFrame, comments: DataF
 
     writer = (totals.writeStream.foreachBatch(publish)
               .option("checkpointLocation", checkpoint).outputMode("complete"))
-    run(writer, trigger)
+    run(writer, trigger, held=[pr, com])
 
 
 __all__ = [
-    "table_stream", "run", "tag_commit_details", "stream_commit_detail_tagging",
+    "table_stream", "run", "hold", "tag_commit_details", "stream_commit_detail_tagging",
     "stream_pr_snapshot_upsert", "stream_first_review", "first_review_result",
     "stream_review_comments_by_language", "commenters_by_language",
     "stream_hourly_comment_volume", "flush_hourly", "hourly_result", "stream_sar_agent_summary",
