@@ -137,3 +137,18 @@ def test_run_keeps_only_its_two_newest_versions(spark, scratch):
     schema = raw.select(*S.SNAPSHOT_COLUMNS).schema
     got = versioned.read_latest(spark, f"{scratch}/table", schema)
     assert_rows_match(rows(got), rows(latest_snapshot(raw).select(*S.SNAPSHOT_COLUMNS)))
+
+
+def test_held_static_side_is_read_from_cache(spark, scratch):
+    root = data_root(SOURCE)
+    static = S.hold(spark.read.parquet(f"{root}/pull_request.parquet")
+                    .select(F.col("id").alias("pr_id"), "agent"))
+    stream = S.table_stream(spark, root, "pr_reviews").join(static, "pr_id")
+    query = (stream.writeStream.foreachBatch(lambda batch, _: batch.count())
+             .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    try:
+        query.awaitTermination()
+        plan = query._jsq.streamingQuery().lastExecution().executedPlan().toString()
+        assert "InMemoryTableScan" in plan
+    finally:
+        static.unpersist()
