@@ -129,7 +129,7 @@ def stream_first_review(reviews: DataFrame, prs: DataFrame, table: str, checkpoi
     minimum submission per pull request, so a late row lowers it. Updated
     rows are upserted into the versioned table each micro-batch.
     """
-    pr = prs.select(F.col("id").alias("pr_id"), instant(prs, "created_at").alias("created"))
+    pr = hold(prs.select(F.col("id").alias("pr_id"), instant(prs, "created_at").alias("created")))
     submitted = instant(reviews, "submitted_at")
     stream = (reviews.select("pr_id", "id", submitted.alias("submitted"))
               .join(pr, "pr_id")
@@ -145,7 +145,7 @@ def stream_first_review(reviews: DataFrame, prs: DataFrame, table: str, checkpoi
 
     writer = (stream.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).outputMode("update"))
-    run(writer, trigger)
+    run(writer, trigger, held=[pr])
 
 
 def first_review_result(table_df: DataFrame) -> DataFrame:
