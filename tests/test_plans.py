@@ -11,9 +11,7 @@ from tests.conftest import data_root
 # a large cluster would run.
 CHECKED = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == "prlens.jobs" and not name.startswith(("_", "stream_", "report_suite", "write_", "merge_"))
-    and name not in ("reviewer_rank", "reviewer_author_components", "review_thread_depth",
-                     "review_thread_sizes_by_language"))
+    if fn.__module__ == "prlens.jobs" and not name.startswith(("_", "stream_", "report_suite", "write_", "merge_")))
 
 
 def plan_text(df) -> str:
