@@ -382,6 +382,11 @@ def churn_bucket_merge_rate(spark: SparkSession, root: str) -> DataFrame:
     return churn.churn_bucket_merge_rate(t["pull_request"], t["pr_commit_details"])
 
 
+def merge_days_by_size_band(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_commit_details=DETAIL_FULL)
+    return churn.merge_days_by_size_band(t["pull_request"], t["pr_commit_details"])
+
+
 def largest_prs(spark: SparkSession, root: str) -> DataFrame:
     t = _read(spark, root, pull_request=PR, pr_commit_details=DETAIL_FULL, repository=REPO)
     return churn.largest_prs(t["pull_request"], t["pr_commit_details"], t["repository"])

@@ -76,6 +76,34 @@ def churn_bucket_merge_rate(prs: DataFrame, details: DataFrame) -> DataFrame:
             .withColumn("merge_rate", ratio(F.col("merged"), F.col("prs"))))
 
 
+def merge_days_by_size_band(prs: DataFrame, details: DataFrame) -> DataFrame:
+    """Merge time by pull-request size, per agent.
+
+    Per agent and band of changed lines (as ``churn_bucket_merge_rate``):
+    merged curated pull requests whose instants both parse, and the mean and
+    exact median of their signed merge days. Sizes count each distinct
+    commit-detail row once and are reduced per pull request before any join.
+    """
+    from prlens.functions.time import MICROS_PER_DAY, mean_days
+    from prlens.operators.aggregates import group_quantiles
+
+    facts = (pr_facts(prs).where(F.col("agent").isNotNull() & F.col("is_merged")
+                                 & F.col("merge_micros").isNotNull())
+             .select("pr_id", "agent", "merge_micros"))
+    sizes = pr_churn(prs, details).select(
+        "pr_id", lines_band(F.col("additions") + F.col("deletions")).alias("band"))
+    merged = (facts.join(sizes, "pr_id")
+              .withColumn("days", F.col("merge_micros") / float(MICROS_PER_DAY)))
+    stats = merged.groupBy("agent", "band").agg(
+        F.count(F.lit(1)).alias("merged_prs"),
+        mean_days(F.col("merge_micros")).alias("avg_merge_days"))
+    medians = group_quantiles(merged, ["agent", "band"], "days", [0.5], ["median_merge_days"],
+                              tiebreak="pr_id")
+    return (stats.join(medians, ["agent", "band"])
+            .select("agent", "band", "merged_prs", "avg_merge_days", "median_merge_days")
+            .orderBy("agent", "band"))
+
+
 def largest_prs(prs: DataFrame, details: DataFrame, repos: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pull requests with the most changed lines (0 when they have no details)."""
     sizes = pr_churn(prs, details).select(
@@ -213,3 +241,20 @@ t AS (SELECT (row_number() OVER (ORDER BY c.prs DESC, r.id))::INTEGER AS rank, r
       FROM repository r JOIN c ON c.repo_id = r.id)
 SELECT * FROM t WHERE rank <= 20 ORDER BY rank
 """
+
+MERGE_DAYS_BY_SIZE_BAND_SQL = f"""
+WITH c AS ({PR_CHURN_SQL}),
+f AS (SELECT id AS pr_id, agent,
+             epoch_us({_q.instant('merged_at')}) - epoch_us({_q.instant('created_at')}) AS us
+      FROM pull_request),
+t AS (SELECT f.agent, f.us,
+             CASE WHEN additions + deletions <= 0 THEN '0' WHEN additions + deletions < 10 THEN '1-9'
+                  WHEN additions + deletions < 100 THEN '10-99' WHEN additions + deletions < 1000 THEN '100-999'
+                  WHEN additions + deletions < 10000 THEN '1000-9999' ELSE '10000+' END AS band
+      FROM f JOIN c ON c.pr_id = f.pr_id
+      WHERE f.agent IS NOT NULL AND f.us IS NOT NULL)
+SELECT agent, band, count(*) AS merged_prs,
+       sum(us::HUGEINT)::DOUBLE / count(*) / 86400000000 AS avg_merge_days,
+       quantile_cont(us / 86400000000, 0.5) AS median_merge_days
+FROM t GROUP BY agent, band ORDER BY agent, band
+"""

@@ -23,6 +23,7 @@ CASES = [
     ("language_comment_quantiles", R.LANGUAGE_COMMENT_QUANTILES_SQL, True),
     ("first_review_by_reviewer_type", R.FIRST_REVIEW_BY_REVIEWER_TYPE_SQL, True),
     ("review_rounds_by_language", R.REVIEW_ROUNDS_BY_LANGUAGE_SQL, True),
+    ("merge_days_by_size_band", C.MERGE_DAYS_BY_SIZE_BAND_SQL, True),
     ("changes_requested_before_merge", R.CHANGES_REQUESTED_BEFORE_MERGE_SQL, True),
     ("approval_to_merge_hours", R.APPROVAL_TO_MERGE_HOURS_SQL, True),
     ("commented_file_extensions", R.COMMENTED_FILE_EXTENSIONS_SQL, True),

@@ -11,7 +11,8 @@ from tests.conftest import data_root
 # a large cluster would run.
 CHECKED = sorted(
     name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-    if fn.__module__ == "prlens.jobs" and not name.startswith(("_", "stream_", "report_suite", "write_", "merge_")))
+    if fn.__module__ == "prlens.jobs" and not name.startswith(("_", "stream_", "report_suite", "write_"))
+    and name != "merge_latest_snapshots")
 
 
 def plan_text(df) -> str:
