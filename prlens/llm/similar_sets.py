@@ -203,16 +203,8 @@ def _join(docs: DataFrame, entries: DataFrame, frequent: int | None) -> tuple[Da
     met = (usual.withColumnRenamed("centre", "a").join(other, "sig").where("a < b")
            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n", "m")).alias("n")))
     near = compared(docs, met.where(F.col("shared") >= (F.floor(F.col("n") / 20) if frequent else 1)).select("a", "b"))
-    # Members of two groups whose centres are too far apart to be linked, yet near enough for some members.
-    members = place.unionByName(place.select(F.col("centre").alias("id"), "centre", F.lit(0.0).alias("radius")).distinct())
-    apart = near.where(~_linked(F.col("distance")) & (F.col("distance") <= 0.75))
-    sides = [members.select(F.col("centre").alias(c), F.col("id").alias(f"{c}_id"), F.col("radius").alias(f"{c}_r")) for c in "ab"]
-    reach = (apart.join(sides[0], "a", "left").join(sides[1], "b", "left")
-             .select(F.coalesce("a_id", "a").alias("a_id"), F.coalesce("b_id", "b").alias("b_id"), "a", "b", "distance",
-                     (F.coalesce("a_r", F.lit(0.0)) + F.coalesce("b_r", F.lit(0.0))).alias("slack"))
-             .where((F.col("distance") <= F.col("slack") + 0.25 + 1e-9) & ((F.col("a_id") != F.col("a")) | (F.col("b_id") != F.col("b"))))
-             .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).where("a < b").distinct())
-    links = (stars.unionByName(near).unionByName(compared(docs, reach)).where(_linked(F.col("distance"))).select("a", "b"))
+    direct = stored(stars.unionByName(near).where(_linked(F.col("distance"))).select("a", "b"), "similar")
+    links = direct.unionByName(_between_members(docs, place, near, _components(direct)))
     if frequent is None:
         return links, None
     hidden = (grouped.join(groups.where(F.col("groups") > frequent).select("sig").distinct(), "sig")
@@ -220,6 +212,38 @@ def _join(docs: DataFrame, entries: DataFrame, frequent: int | None) -> tuple[Da
     return links, stored(hidden, "similar")
 
 
+def _components(links: DataFrame) -> DataFrame:
+    """``(v, component)`` for every id that has a link."""
+    return connected_components(links.select(F.explode(F.array("a", "b")).alias("v")).distinct(),
+                                links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+
+def _between_members(docs: DataFrame, place: DataFrame, near: DataFrame, component: DataFrame) -> DataFrame:
+    """Links between members of groups whose centres are not linked.
+
+    Only groups that no other link has joined yet are looked at, and of them
+    the members whose distances to their centres leave a link possible.
+    """
+    component = stored(component, "similar")
+    for side in "ab":
+        near = near.join(sized(component.toDF(side, f"{side}_component")), side, "left")
+    widest = stored(place.groupBy("centre").agg(F.max("radius").alias("widest")), "similar")
+    apart = near.where(~_linked(F.col("distance")) & (F.coalesce("a_component", "a") != F.coalesce("b_component", "b"))).select("a", "b", "distance")
+    for side in "ab":
+        apart = (apart.join(sized(widest.toDF(side, f"{side}_widest")), side, "left")
+                 .withColumn(f"{side}_widest", F.coalesce(f"{side}_widest", F.lit(0.0))))
+    limit = F.lit(0.25 + 1e-9)
+    apart = stored(apart.where(F.col("distance") <= F.col("a_widest") + F.col("b_widest") + limit), "similar")
+    members = place.select("id", "centre", "radius").unionByName(
+        widest.select(F.col("centre").alias("id"), "centre", F.lit(0.0).alias("radius")))
+    a, b = (members.toDF(f"{side}_id", f"{side}_centre", f"{side}_radius") for side in "ab")
+    first = (apart.join(a, (F.col("a") == F.col("a_centre")) & (F.col("distance") <= F.col("a_radius") + F.col("b_widest") + limit), "left")
+             .withColumns({"a_id": F.coalesce("a_id", "a"), "a_radius": F.coalesce("a_radius", F.lit(0.0))}))
+    both = (first.join(b, (F.col("b") == F.col("b_centre")) & (F.col("distance") <= F.col("a_radius") + F.col("b_radius") + limit), "left")
+            .select(F.least("a_id", F.coalesce("b_id", "b")).alias("a"), F.greatest("a_id", F.coalesce("b_id", "b")).alias("b")))
+    return compared(docs, both.where("a < b").distinct()).where(_linked(F.col("distance"))).select("a", "b")
+
+
 def _rarest_first(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """List entries of whole sets, in order of how many of the sets hold an element."""
     elements = stored(whole_sets(docs, ids).select("id", F.size("elements").alias("n"), F.explode("elements").alias("sig")), "similar")
@@ -243,8 +267,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     if hidden.limit(1).count():
         links = links.unionByName(_join(docs, _rarest_first(docs, hidden), None)[0])
     links = stored(links.distinct(), "similar")
-    nodes = links.select(F.explode(F.array("a", "b")).alias("v")).distinct()
-    component = connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    component = _components(links)
     labelled = classes.join(component, classes["first"] == component["v"], "left").select(
         "key", "n", F.coalesce("component", "first").alias("component_id"))
     return (sets.select("doc_id", "n", "key").join(labelled, ["key", "n"], "left")
