@@ -14,9 +14,9 @@ from prlens.session import scratch_path
 # Word separators: space and the ASCII controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# A side of a join is sent to every executor only up to this many (narrow)
-# rows; beyond it the join shuffles both sides.
-BROADCAST_ROWS = 400_000
+# A side of a join is sent to every executor only if it holds at most this many
+# values (some 10 to 40 bytes each); beyond it the join shuffles both sides.
+BROADCAST_VALUES = 1_000_000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -34,9 +34,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sized(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored, narrow frame for broadcast if it has at most ``rows`` rows."""
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+def sized(df: DataFrame, values: str = "1", most: int = BROADCAST_VALUES) -> DataFrame:
+    """Mark a stored frame for broadcast if it holds at most ``most`` values.
+
+    ``values`` is the SQL count of values in a row: 1 for narrow rows, the
+    size of its array for a row that carries one.
+    """
+    held = df.agg(F.sum(F.expr(values))).first()[0] or 0
+    return F.broadcast(df) if held <= most else df
 
 
 def byte_views(column: pa.Array) -> Iterator[np.ndarray]:

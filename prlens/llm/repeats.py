@@ -173,7 +173,7 @@ def _sorted_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _with_bytes(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     """Fetch the bytes around the anchor of one context of each kind."""
     wanted = stored(kinds.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("gram", "kind", "at", "first", "last")).alias("parts")), "repeats")
-    source = _texts(docs).join(sized(wanted), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("text", "parts")
+    source = _texts(docs).join(sized(wanted, "size(parts)"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("text", "parts")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -194,7 +194,7 @@ def _with_bytes(docs: DataFrame, kinds: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, spans)``: the byte ranges of each text that repeats cover, not merged."""
+    """``(doc_id, text_key, spans)``: the byte ranges of each text that repeats cover."""
     contexts = stored(filed(docs), "repeats")
     kinds = stored(contexts.groupBy("gram", "kind").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_key", "at", "first", "last")).alias("one")), "repeats")
     shared = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
@@ -203,9 +203,26 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
               .mapInArrow(_sorted_shards, "gram long, kind long, low long, high long"))
     copied = kinds.where("copies > 1").select("gram", "kind", (F.col("one.at") - F.col("one.last")).alias("low"), (F.col("one.at") - F.col("one.first")).alias("high"))
     ranges = stored(partly.unionByName(copied).groupBy("gram", "kind").agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "repeats")
-    return stored(contexts.join(sized(ranges), ["gram", "kind"])
-                  .select("doc_id", "text_key", F.inline(F.expr(f"transform(ranges, r -> struct(at - r.high AS start, at - r.low + {LENGTH} AS stop))")))
-                  .groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")), "repeats")
+    spans = (contexts.join(sized(ranges, "size(ranges)"), ["gram", "kind"])
+             .select("doc_id", "text_key", F.inline(F.expr(f"transform(ranges, r -> struct(at - r.high AS start, at - r.low + {LENGTH} AS stop))")))
+             .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
+    return stored(spans.mapInArrow(_merged, spans.schema), "repeats")
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join sorted ranges that touch or overlap."""
+    for batch in batches:
+        flat, sizes = batch.column(2).flatten(), batch.column(2).value_lengths().to_numpy()
+        start, stop = (flat.field(i).to_numpy() for i in range(2))
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        # Shifting each row beyond the one before it keeps ranges of different rows apart.
+        shift = row * (int(stop.max(initial=0)) + 2)
+        reach = np.maximum.accumulate(stop + shift) if len(stop) else stop
+        first = np.flatnonzero(np.concatenate([[True], (start + shift)[1:] > reach[:-1]])) if len(stop) else np.empty(0, int)
+        last = np.append(first[1:], len(stop)) - 1 if len(first) else first
+        steps = np.concatenate([[0], np.cumsum(np.bincount(row[first], minlength=len(sizes)))]).astype(np.int32)
+        joined = pa.StructArray.from_arrays([pa.array(start[first]), pa.array((reach - shift)[last])], ["start", "stop"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.ListArray.from_arrays(pa.array(steps), joined)], batch.schema.names)
 
 
 def _covered(length: int, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -219,8 +236,8 @@ def _apply(docs: DataFrame, result: str, make) -> DataFrame:
     """Call ``make(text bytes, covered mask)`` for each row; null texts are empty."""
     columns = docs.columns
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    spans = repeated_spans(docs).toDF("_doc_id", "_key", "_spans")
-    source = keyed.join(sized(spans), (keyed["doc_id"] == spans["_doc_id"]) & (keyed["_text_key"] == spans["_key"]), "left").select(*columns, "_spans")
+    spans = repeated_spans(docs).toDF("_of_id", "_of_text", "_spans")
+    source = keyed.join(sized(spans, "size(_spans)"), (keyed["doc_id"] == spans["_of_id"]) & (keyed["_text_key"] == spans["_of_text"]), "left").select(*[keyed[c] for c in columns], spans["_spans"])
     at = columns.index("text")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
