@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
+
 # An ISO-8601 date-time with seconds, optional fraction and optional offset.
 ISO_INSTANT_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
@@ -22,8 +24,12 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
 def parse_instant(text: Column) -> Column:
-    """ISO-8601 text to a timestamp; null, empty or malformed text gives null."""
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text))
+    """ISO-8601 text to a timestamp; null, empty or malformed text gives null.
+
+    Text without an offset is UTC, whatever the session's time zone is.
+    """
+    zoned = F.when(text.rlike(_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(zoned))
 
 
 def instant(df: DataFrame, name: str) -> Column:
@@ -34,7 +40,7 @@ def instant(df: DataFrame, name: str) -> Column:
         return parse_instant(column)
     if isinstance(data_type, T.TimestampNTZType):
         # Wall-clock values are taken to be UTC.
-        return F.to_utc_timestamp(column.cast("timestamp"), F.current_timezone())
+        return F.from_utc_timestamp(column.cast("timestamp"), F.current_timezone())
     return column
 
 

@@ -279,6 +279,11 @@ def bot_review_share_by_language(spark: SparkSession, root: str) -> DataFrame:
     return reviews.bot_review_share_by_language(t["pull_request"], t["repository"], t["pr_reviews"])
 
 
+def bot_review_share_by_month(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW_FULL)
+    return reviews.bot_review_share_by_month(t["pull_request"], t["pr_reviews"])
+
+
 def approx_distinct_reviewers_by_language(spark: SparkSession, root: str) -> DataFrame:
     prs, repos, revs, comments = _review_tables(spark, root)
     return reviews.approx_distinct_reviewers_by_language(comments, revs, prs, repos)

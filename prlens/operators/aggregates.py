@@ -35,7 +35,9 @@ def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Colu
     two different rows collide with probability about 2^-128.
     """
     names = list(columns) if columns is not None else df.columns
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in names])), 256)
+    exact = {"timestamp": F.unix_micros, "timestamp_ntz": lambda c: c.cast("string")}  # JSON keeps milliseconds only
+    values = [exact.get(df.schema[c].dataType.typeName(), lambda c: c)(F.col(c)).alias(c) for c in names]
+    return F.sha2(F.to_json(F.struct(*values)), 256)
 
 
 def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:

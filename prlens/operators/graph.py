@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(v, component)``: the smallest vertex id of each undirected component.
 
     Min-label propagation with pointer jumping: each round every vertex takes
@@ -30,7 +30,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
         .repartition(parts, "src").checkpoint())
     labels = vertices.select("v", F.col("v").alias("label")).repartition(parts, "v").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         sent = (both.join(labels, both["src"] == labels["v"])
                 .select(F.col("dst").alias("v"), "label"))
         smallest = labels.unionByName(sent).groupBy("v").agg(F.min("label").alias("label"))
@@ -47,7 +47,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-10, max_rounds: int = 10_000) -> DataFrame:
+             tolerance: float = 1e-10) -> DataFrame:
     """``(v, score)``: PageRank with uniform teleport and dangling mass spread evenly.
 
     Every vertex starts at ``1/N``. Each round a vertex receives
@@ -73,7 +73,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                      F.lit(1.0 / n).alias("score"))
              .repartition(parts, "v").checkpoint())
     dangling_mass = state.where("dangling").agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         received = (weighted.join(state.select(F.col("v").alias("src"), "score"), "src")
                     .groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling_mass / n

@@ -16,20 +16,19 @@ from prlens.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from prlens.functions.text import contains_any, fold_case
 
 
+TEXT_PARTITIONS = "spark.prlens.textPartitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer tasks.
+    """Deal ``df`` over as many tasks as the session setting ``spark.prlens.textPartitions`` says.
 
-    Phrase matching is the costly step; a table stored as one large row group
-    would otherwise be searched by a single task. Inputs already split into
-    more partitions than cores (the usual case for large tables) are left
-    as they are, so no shuffle is added.
+    Phrase matching is the costly step, and a table stored as one large row
+    group is searched by a single task. Set it for such tables; unset, rows
+    stay where the scan puts them and no shuffle is added. Streams are left
+    as they are.
     """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    tasks = df.sparkSession.conf.get(TEXT_PARTITIONS, None)
+    return df.repartition(int(tasks)) if tasks and not df.isStreaming else df
 
 
 def flag_name(field: str, category: str) -> str:

@@ -15,7 +15,7 @@ from prlens.functions.time import (MICROS_PER_DAY, MICROS_PER_SECOND, instant, m
                                    utc_date, utc_month, utc_week)
 from prlens.operators.snapshot import latest_snapshot
 from prlens.plans import duckdb_sql as _q
-from prlens.plans.common import pr_facts
+from prlens.plans.common import PR_FACT_COLUMNS, pr_facts
 from prlens.plans.languages import known_languages
 
 # The coding agents of the dataset, as pivot columns (lower-cased names).
@@ -73,6 +73,14 @@ def author_pr_summary(prs: DataFrame) -> DataFrame:
     )
 
 
+def _latest_facts(all_prs: DataFrame) -> DataFrame:
+    """Latest snapshots of the columns behind ``pr_facts``: titles and bodies are not read.
+
+    Among different rows tied on the version, the greatest of these columns wins.
+    """
+    return latest_snapshot(all_prs.select("id", "updated_at", *(c for c in PR_FACT_COLUMNS if c != "id")))
+
+
 def monthly_pr_volume(all_prs: DataFrame) -> DataFrame:
     """Pull requests opened and merged per agent and UTC month (latest snapshots).
 
@@ -80,7 +88,7 @@ def monthly_pr_volume(all_prs: DataFrame) -> DataFrame:
     'merged' event in its merge month; one pass explodes both and one
     aggregate counts them.
     """
-    facts = pr_facts(latest_snapshot(all_prs)).where(F.col("agent").isNotNull())
+    facts = pr_facts(_latest_facts(all_prs)).where(F.col("agent").isNotNull())
     events = F.explode(F.array(
         F.struct(utc_month(F.col("created")).alias("month"), F.lit(1).alias("o"), F.lit(0).alias("m")),
         F.struct(utc_month(F.col("merged")).alias("month"), F.lit(0).alias("o"), F.lit(1).alias("m")),
@@ -146,7 +154,7 @@ def approx_merge_days_quantiles(all_prs: DataFrame, accuracy: int = 10_000) -> D
     ``percentile_approx`` keeps a bounded sketch per agent; its rank error is
     at most ``1 / accuracy`` of the group size and it returns observed values.
     """
-    facts = (pr_facts(latest_snapshot(all_prs))
+    facts = (pr_facts(_latest_facts(all_prs))
              .where(F.col("agent").isNotNull() & F.col("is_merged") & F.col("merge_micros").isNotNull()))
     q = F.percentile_approx(_days(), [0.5, 0.9], accuracy)
     return (facts.groupBy("agent")
@@ -185,10 +193,13 @@ def _agent_language_rows(prs: DataFrame, repos: DataFrame) -> DataFrame:
 def agent_language_matrix(prs: DataFrame, repos: DataFrame, agents=AGENTS) -> DataFrame:
     """Pull requests per language (rows) and agent (columns), with a row total.
 
-    The agent list is fixed, so the pivot needs no extra pass to find its
-    columns.
+    The columns are ``agents``, so the pivot needs no extra pass to find them.
+    A pull request of any other agent fails the query rather than going
+    uncounted.
     """
-    rows = _agent_language_rows(prs, repos).withColumn("_agent", F.lower("agent"))
+    name = F.lower("agent")
+    known = F.when(name.isin(*agents), name).otherwise(F.raise_error(F.concat(F.lit("no column for agent "), name)))
+    rows = _agent_language_rows(prs, repos).withColumn("_agent", known)
     pivoted = rows.groupBy("language").pivot("_agent", list(agents)).agg(F.count(F.lit(1)))
     filled = [F.coalesce(F.col(a), F.lit(0)).cast("long").alias(a) for a in agents]
     out = pivoted.select("language", *filled)
@@ -227,7 +238,7 @@ def stars_band(stars: F.Column) -> F.Column:
 def stars_band_merge_rate(all_prs: DataFrame, all_repos: DataFrame) -> DataFrame:
     """Merge rate of all pull requests (latest snapshots) by repository star band."""
     bands = all_repos.select(F.col("id").alias("repo_id"), stars_band(F.col("stars")).alias("band"))
-    facts = pr_facts(latest_snapshot(all_prs)).join(bands, "repo_id")
+    facts = pr_facts(_latest_facts(all_prs)).join(bands, "repo_id")
     return (facts.groupBy("band")
             .agg(F.count(F.lit(1)).alias("prs"), F.count_if("is_merged").alias("merged"))
             .withColumn("merge_rate", ratio(F.col("merged"), F.col("prs"))))

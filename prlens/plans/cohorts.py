@@ -71,8 +71,10 @@ def sar_tagged_rows(details: DataFrame, prs: DataFrame, comments: DataFrame,
     com = tag_field(comments, "body", "comment",
                     [F.col("id").alias("_comment_id"), F.col("body").alias("comment_body")],
                     lexicon)
-    joined = (rows.join(pr, rows["pr_id"] == pr["_pr_id"], "left")
-              .join(com, rows["pr_id"] == com["_comment_id"], "left"))
+    # Pull requests and comments meet first, so the details, of which a few
+    # pull requests hold many, take part in one join that Spark can split.
+    about = pr.join(com, pr["_pr_id"] == com["_comment_id"], "full").withColumn("_about", F.coalesce("_pr_id", "_comment_id"))
+    joined = rows.join(about, rows["pr_id"] == about["_about"], "left")
     return joined.select(
         "pr_id", "sha", "message", "title", "body", "agent", "comment_body",
         *combine_flags(FIELDS, lexicon, ROW_LOCATIONS),

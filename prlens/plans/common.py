@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from prlens.functions.time import epoch_micros, instant
 
 
+# What pr_facts reads.
+PR_FACT_COLUMNS = ("id", "agent", "user", "user_id", "repo_id", "created_at", "merged_at")
+
+
 def pr_facts(prs: DataFrame, *extra: str) -> DataFrame:
     """One row per pull-request row with parsed instants and merge facts.
 

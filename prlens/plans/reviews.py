@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from prlens.functions.numeric import ratio
 from prlens.functions.text import file_extension, word_count
-from prlens.functions.time import MICROS_PER_HOUR, elapsed_hours, instant
+from prlens.functions.time import MICROS_PER_HOUR, elapsed_hours, instant, utc_month
 from prlens.operators.joins import attach_comment_counts, review_pr_links
 from prlens.operators.projections import fill_missing_counts
 from prlens.operators.ranking import top_k
@@ -88,7 +88,7 @@ def _distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
     from prlens.operators.aggregates import row_fingerprint
 
     return (reviews.select(*columns, row_fingerprint(reviews).alias("_row"))
-            .dropDuplicates(["_row"]).drop("_row"))
+            .distinct().drop("_row"))
 
 
 def review_state_counts(prs: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -295,6 +295,18 @@ def bot_review_share_by_language(prs: DataFrame, repos: DataFrame, reviews: Data
     return agg.withColumn("bot_share", ratio(F.col("bot_reviews"), F.col("reviews")))
 
 
+def bot_review_share_by_month(prs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews of curated pull requests per agent and UTC month, and the share bots wrote.
+
+    A review stored twice counts once; months are those of the submission.
+    """
+    agents = prs.where(F.col("agent").isNotNull()).select(F.col("id").alias("pr_id"), "agent")
+    dated = reviews.withColumn("month", utc_month(instant(reviews, "submitted_at"))).where(F.col("month").isNotNull())
+    return (_distinct_reviews(dated, "pr_id", "user_type", "month").join(agents, "pr_id").groupBy("agent", "month")
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("user_type") == "Bot").alias("bot_reviews"))
+            .withColumn("bot_share", ratio(F.col("bot_reviews"), F.col("reviews"))))
+
+
 def review_turnaround_by_language(prs: DataFrame, repos: DataFrame, reviews: DataFrame) -> DataFrame:
     """Hours from creation to first review per repository language.
 
@@ -553,6 +565,14 @@ JOIN repository r ON r.id = p.repo_id
 WHERE r.language IS NOT NULL GROUP BY r.language
 """
 
+BOT_REVIEW_SHARE_BY_MONTH_SQL = """
+SELECT p.agent, date_trunc('month', timezone('UTC', x.submitted_at))::DATE AS month, count(*) AS reviews,
+       count(*) FILTER (WHERE x.user_type = 'Bot') AS bot_reviews,
+       (count(*) FILTER (WHERE x.user_type = 'Bot'))::DOUBLE / count(*) AS bot_share
+FROM (SELECT DISTINCT * FROM pr_reviews) x JOIN pull_request p ON p.id = x.pr_id
+WHERE p.agent IS NOT NULL AND x.submitted_at IS NOT NULL GROUP BY 1, 2
+"""
+
 COMMENTERS_BY_LANGUAGE_SQL = f"""
 SELECT r.language, count(*) AS comments, count(DISTINCT c."user") AS commenters
 FROM pr_review_comments c JOIN ({_LINKS_SQL}) l ON l.review_id = c.pull_request_review_id

@@ -29,6 +29,7 @@ CASES = [
     ("commented_file_extensions", R.COMMENTED_FILE_EXTENSIONS_SQL, True),
     ("comment_words_bot_vs_human", R.COMMENT_WORDS_BOT_VS_HUMAN_SQL, True),
     ("language_review_coverage", R.LANGUAGE_REVIEW_COVERAGE_SQL, False),
+    ("bot_review_share_by_month", R.BOT_REVIEW_SHARE_BY_MONTH_SQL, False),
     ("bot_review_share_by_language", R.BOT_REVIEW_SHARE_BY_LANGUAGE_SQL, False),
     ("pr_language", A.PR_LANGUAGE_SQL, False),
     ("pr_merge_times", A.PR_MERGE_TIMES_SQL, False),
