@@ -43,7 +43,12 @@ _SALT = np.random.default_rng(99).integers(1, 2**63, 4, np.uint64) | np.uint64(1
 
 
 def anchors(text: np.ndarray) -> np.ndarray:
-    """Rows (gram, kind, at, first, last): runs of strings that start at first .. last and share the anchor at ``at``."""
+    """Rows (gram, kind, at, first, last, copies, more), one per context.
+
+    The strings that start at first .. last share the anchor at ``at``. In a
+    text that repeats itself, equal contexts follow each other; they are one
+    row with their number, and ``more`` is how far the others reach beyond it.
+    """
     found = []
     for begin in range(0, len(text) - LENGTH + 1, SEGMENT):
         part = text[begin:begin + SEGMENT + LENGTH - 1]
@@ -69,7 +74,12 @@ def anchors(text: np.ndarray) -> np.ndarray:
         gram = _mix((sums[at + GRAM] - sums[at]) * back[at])
         kind = _mix((sums[last + LENGTH] - sums[first]) * back[first] + (at - first).astype(np.uint64) * _SALT[0] + (last - first).astype(np.uint64) * _SALT[1])
         found.append(np.stack([gram.view(np.int64), kind.view(np.int64), at + begin, first + begin, last + begin]))
-    return np.concatenate(found, axis=1) if found else np.empty((5, 0), np.int64)
+    if not found:
+        return np.empty((7, 0), np.int64)
+    rows = np.concatenate(found, axis=1)
+    new = np.flatnonzero(np.concatenate([[True], (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)]))
+    end = np.append(new[1:], rows.shape[1])
+    return np.concatenate([rows[:, new], [end - new, rows[4, end - 1] - rows[4, new]]])
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def filed(docs: DataFrame) -> DataFrame:
     """All contexts of all texts, without their bytes."""
-    names = ["gram", "kind", "at", "first", "last"]
+    names = ["gram", "kind", "at", "first", "last", "copies", "more"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -196,7 +206,7 @@ def _with_bytes(docs: DataFrame, kinds: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_key, spans)``: the byte ranges of each text that repeats cover."""
     contexts = stored(filed(docs), "repeats")
-    kinds = stored(contexts.groupBy("gram", "kind").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_key", "at", "first", "last")).alias("one")), "repeats")
+    kinds = stored(contexts.groupBy("gram", "kind").agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "text_key", "at", "first", "last")).alias("one")), "repeats")
     shared = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
     varied = kinds.join(shared, "gram", "left_semi").select("gram", "kind", "one.*")
     partly = (_with_bytes(docs, varied).repartition("gram").sortWithinPartitions("gram")
@@ -204,7 +214,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copied = kinds.where("copies > 1").select("gram", "kind", (F.col("one.at") - F.col("one.last")).alias("low"), (F.col("one.at") - F.col("one.first")).alias("high"))
     ranges = stored(partly.unionByName(copied).groupBy("gram", "kind").agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "repeats")
     spans = (contexts.join(sized(ranges, "size(ranges)"), ["gram", "kind"])
-             .select("doc_id", "text_key", F.inline(F.expr(f"transform(ranges, r -> struct(at - r.high AS start, at - r.low + {LENGTH} AS stop))")))
+             .select("doc_id", "text_key", F.inline(F.expr(f"transform(ranges, r -> struct(at - r.high AS start, at - r.low + more + {LENGTH} AS stop))")))
              .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
     return stored(spans.mapInArrow(_merged, spans.schema), "repeats")
 

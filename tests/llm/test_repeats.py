@@ -39,11 +39,18 @@ def test_long_texts_are_cut_in_segments_without_loss(spark, monkeypatch):
     monkeypatch.setattr(repeats, "SEGMENT", 300)
     rng = np.random.default_rng(1)
     text = rng.integers(97, 123, 3000, np.uint8)
-    gram, kind, at, first, last = repeats.anchors(text)
+    gram, kind, at, first, last, copies, more = repeats.anchors(text)
     assert np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)]).tolist() == list(range(2601))
+    assert (copies == 1).all() and (more == 0).all()
     assert ((at >= last) & (at <= first + repeats.REACH)).all()
 
 
+def test_equal_contexts_in_a_row_are_one():
+    text = np.frombuffer(b"all the same words " * 500, np.uint8)
+    found = repeats.anchors(text)
+    assert found.shape[1] < 10 and (found[4] - found[3] + found[6] + 1).sum() == len(text) - 399
+
+
 def test_cut_texts_keep_columns_rows_and_whole_characters(spark):
     schema = "text string, doc_id long, start int, spans string, _key int"
     long = "é" * 300
