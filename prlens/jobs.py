@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prlens.plans import activity, churn, cohorts, graphs, languages, quality, reviews, threads
+from prlens.plans import activity, churn, cohorts, graphs, languages, quality, reviews, study, threads
 from prlens.sources.tables import REQUIRED_COLUMNS, read_tables
 
 PR = REQUIRED_COLUMNS["pull_request"]
@@ -558,14 +558,14 @@ def stream_review_comments_by_language(spark: SparkSession, root: str) -> DataFr
 
 
 def stream_hourly_comment_volume(spark: SparkSession, root: str) -> DataFrame:
+    from prlens.sources import versioned
     from prlens.streaming import jobs as S
 
     base = _stream_dirs(spark, "stream_hourly_comment_volume")
     _read(spark, root, pr_comments=COMMENT + ("user", "user_type", "created_at"))
     S.stream_hourly_comment_volume(S.table_stream(spark, root, "pr_comments"),
-                                   f"{base}/out", f"{base}/state", f"{base}/checkpoint")
-    S.flush_hourly(spark, f"{base}/out", f"{base}/state")
-    return S.hourly_result(spark, f"{base}/out")
+                                   f"{base}/table", f"{base}/checkpoint")
+    return S.hourly_volume(versioned.read_latest(spark, f"{base}/table", S.HOURLY_SCHEMA))
 
 
 def stream_sar_agent_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -580,6 +580,39 @@ def stream_sar_agent_summary(spark: SparkSession, root: str) -> DataFrame:
     return versioned.read_latest(spark, f"{base}/table", schema).orderBy("agent", "is_sar")
 
 
+# --- whole pull requests compared ----------------------------------------------
+
+def write_pr_study_table(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the wide per-pull-request table to the new folder ``path``; return it as stored."""
+    prs, repos, revs, review_comments = _review_tables(spark, root)
+    details, _, comments = _cohort_tables(spark, root)
+    table = study.pr_study_table(prs, repos, revs, review_comments, comments, details)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def pr_study_table(spark: SparkSession, root: str) -> DataFrame:
+    from prlens.session import scratch_path
+
+    return write_pr_study_table(spark, root, scratch_path(spark, "pr_study_table"))
+
+
+def merge_chance_by_age(spark: SparkSession, root: str) -> DataFrame:
+    details, _, comments = _cohort_tables(spark, root)
+    prs = _read(spark, root, pull_request=PR_FULL)["pull_request"]
+    return study.merge_chance_by_age(prs, details, comments)
+
+
+def merge_odds_model(spark: SparkSession, root: str) -> DataFrame:
+    details, prs, comments = _cohort_tables(spark, root)
+    return study.merge_odds_model(prs, _read(spark, root, repository=REPO)["repository"], details, comments)
+
+
+def sar_time_comparison(spark: SparkSession, root: str) -> DataFrame:
+    details, prs, comments = _cohort_tables(spark, root)
+    return study.sar_time_comparison(prs, details, comments, _read(spark, root, pr_reviews=REVIEW)["pr_reviews"])
+
+
 # --- jobs that write their results --------------------------------------------
 
 RANKING_VALUES = {

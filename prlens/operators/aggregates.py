@@ -98,7 +98,8 @@ def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     first number and size are aggregated, and only the two order statistics
     each quantile needs are fetched back by their (unique) number. ``tiebreak``
     names a column that keeps a group whose values are all equal from
-    landing in a single range partition.
+    landing in a single range partition. ``df`` is read right away: checkpoint
+    it first if the caller aggregates it as well, so it is computed once.
     """
     from prlens.operators.ranking import global_row_number
 

@@ -93,7 +93,8 @@ def merge_days_by_size_band(prs: DataFrame, details: DataFrame) -> DataFrame:
     sizes = pr_churn(prs, details).select(
         "pr_id", lines_band(F.col("additions") + F.col("deletions")).alias("band"))
     merged = (facts.join(sizes, "pr_id")
-              .withColumn("days", F.col("merge_micros") / float(MICROS_PER_DAY)))
+              .withColumn("days", F.col("merge_micros") / float(MICROS_PER_DAY))
+              .checkpoint())
     stats = merged.groupBy("agent", "band").agg(
         F.count(F.lit(1)).alias("merged_prs"),
         mean_days(F.col("merge_micros")).alias("avg_merge_days"))

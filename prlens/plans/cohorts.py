@@ -50,9 +50,9 @@ def summary_columns(lexicon: Lexicon = DEFAULT_LEXICON) -> list[str]:
 
 
 def _tagged_prs(prs: DataFrame, lexicon: Lexicon, *text: str) -> DataFrame:
-    """Pull-request facts with title and body flags (and optional raw texts)."""
-    facts = pr_facts(prs, "title", "body")
-    keep = [c for c in facts.columns if c not in ("title", "body")] + list(text)
+    """Pull-request facts with title and body flags (and optional stored columns)."""
+    facts = pr_facts(prs, *dict.fromkeys(("title", "body", *text)))
+    keep = [c for c in facts.columns if c not in ("title", "body", *text)] + list(text)
     return tag_fields(facts, {"title": "title", "body": "body"}, keep, lexicon)
 
 
@@ -151,18 +151,19 @@ def comment_join_key_comparison(details: DataFrame, comments: DataFrame) -> Data
 # --- pull-request grain -------------------------------------------------------
 
 def pr_flag_frame(prs: DataFrame, details: DataFrame, comments: DataFrame,
-                  lexicon: Lexicon = DEFAULT_LEXICON, sar_name: str = "is_sar") -> DataFrame:
-    """One row per pull-request row: facts plus category and location flags.
+                  lexicon: Lexicon = DEFAULT_LEXICON, sar_name: str = "is_sar",
+                  extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per pull-request row: facts, ``extra`` stored columns, category and location flags.
 
     Commit messages and discussion comments (by ``pr_id``) are reduced to one
     row of ``bool_or`` flags per pull request before joining.
     """
-    pr = _tagged_prs(prs, lexicon)
+    pr = _tagged_prs(prs, lexicon, *extra)
     commit = tag_field_any(details, "message", "commit", "pr_id", lexicon)
     comment = tag_field_any(comments, "body", "comment", "pr_id", lexicon)
     joined = pr.join(commit, "pr_id", "left").join(comment, "pr_id", "left")
     facts = [c for c in pr_facts(prs).columns]
-    return joined.select(*facts, *combine_flags(FIELDS, lexicon, PR_LOCATIONS, sar_name))
+    return joined.select(*facts, *extra, *combine_flags(FIELDS, lexicon, PR_LOCATIONS, sar_name))
 
 
 def pr_sar_flags(prs: DataFrame, details: DataFrame, comments: DataFrame,
@@ -250,7 +251,8 @@ def sar_merge_days_by_language(prs: DataFrame, repos: DataFrame, details: DataFr
     frame = (pr_flag_frame(prs, details, comments, lexicon)
              .join(known_languages(repos), "repo_id")
              .select("pr_id", "language", "is_sar", "is_merged",
-                     F.when(F.col("is_merged"), F.col("merge_micros")).alias("micros")))
+                     F.when(F.col("is_merged"), F.col("merge_micros")).alias("micros"))
+             .checkpoint())
     days = F.col("micros") / float(MICROS_PER_DAY)
     agg = frame.groupBy("language", "is_sar").agg(
         F.count(F.lit(1)).alias("prs"),

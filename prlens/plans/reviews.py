@@ -205,7 +205,8 @@ def review_rounds_by_language(prs: DataFrame, repos: DataFrame, reviews: DataFra
               .groupBy("pr_id").agg(F.count_distinct("review_id").alias("rounds")))
     per_pr = (merged.join(rounds, "pr_id", "left")
               .select("pr_id", "language",
-                      F.coalesce("rounds", F.lit(0)).cast("long").alias("rounds")))
+                      F.coalesce("rounds", F.lit(0)).cast("long").alias("rounds"))
+              .checkpoint())
     stats = per_pr.groupBy("language").agg(
         F.count(F.lit(1)).alias("merged_prs"),
         F.count_if(F.col("rounds") > 0).alias("prs_with_changes"),
@@ -325,7 +326,8 @@ def review_turnaround_by_language(prs: DataFrame, repos: DataFrame, reviews: Dat
     micros = F.unix_micros("first_review") - F.unix_micros("created")
     timed = (pr.join(first_reviews(reviews), "pr_id", "left")
              .select("pr_id", "language", micros.alias("micros"),
-                     (micros / float(MICROS_PER_HOUR)).alias("hours")))
+                     (micros / float(MICROS_PER_HOUR)).alias("hours"))
+             .checkpoint())
     counts = timed.groupBy("language").agg(
         F.count(F.lit(1)).alias("prs"),
         F.count("hours").alias("reviewed_prs"),
@@ -360,7 +362,8 @@ def first_review_by_reviewer_type(prs: DataFrame, reviews: DataFrame) -> DataFra
     timed = (pr.join(first, "pr_id")
              .select("pr_id", "agent", "user_type", micros.alias("micros"))
              .where(F.col("micros").isNotNull())
-             .withColumn("hours", F.col("micros") / float(MICROS_PER_HOUR)))
+             .withColumn("hours", F.col("micros") / float(MICROS_PER_HOUR))
+             .checkpoint())
     stats = timed.groupBy("agent", "user_type").agg(
         F.count(F.lit(1)).alias("prs"),
         (F.sum(F.col("micros").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1))
@@ -390,7 +393,7 @@ def language_comment_quantiles(prs: DataFrame, repos: DataFrame, reviews: DataFr
     per_pr = (links.join(per_review, links["review_id"] == per_review["pull_request_review_id"])
               .groupBy("pr_id").agg(F.sum("n").alias("comments")))
     pr = prs.select(F.col("id").alias("pr_id"), "repo_id").join(known_languages(repos), "repo_id")
-    counted = pr.join(per_pr, "pr_id").select("pr_id", "language", "comments")
+    counted = pr.join(per_pr, "pr_id").select("pr_id", "language", "comments").checkpoint()
     stats = counted.groupBy("language").agg(
         F.count(F.lit(1)).alias("reviewed_prs"),
         F.avg("comments").alias("avg_comments"),

@@ -4,12 +4,12 @@ Streaming jobs that keep a table current (upserts, running totals) write the
 whole new state of the table as version ``N`` when micro-batch ``N`` ends,
 computed from version ``N - 1`` and the batch. A replayed batch (after a
 restart from the stream checkpoint) starts again from version ``N - 1`` and
-rewrites version ``N`` identically, so no row is applied twice.
+computes version ``N`` anew, so no row is applied twice.
 
-A version becomes visible only after its files are committed: a small
-commit marker ``_commits/v=N`` is written after the data, and readers take
-the newest marked version. Markers are never rewritten except by a replay of
-the same batch, so a reader always finds a complete version.
+Every attempt to write a version has a folder of its own. It becomes visible
+only when a small commit marker, written after the data, names it; neither
+folders nor markers are ever overwritten. So a reader always finds a complete
+version, also while a batch is replayed or after a replay broke off.
 
 A running job may drop the versions it wrote itself once two newer versions
 exist (``VersionCleaner``); versions written by earlier runs are left alone.
@@ -19,16 +19,31 @@ Parquet equivalent of ``MERGE INTO``.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS = "_commits"
+_MARKER = "version long, attempt string"
+
+
+def _data_path(path: str, version: int, attempt: str) -> str:
+    return f"{path.rstrip('/')}/v={version:012d}-{attempt}"
+
 
+def _marker_path(path: str, version: int, attempt: str) -> str:
+    return f"{path.rstrip('/')}/_commits/v={version:012d}-{attempt}"
 
-def version_path(path: str, version: int) -> str:
-    return f"{path.rstrip('/')}/v={version:012d}"
+
+def _committed(spark: SparkSession, path: str) -> DataFrame | None:
+    """``(version, attempt)`` of every committed attempt, or None before the first."""
+    try:
+        return spark.read.schema(_MARKER).parquet(f"{path.rstrip('/')}/_commits/*")
+    except AnalysisException:
+        return None
 
 
 def read_version(spark: SparkSession, path: str, version: int,
@@ -36,23 +51,26 @@ def read_version(spark: SparkSession, path: str, version: int,
     """Version ``version`` of the table, or an empty table before version 0."""
     if version < 0:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_path(path, version))
+    markers = _committed(spark, path)
+    attempt = None if markers is None else markers.where(F.col("version") == version).agg(F.max("attempt")).first()[0]
+    if not attempt:
+        raise ValueError(f"version {version} of {path} is not committed")
+    return spark.read.schema(schema).parquet(_data_path(path, version, attempt))
 
 
-def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write ``df`` as version ``version``, then mark it committed."""
-    df.write.mode("overwrite").parquet(version_path(path, version))
-    marker = df.sparkSession.createDataFrame([(version,)], "version long").coalesce(1)
-    marker.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{_COMMITS}/v={version:012d}")
+def write_version(df: DataFrame, path: str, version: int) -> str:
+    """Write ``df`` as version ``version``, then mark it committed; return the attempt's name."""
+    attempt = uuid.uuid4().hex
+    df.write.parquet(_data_path(path, version, attempt))
+    marker = df.sparkSession.createDataFrame([(version, attempt)], _MARKER).coalesce(1)
+    marker.write.parquet(_marker_path(path, version, attempt))
+    return attempt
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """Number of the newest committed version, or None before the first."""
-    try:
-        markers = spark.read.parquet(f"{path.rstrip('/')}/{_COMMITS}")
-    except AnalysisException:
-        return None
-    return markers.agg(F.max("version")).first()[0]
+    markers = _committed(spark, path)
+    return None if markers is None else markers.agg(F.max("version")).first()[0]
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -62,12 +80,16 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def upsert_batch(batch: DataFrame, path: str, version: int, keys: list[str],
-                 schema: T.StructType) -> None:
-    """Version ``version`` = version ``version - 1`` with rows of ``batch`` replacing same keys."""
-    spark = batch.sparkSession
-    previous = read_version(spark, path, version - 1, schema)
-    kept = previous.join(batch.select(*keys).distinct(), keys, "left_anti")
-    write_version(kept.unionByName(batch.select(*schema.fieldNames())), path, version)
+                 schema: T.StructType) -> str:
+    """Version ``version`` = version ``version - 1`` with rows of ``batch`` replacing same keys.
+
+    A null key equals a null key. Returns the attempt's name.
+    """
+    previous = read_version(batch.sparkSession, path, version - 1, schema)
+    changed = batch.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    kept = previous.join(changed, same, "left_anti")
+    return write_version(kept.unionByName(batch.select(*schema.fieldNames())), path, version)
 
 
 class VersionCleaner:
@@ -79,16 +101,16 @@ class VersionCleaner:
 
     def __init__(self, spark: SparkSession, path: str, keep: int = 2):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = path
         self.keep = keep
-        self.written: set[int] = set()
-
-    def wrote(self, version: int) -> None:
-        self.written.add(version)
-        for old in sorted(v for v in self.written if v <= version - self.keep):
-            self._delete(f"{self.path}/{_COMMITS}/v={old:012d}")
-            self._delete(version_path(self.path, old))
-            self.written.discard(old)
+        self.written: list[tuple[int, str]] = []
+
+    def wrote(self, version: int, attempt: str) -> None:
+        self.written.append((version, attempt))
+        for old in [w for w in self.written if w[0] <= version - self.keep]:
+            self._delete(_marker_path(self.path, *old))
+            self._delete(_data_path(self.path, *old))
+            self.written.remove(old)
 
     def _delete(self, target: str) -> None:
         jvm = self.spark.sparkContext._jvm

@@ -93,7 +93,7 @@ def stream_pr_snapshot_upsert(raw: DataFrame, table: str, checkpoint: str,
 
     Each micro-batch merges its rows into the previous version, keeping per
     id the row with the greatest ``updated_at``; the choice does not depend
-    on arrival order, and replaying a batch rewrites the same version.
+    on arrival order, and replaying a batch gives the same version.
     """
     schema = raw.select(*SNAPSHOT_COLUMNS).schema
     cleaner = versioned.VersionCleaner(raw.sparkSession, table)
@@ -102,8 +102,7 @@ def stream_pr_snapshot_upsert(raw: DataFrame, table: str, checkpoint: str,
         spark = batch.sparkSession
         previous = versioned.read_version(spark, table, batch_id - 1, schema)
         merged = latest_snapshot(previous.unionByName(batch.select(*SNAPSHOT_COLUMNS)))
-        versioned.write_version(merged, table, batch_id)
-        cleaner.wrote(batch_id)
+        cleaner.wrote(batch_id, versioned.write_version(merged, table, batch_id))
 
     writer = (raw.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -140,8 +139,7 @@ def stream_first_review(reviews: DataFrame, prs: DataFrame, table: str, checkpoi
     cleaner = versioned.VersionCleaner(reviews.sparkSession, table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        versioned.upsert_batch(batch, table, batch_id, ["pr_id"], FIRST_REVIEW_SCHEMA)
-        cleaner.wrote(batch_id)
+        cleaner.wrote(batch_id, versioned.upsert_batch(batch, table, batch_id, ["pr_id"], FIRST_REVIEW_SCHEMA))
 
     writer = (stream.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).outputMode("update"))
@@ -187,15 +185,7 @@ def stream_review_comments_by_language(comments: DataFrame, reviews: DataFrame,
     cleaner = versioned.VersionCleaner(comments.sparkSession, table)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch
-        spark = batch.sparkSession
-        previous = versioned.read_version(spark, table, batch_id - 1, COMMENTER_SCHEMA)
-        # Null logins are a key value of their own, so match keys null-safely.
-        same = (previous["language"] == keyed["language"]) & previous["user"].eqNullSafe(keyed["user"])
-        kept = previous.join(keyed.select("language", "user"), same, "left_anti")
-        versioned.write_version(kept.unionByName(keyed.select(*COMMENTER_SCHEMA.fieldNames())),
-                                table, batch_id)
-        cleaner.wrote(batch_id)
+        cleaner.wrote(batch_id, versioned.upsert_batch(batch, table, batch_id, ["language", "user"], COMMENTER_SCHEMA))
 
     writer = (stream.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).outputMode("update"))
@@ -209,85 +199,59 @@ def commenters_by_language(table_df: DataFrame) -> DataFrame:
 
 # --- hourly discussion volume with late rows ----------------------------------------
 
-PENDING_SCHEMA = T.StructType([
-    T.StructField("hour", T.TimestampType()),
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
     T.StructField("user", T.StringType()),
     T.StructField("comments", T.LongType()),
     T.StructField("bot_comments", T.LongType()),
 ])
-CLOCK_SCHEMA = T.StructType([T.StructField("max_event", T.TimestampType())])
-
+LATENESS_HOURS = 14 * 24
 
-def _emit_hours(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("hour")
-            .agg(F.sum("comments").cast("long").alias("comments"),
-                 F.sum("bot_comments").cast("long").alias("bot_comments"),
-                 F.count("user").alias("commenters"))
-            .select(F.col("hour").alias("window_start"),
-                    (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                    "comments", "bot_comments", "commenters"))
 
-
-def stream_hourly_comment_volume(comments: DataFrame, output: str, state: str, checkpoint: str,
-                                 lateness_hours: int = 14 * 24,
+def stream_hourly_comment_volume(comments: DataFrame, table: str, checkpoint: str,
+                                 lateness_hours: int = LATENESS_HOURS,
                                  trigger: dict | None = None) -> None:
-    """Hourly discussion-comment counts by event time, emitted once final.
-
-    Per micro-batch, rows are counted per ``(hour, login)`` and merged into a
-    pending table of hours still open to late rows. The event-time clock is
-    the latest ``created_at`` seen; an hour is emitted once it ends more than
-    the allowed lateness before the clock, and rows older than that
-    allowance are dropped. ``flush_hourly`` emits the rest at end of input.
-    Emitted hours are written per batch id, so replays overwrite, never add.
+    """Keep discussion-comment counts per ``(hour, login)`` of event time current.
+
+    Spark's watermark drops comments later than the allowance and clears the
+    state of hours they can no longer change. Changed counts replace the old
+    ones in the versioned table, so an hour is never there twice, whenever the
+    stream stops and resumes. ``hourly_volume`` reads the hours from it.
     """
     posted = instant(comments, "created_at")
-    bot = F.coalesce(F.col("user_type") == "Bot", F.lit(False))
-    hour = F.timestamp_micros(F.floor(F.unix_micros(posted) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
-    rows = comments.select(hour.alias("hour"), posted.alias("posted"),
-                           "user", bot.alias("bot"))
-    lateness = F.expr(f"INTERVAL {lateness_hours} HOURS")
-    pending_cleaner = versioned.VersionCleaner(comments.sparkSession, f"{state}/pending")
-    clock_cleaner = versioned.VersionCleaner(comments.sparkSession, f"{state}/clock")
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        pending = versioned.read_version(spark, f"{state}/pending", batch_id - 1, PENDING_SCHEMA)
-        clock = versioned.read_version(spark, f"{state}/clock", batch_id - 1, CLOCK_SCHEMA)
-        old = clock.agg(F.max("max_event").alias("t")).first()["t"]
-        fresh = batch if old is None else batch.where(F.col("posted") >= F.lit(old) - lateness)
-        counted = (fresh.groupBy("hour", "user")
-                   .agg(F.count(F.lit(1)).alias("comments"), F.count_if("bot").alias("bot_comments")))
-        merged = (pending.unionByName(counted).groupBy("hour", "user")
-                  .agg(F.sum("comments").cast("long").alias("comments"),
-                       F.sum("bot_comments").cast("long").alias("bot_comments"))).cache()
-        newest = batch.agg(F.max("posted").alias("t")).first()["t"]
-        now = max([t for t in (old, newest) if t is not None], default=None)
-        if now is None:
-            done, still = merged.limit(0), merged
-        else:
-            final = (F.col("hour") + F.expr("INTERVAL 1 HOUR")) <= F.lit(now) - lateness
-            done, still = merged.where(final), merged.where(~final)
-        _emit_hours(done).write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
-        versioned.write_version(still, f"{state}/pending", batch_id)
-        versioned.write_version(spark.createDataFrame([(now,)], CLOCK_SCHEMA), f"{state}/clock",
-                                batch_id)
-        pending_cleaner.wrote(batch_id)
-        clock_cleaner.wrote(batch_id)
-        merged.unpersist()
-
-    writer = (rows.writeStream.foreachBatch(step)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    run(writer, trigger)
+    counts = (comments.select(posted.alias("posted"), "user", "user_type")
+              .withWatermark("posted", f"{lateness_hours} hours")
+              .groupBy(F.window("posted", "1 hour").alias("hour"), "user")
+              .agg(F.count(F.lit(1)).alias("comments"),
+                   F.count_if(F.col("user_type") == "Bot").alias("bot_comments"))
+              .select(F.col("hour.start").alias("window_start"), "user", "comments", "bot_comments"))
+    cleaner = versioned.VersionCleaner(comments.sparkSession, table)
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        cleaner.wrote(batch_id, versioned.upsert_batch(batch, table, batch_id, ["window_start", "user"], HOURLY_SCHEMA))
 
+    writer = (counts.writeStream.foreachBatch(upsert)
+              .option("checkpointLocation", checkpoint).outputMode("update"))
+    run(writer, trigger)
 
-def flush_hourly(spark: SparkSession, output: str, state: str) -> None:
-    """At end of input, emit every hour still pending."""
-    pending = versioned.read_latest(spark, f"{state}/pending", PENDING_SCHEMA)
-    _emit_hours(pending).write.mode("overwrite").parquet(f"{output}/batch=final")
 
+def hourly_volume(table_df: DataFrame, ended: bool = True,
+                  lateness_hours: int = LATENESS_HOURS) -> DataFrame:
+    """Comments, bot comments and distinct commenters per hour.
 
-def hourly_result(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).drop("batch")
+    While the input goes on (``ended`` false), only hours that ended more than
+    the allowed lateness before the newest one are given: those are final.
+    """
+    hours = (table_df.groupBy("window_start")
+             .agg(F.sum("comments").cast("long").alias("comments"),
+                  F.sum("bot_comments").cast("long").alias("bot_comments"),
+                  F.count("user").alias("commenters"))
+             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                     "comments", "bot_comments", "commenters"))
+    if ended:
+        return hours
+    newest = table_df.agg(F.max("window_start")).first()[0]
+    return hours.where(F.col("window_end") <= F.lit(newest) - F.expr(f"INTERVAL {lateness_hours} HOURS"))
 
 
 # --- cohort summary kept current ------------------------------------------------------
@@ -333,8 +297,7 @@ def stream_sar_agent_summary(details: DataFrame, prs: DataFrame, comments: DataF
                                / float(MICROS_PER_DAY))
                    .withColumn("merge_rate", ratio(F.col("total_merged"), F.col("total_requests")))
                    .select(*summary_columns(lexicon)))
-        versioned.write_version(summary, table, batch_id)
-        cleaner.wrote(batch_id)
+        cleaner.wrote(batch_id, versioned.write_version(summary, table, batch_id))
 
     writer = (totals.writeStream.foreachBatch(publish)
               .option("checkpointLocation", checkpoint).outputMode("complete"))
@@ -345,7 +308,7 @@ __all__ = [
     "table_stream", "run", "hold", "tag_commit_details", "stream_commit_detail_tagging",
     "stream_pr_snapshot_upsert", "stream_first_review", "first_review_result",
     "stream_review_comments_by_language", "commenters_by_language",
-    "stream_hourly_comment_volume", "flush_hourly", "hourly_result", "stream_sar_agent_summary",
+    "stream_hourly_comment_volume", "hourly_volume", "stream_sar_agent_summary",
 ]
 
 

@@ -98,3 +98,11 @@ def test_pagerank_round_leaves_edges_in_place(spark, no_broadcast):
     plan = plan_text(state.join(received, state["v"] == received["dst"], "left"))
     # Only the per-target sums shuffle; edges and state stay in place.
     assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("name", ["sar_merge_days_by_language", "review_turnaround_by_language",
+                                  "first_review_by_reviewer_type", "review_rounds_by_language",
+                                  "language_comment_quantiles", "merge_days_by_size_band"])
+def test_quantiles_and_counts_share_one_computed_input(spark, name):
+    plan = plan_text(getattr(jobs, name)(spark, data_root("sf0.01")))
+    assert "Scan ExistingRDD" in plan and "FileScan" not in plan

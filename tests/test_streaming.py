@@ -7,6 +7,7 @@ answer over the whole table: nothing lost, nothing counted twice.
 """
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,18 +101,38 @@ def test_comments_by_language_resumes(spark, scratch, state_store):
     assert_rows_match(rows(got), rows(jobs.stream_review_comments_by_language(spark, root)))
 
 
-def test_hourly_volume_keeps_late_rows(spark, scratch):
+def test_hourly_volume_is_right_at_every_stop(spark, scratch, state_store):
     base = os.path.join(scratch, "in")
     for _ in stage(spark, "pr_comments", base, halves=3):
-        S.stream_hourly_comment_volume(S.table_stream(spark, base, "pr_comments"),
-                                       f"{scratch}/out", f"{scratch}/state", f"{scratch}/ck")
-    S.flush_hourly(spark, f"{scratch}/out", f"{scratch}/state")
-    got = S.hourly_result(spark, f"{scratch}/out")
-    hours = [r.window_start for r in got.collect()]
-    assert len(hours) == len(set(hours))
-    comments = spark.read.parquet(f"{data_root(SOURCE)}/pr_comments.parquet")
-    assert got.agg(F.sum("comments")).first()[0] == comments.count()
-    assert_rows_match(rows(got), rows(jobs.stream_hourly_comment_volume(spark, data_root(SOURCE))))
+        S.stream_hourly_comment_volume(S.table_stream(spark, base, "pr_comments"), f"{scratch}/table", f"{scratch}/ck")
+        table = versioned.read_latest(spark, f"{scratch}/table", S.HOURLY_SCHEMA)
+        got = S.hourly_volume(table).collect()
+        assert len({r.window_start for r in got}) == len(got)
+        assert sum(r.comments for r in got) == spark.read.parquet(f"{base}/pr_comments.parquet").count()
+    assert_rows_match(got, rows(jobs.stream_hourly_comment_volume(spark, data_root(SOURCE))))
+    final = S.hourly_volume(table, ended=False).collect()
+    newest = max(r.window_start for r in got)
+    assert sorted(final) == sorted(r for r in got if newest - r.window_end >= timedelta(days=14)) != []
+
+
+def test_table_stays_whole_while_a_batch_is_replayed(spark, scratch):
+    def numbers(n):
+        return spark.range(n).toDF("id")
+
+    versioned.write_version(numbers(3), scratch, 0)
+    versioned.write_version(numbers(5), scratch, 1)
+
+    def fail(_):
+        raise RuntimeError("lost")
+
+    with pytest.raises(Exception, match="lost"):
+        versioned.write_version(numbers(5).select(F.udf(fail, "long")("id").alias("id")), scratch, 1)
+    schema = numbers(1).schema
+    assert versioned.read_latest(spark, scratch, schema).count() == 5
+    versioned.write_version(numbers(5), scratch, 1)
+    assert versioned.read_latest(spark, scratch, schema).count() == 5
+    with pytest.raises(ValueError, match="not committed"):
+        versioned.read_version(spark, scratch, 2, schema)
 
 
 def test_streamed_summary_equals_batch_summary(spark, scratch, state_store):
@@ -133,7 +154,7 @@ def test_run_keeps_only_its_two_newest_versions(spark, scratch):
     S.stream_pr_snapshot_upsert(S.table_stream(spark, base, "all_pull_request", max_files_per_trigger=1),
                                 f"{scratch}/table", f"{scratch}/ck")
     versions = sorted(d for d in os.listdir(f"{scratch}/table") if d.startswith("v="))
-    assert versions == ["v=000000000002", "v=000000000003"]
+    assert [v.split("-")[0] for v in versions] == ["v=000000000002", "v=000000000003"]
     schema = raw.select(*S.SNAPSHOT_COLUMNS).schema
     got = versioned.read_latest(spark, f"{scratch}/table", schema)
     assert_rows_match(rows(got), rows(latest_snapshot(raw).select(*S.SNAPSHOT_COLUMNS)))
