@@ -17,8 +17,9 @@ compared with one centre that shares many of its elements; later comparisons
 are between centres, and members of two groups are compared only where the
 triangle inequality of the Jaccard distance leaves a link possible. Elements
 found in many groups are skipped; the few sets that such elements could tie
-together unseen are joined again by themselves, rarest elements first. So no
-link is lost, however frequent a passage is.
+together unseen are joined again by themselves, rarest elements first, and
+compared by how they differ from a set that many of them resemble. So no link
+is lost, however frequent a passage is.
 """
 
 from __future__ import annotations
@@ -183,27 +184,41 @@ def _linked(distance: Column) -> Column:
     return distance <= 0.25 + 1e-12
 
 
-def _join(docs: DataFrame, entries: DataFrame, frequent: int | None) -> tuple[DataFrame, DataFrame | None]:
-    """Links ``(a, b)`` among sets that share signatures, and the ids that frequent ones may hide."""
+def _join(docs: DataFrame, entries: DataFrame, frequent: int | None, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Links ``(a, b)`` among sets that share signatures, and the ids that frequent ones may hide.
+
+    With the ``known`` links they connect all that belong together; not every
+    link between sets that others already join is among them.
+    """
     together = Window.partitionBy("sig")
     lists = stored(entries.withColumn("hub", F.min("id").over(together)).withColumn("_last", F.max("id").over(together))
                    .where("hub < _last").drop("_last"), "similar")
     # A centre for each set: of the first sets of its lists, the one met most often.
-    centres = (lists.where("id > hub").groupBy("id", "n", "hub").count().where("count * 12 >= n")
+    centres = (lists.where("id > hub").groupBy("id", "n", "hub").count().where("count * 12 >= n" if frequent else "true")
                .groupBy("id").agg(F.max(F.struct("count", -F.col("hub"))).alias("best"))
                .select(F.col("id").alias("a"), (-F.col("best.col2")).alias("b")))
-    stars = compared(docs, centres).where(_linked(F.col("distance")))
+    tried = compared(docs, centres)
+    stars = tried.where(_linked(F.col("distance")))
     place = stars.select(F.col("a").alias("id"), F.col("b").alias("centre"), F.col("distance").alias("radius"))
     grouped = (lists.join(sized(place), "id", "left").withColumn("centre", F.coalesce("centre", "id"))
                .select("sig", "id", "n", "centre"))
     groups = stored(grouped.groupBy("sig", "centre").agg(F.min("n").alias("n"))
                     .withColumn("groups", F.count(F.lit(1)).over(together)).where("groups > 1"), "similar")
-    usual = groups if frequent is None else groups.where(F.col("groups") <= frequent)
-    other = usual.select("sig", F.col("centre").alias("b"), F.col("n").alias("m"))
-    met = (usual.withColumnRenamed("centre", "a").join(other, "sig").where("a < b")
+    found = stars.select("a", "b")
+    usual = groups.withColumn("home", F.col("centre"))
+    if frequent:
+        usual = usual.where(F.col("groups") <= frequent)
+    else:
+        found = stored(found.unionByName(known).unionByName(_around_homes(docs, tried)), "similar")
+        # Sets without members count to the home they were compared in.
+        lone = stored(tried.where(~_linked(F.col("distance"))).select(F.col("a").alias("centre"), F.col("b").alias("_home"))
+                      .join(place.select("centre").distinct(), "centre", "left_anti"), "similar")
+        usual = usual.join(sized(lone), "centre", "left").withColumn("home", F.coalesce("_home", "home"))
+    other = usual.select("sig", F.col("centre").alias("b"), F.col("n").alias("m"), F.col("home").alias("_other"))
+    met = (usual.withColumnRenamed("centre", "a").join(other, "sig").where("a < b AND home != _other")
            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("n", "m")).alias("n")))
     near = compared(docs, met.where(F.col("shared") >= (F.floor(F.col("n") / 20) if frequent else 1)).select("a", "b"))
-    direct = stored(stars.unionByName(near).where(_linked(F.col("distance"))).select("a", "b"), "similar")
+    direct = stored(found.unionByName(near.where(_linked(F.col("distance"))).select("a", "b")), "similar")
     links = direct.unionByName(_between_members(docs, place, near, _components(direct)))
     if frequent is None:
         return links, None
@@ -212,6 +227,35 @@ def _join(docs: DataFrame, entries: DataFrame, frequent: int | None) -> tuple[Da
     return links, stored(hidden, "similar")
 
 
+def _around_homes(docs: DataFrame, tried: DataFrame) -> DataFrame:
+    """Links between sets ``a`` that were compared with the same set ``b``, their home.
+
+    Copies of one text share most elements, so they are told apart by how they
+    differ from their home: the elements that only one of the two holds. Two
+    sets differ from each other where exactly one of them differs from the home.
+    They are linked if that is at most a seventh of their joint size, so they
+    must share a known number of differences, one of them among the first few.
+    Sets that are both linked with the home need no link of their own.
+    """
+    sets = stored(whole_sets(docs, stored(tried.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "similar")), "similar")
+    homes = stored(sets.join(sized(tried.select(F.col("b").alias("id")).distinct()), "id", "left_semi").toDF("home", "_home"), "similar")
+    apart = (sets.join(sized(tried.select(F.col("a").alias("id"), F.col("b").alias("home"))), "id")
+             .join(sized(homes, "size(_home)"), "home")
+             .select("id", "home", F.size("elements").alias("n"), F.size("_home").alias("_n"),
+                     F.concat(F.array_sort(F.array_except("elements", "_home")), F.array_sort(F.array_except("_home", "elements"))).alias("_apart"))
+             .withColumn("d", F.size("_apart")).withColumn("far", F.expr("7 * d > n + _n")))
+    # Of d differences, the first d - s + 1 hold a shared one if at least s are shared.
+    least = F.expr("greatest(1, ceil((7 * d - n + if(far, -_n, _n)) / 14))")
+    rows = stored(apart.withColumn("_apart", F.slice("_apart", F.lit(1), (F.col("d") - least + 1).cast("int")))
+                  .select("id", "home", "n", "d", "far", F.posexplode("_apart").alias("place", "sig")), "similar")
+    other = rows.select("home", "sig", *(F.col(c).alias(f"_{c}") for c in ("id", "n", "d", "far", "place")))
+    shared = F.expr("ceil((7 * (d + _d) - n - _n) / 14)")
+    pairs = (rows.where("far").join(other, ["home", "sig"]).where("id < _id OR (id > _id AND NOT _far)")
+             .where((F.col("place") <= F.col("d") - shared) & (F.col("_place") <= F.col("_d") - shared))
+             .select(F.least("id", "_id").alias("a"), F.greatest("id", "_id").alias("b")).distinct())
+    return compared(docs, pairs).where(_linked(F.col("distance"))).select("a", "b")
+
+
 def _components(links: DataFrame) -> DataFrame:
     """``(v, component)`` for every id that has a link."""
     return connected_components(links.select(F.explode(F.array("a", "b")).alias("v")).distinct(),
@@ -265,7 +309,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     firsts = sets.join(sized(classes.select(F.col("first").alias("doc_id"))), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     links, hidden = _join(docs, signatures(firsts.where("n > 2"), light_boundary(classes)), FREQUENT)
     if hidden.limit(1).count():
-        links = links.unionByName(_join(docs, _rarest_first(docs, hidden), None)[0])
+        links, _ = _join(docs, _rarest_first(docs, hidden), None, stored(links, "similar"))
     links = stored(links.distinct(), "similar")
     component = _components(links)
     labelled = classes.join(component, classes["first"] == component["v"], "left").select(
