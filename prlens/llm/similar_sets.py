@@ -291,10 +291,12 @@ def _between_members(docs: DataFrame, place: DataFrame, near: DataFrame, compone
 def _rarest_first(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """List entries of whole sets, in order of how many of the sets hold an element."""
     elements = stored(whole_sets(docs, ids).select("id", F.size("elements").alias("n"), F.explode("elements").alias("sig")), "similar")
-    held = elements.groupBy("sig").agg(F.count(F.lit(1)).alias("held"))
-    order = Window.partitionBy("id").orderBy("held", "sig")
-    return (elements.join(held, "sig").withColumn("_place", F.row_number().over(order))
-            .where("held > 1 AND _place <= n - floor((3 * n + 3) / 4) + 1").select("sig", "id", "n"))
+    held = elements.groupBy("sig").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    # Elements of one set only come first; they take up places but match nothing.
+    own = Window.partitionBy("id")
+    return (elements.join(held, "sig").withColumn("_place", F.row_number().over(own.orderBy("held", "sig")))
+            .withColumn("_shared", F.count(F.lit(1)).over(own))
+            .where("n - _shared + _place <= n - floor((3 * n + 3) / 4) + 1").select("sig", "id", "n"))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
