@@ -15,6 +15,9 @@ from prlens.llm import mixing, pieces, quality, repeats, similar_sets
 from prlens.llm.frames import documents, stored
 
 
+PASSAGE = 51  # words: shorter passages may occur in several texts
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
@@ -29,7 +32,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def no_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out of the texts that occur elsewhere too, and count the characters anew."""
-    cut = repeats.without_repeats(docs)
+    cut = repeats.without_repeats(docs, PASSAGE)
     return cut.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 

@@ -17,6 +17,11 @@ A suffix whose common prefix reaches ``LENGTH`` is a repeat.
 
 The queue of a shard holds an order and a prefix length per context; the
 bytes lie in a temporary file and only the column of the current step is read.
+
+Passages can be measured in words too. Their strings are filed in the same way,
+as sequences of word hashes, but the contexts are not sorted: equal strings are
+counted by hash. First come the parts that neighbouring strings have in common;
+where such a part occurs once, none of its strings can be a repeat.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prlens.llm.frames import byte_views, documents, sized, stored
-from prlens.llm.similar_sets import _BACK, _BASE, _BYTE, _mix, _powers
+from prlens.llm.similar_sets import _BACK, _BASE, _BYTE, _SPACE, _mix, _powers
 
 LENGTH = 400
 GRAM = 128
@@ -42,28 +47,69 @@ TOGETHER = 8192  # contexts sorted in one go, unless one shard has more
 _SALT = np.random.default_rng(99).integers(1, 2**63, 4, np.uint64) | np.uint64(1)
 
 
-def anchors(text: np.ndarray) -> np.ndarray:
+def words_of(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of each word of a text."""
+    word = np.concatenate([[False], ~_SPACE[text], [False]])
+    bounds = np.flatnonzero(word[1:] != word[:-1])
+    start, end = bounds[::2], bounds[1::2]
+    hashes = np.empty(len(start), np.uint64)
+    for i in range(0, len(start), SEGMENT):
+        begin, stop = start[i], end[i:i + SEGMENT][-1]
+        sums = _sums(_BYTE[text[begin:stop]])
+        hashes[i:i + SEGMENT] = _between(sums, start[i:i + SEGMENT] - begin, end[i:i + SEGMENT] - begin)
+    return hashes, start, end
+
+
+def _sums(raw: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(raw * _powers(_BASE, len(raw))[:len(raw)])])
+
+
+def _between(sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hashes of the strings from ``start`` to ``stop``, wherever they stand."""
+    return _mix((sums[stop] - sums[start]) * _powers(_BACK, len(sums))[start])
+
+
+def string_hashes(text: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every string of ``length`` bytes, or words if ``text`` holds word hashes."""
+    found = [np.empty(0, np.uint64)]
+    for begin in range(0, len(text) - length + 1, SEGMENT):
+        part = text[begin:begin + SEGMENT + length - 1]
+        start = np.arange(len(part) - length + 1)
+        found.append(_between(_sums(_BYTE[part] if part.dtype == np.uint8 else part), start, start + length))
+    return np.concatenate(found)
+
+
+def _gram(length: int) -> int:
+    """The anchor's length: the largest power of two up to a third of the string's."""
+    return 1 << max(length // 3, 1).bit_length() - 1
+
+
+def anchors(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Rows (gram, kind, at, first, last, copies, more), one per context.
 
+    ``text`` holds bytes or word hashes; all places are counted in these.
+
     The strings that start at first .. last share the anchor at ``at``. In a
     text that repeats itself, equal contexts follow each other; they are one
     row with their number, and ``more`` is how far the others reach beyond it.
     """
+    size = _gram(length)
+    reach = length - size
     found = []
-    for begin in range(0, len(text) - LENGTH + 1, SEGMENT):
-        part = text[begin:begin + SEGMENT + LENGTH - 1]
-        raw = _BYTE[part]
+    for begin in range(0, len(text) - length + 1, SEGMENT):
+        part = text[begin:begin + SEGMENT + length - 1]
+        raw = _BYTE[part] if part.dtype == np.uint8 else part
         grams, step = raw, 1
-        while step < GRAM:
+        while step < size:
             grams = grams[:-step] * np.uint64(pow(_BASE, step, 2**64)) + grams[step:]
             step *= 2
         place = np.arange(len(grams), dtype=np.uint64)
         least = (grams & ~np.uint64((1 << 21) - 1)) | place
         span = 1
-        while span * 2 <= REACH + 1:
+        while span * 2 <= reach + 1:
             least = np.minimum(least[:-span], least[span:])
             span *= 2
-        rest = REACH + 1 - span
+        rest = reach + 1 - span
         least = np.minimum(least[:len(least) - rest], least[rest:])
         at = (least & np.uint64((1 << 21) - 1)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
@@ -71,8 +117,8 @@ def anchors(text: np.ndarray) -> np.ndarray:
         at = at[first]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(raw * _powers(_BASE, len(raw))[:len(raw)])])
         back = _powers(_BACK, len(raw) + 1)
-        gram = _mix((sums[at + GRAM] - sums[at]) * back[at])
-        kind = _mix((sums[last + LENGTH] - sums[first]) * back[first] + (at - first).astype(np.uint64) * _SALT[0] + (last - first).astype(np.uint64) * _SALT[1])
+        gram = _mix((sums[at + size] - sums[at]) * back[at])
+        kind = _mix((sums[last + length] - sums[first]) * back[first] + (at - first).astype(np.uint64) * _SALT[0] + (last - first).astype(np.uint64) * _SALT[1])
         found.append(np.stack([gram.view(np.int64), kind.view(np.int64), at + begin, first + begin, last + begin]))
     if not found:
         return np.empty((7, 0), np.int64)
@@ -87,15 +133,15 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
 
 
-def filed(docs: DataFrame) -> DataFrame:
-    """All contexts of all texts, without their bytes."""
+def filed(docs: DataFrame, words: int | None = None) -> DataFrame:
+    """All contexts of all texts, without their bytes; of strings of ``words`` words, if given."""
     names = ["gram", "kind", "at", "first", "last", "copies", "more"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for begin in range(0, whole.num_rows, 1000):
                 batch = whole.slice(begin, 1000)
-                found = [anchors(t) for t in byte_views(batch.column(2))]
+                found = [anchors(words_of(t)[0], words) if words else anchors(t) for t in byte_views(batch.column(2))]
                 owner = pa.array(np.repeat(np.arange(len(found)), [f.shape[1] for f in found]))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(owner), batch.column(1).take(owner), *map(pa.array, np.concatenate(found, axis=1))], ["doc_id", "text_key", *names])
@@ -180,10 +226,15 @@ def _sorted_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     file.close()
 
 
+def _with_text(docs: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Each text that holds any of the contexts, with its ``parts``: those contexts."""
+    wanted = stored(kinds.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("gram", "kind", "at", "first", "last")).alias("parts")), "repeats")
+    return _texts(docs).join(sized(wanted, "size(parts)"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
+
+
 def _with_bytes(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     """Fetch the bytes around the anchor of one context of each kind."""
-    wanted = stored(kinds.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("gram", "kind", "at", "first", "last")).alias("parts")), "repeats")
-    source = _texts(docs).join(sized(wanted, "size(parts)"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).select("text", "parts")
+    source = _with_text(docs, kinds).select("text", "parts")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -203,18 +254,66 @@ def _with_bytes(docs: DataFrame, kinds: DataFrame) -> DataFrame:
     return source.mapInArrow(rows, "gram long, kind long, low long, high long, bytes binary")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``(doc_id, text_key, spans)``: the byte ranges of each text that repeats cover."""
-    contexts = stored(filed(docs), "repeats")
+def _common_parts(docs: DataFrame, kinds: DataFrame, length: int, step: int, words: bool) -> DataFrame:
+    """Split contexts into runs of up to ``step`` strings; ``common`` is a hash of what a run's strings share."""
+    names = ["gram", "kind", "at", "first", "last"]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for begin in range(0, whole.num_rows, 500):
+                batch = whole.slice(begin, 500)
+                flat = batch.column(3).flatten()
+                columns = np.stack([flat.field(n).to_numpy() for n in names])
+                ends = np.cumsum(batch.column(3).value_lengths().to_numpy())
+                owners, found = [], []
+                for i, (text, end) in enumerate(zip(byte_views(batch.column(2)), ends)):
+                    gram, kind, at, first, last = columns[:, ends[i - 1] if i else 0:end]
+                    # Runs start at multiples of ``step``, counted back from the anchor, in every context.
+                    low, high = (at - last) // step, (at - first) // step
+                    part = np.repeat(np.arange(len(at)), high - low + 1)
+                    run = np.arange(len(part)) - np.repeat(np.cumsum(high - low + 1) - (high - low + 1), high - low + 1) + low[part]
+                    hashes = string_hashes(words_of(text)[0] if words else text, length - step + 1)
+                    common = _mix(hashes[at[part] - run * step] + run.astype(np.uint64) * _SALT[2]).view(np.int64)
+                    found.append(np.stack([gram[part], kind[part], at[part], np.maximum(first[part], at[part] - run * step - step + 1),
+                                           np.minimum(last[part], at[part] - run * step), common]))
+                    owners.append(np.full(len(part), i))
+                owner = pa.array(np.concatenate(owners))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(owner), batch.column(1).take(owner), *map(pa.array, np.concatenate(found, axis=1))], ["doc_id", "text_key", *names, "common"])
+
+    schema = _texts(docs).drop("text").withColumns({n: F.lit(0).cast("long") for n in [*names, "common"]}).schema
+    return _with_text(docs, kinds).select("doc_id", "text_key", "text", "parts").mapInArrow(rows, schema)
+
+
+def _counted(docs: DataFrame, kinds: DataFrame, length: int, words: bool) -> DataFrame:
+    """Each kind's repeated distances as ranges, found by counting equal strings."""
+    for step in (16, 1) if length > 100 else (1,):
+        parts = _common_parts(docs, kinds, length, step, words)
+        shared = stored(parts.groupBy("gram", "common").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram", "common"), "repeats")
+        kinds = stored(parts.join(sized(shared), ["gram", "common"]).select(*kinds.columns), "repeats")
+    runs = kinds.groupBy("gram", "kind").agg(F.sort_array(F.collect_list(F.struct((F.col("at") - F.col("last")).alias("start"), (F.col("at") - F.col("first") + 1).alias("stop")))).alias("runs"))
+    return runs.mapInArrow(_merged, runs.schema).select("gram", "kind", F.inline("runs")).select("gram", "kind", F.col("start").alias("low"), (F.col("stop") - 1).alias("high"))
+
+
+def repeated_spans(docs: DataFrame, words: int | None = None) -> DataFrame:
+    """``(doc_id, text_key, spans)``: the ranges of each text that repeats cover.
+
+    Repeats are strings of ``LENGTH`` bytes and ranges count bytes; with
+    ``words``, they are strings of that many words and ranges count words.
+    """
+    contexts = stored(filed(docs, words), "repeats")
     kinds = stored(contexts.groupBy("gram", "kind").agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "text_key", "at", "first", "last")).alias("one")), "repeats")
     shared = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
     varied = kinds.join(shared, "gram", "left_semi").select("gram", "kind", "one.*")
-    partly = (_with_bytes(docs, varied).repartition("gram").sortWithinPartitions("gram")
-              .mapInArrow(_sorted_shards, "gram long, kind long, low long, high long"))
+    if words:
+        partly = _counted(docs, varied.select("doc_id", "text_key", "gram", "kind", "at", "first", "last"), words, True)
+    else:
+        partly = (_with_bytes(docs, varied).repartition("gram").sortWithinPartitions("gram")
+                  .mapInArrow(_sorted_shards, "gram long, kind long, low long, high long"))
     copied = kinds.where("copies > 1").select("gram", "kind", (F.col("one.at") - F.col("one.last")).alias("low"), (F.col("one.at") - F.col("one.first")).alias("high"))
     ranges = stored(partly.unionByName(copied).groupBy("gram", "kind").agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "repeats")
     spans = (contexts.join(sized(ranges, "size(ranges)"), ["gram", "kind"])
-             .select("doc_id", "text_key", F.inline(F.expr(f"transform(ranges, r -> struct(at - r.high AS start, at - r.low + more + {LENGTH} AS stop))")))
+             .select("doc_id", "text_key", F.inline(F.expr(f"transform(ranges, r -> struct(at - r.high AS start, at - r.low + more + {words or LENGTH} AS stop))")))
              .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
     return stored(spans.mapInArrow(_merged, spans.schema), "repeats")
 
@@ -242,24 +341,38 @@ def _covered(length: int, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _apply(docs: DataFrame, result: str, make) -> DataFrame:
-    """Call ``make(text bytes, covered mask)`` for each row; null texts are empty."""
+def _apply(docs: DataFrame, result: str, make, words: int | None = None) -> DataFrame:
+    """Call ``make(text bytes, covered mask)`` for each row; null texts are empty.
+
+    Repeats of ``LENGTH`` bytes are covered and, if given, those of ``words`` words.
+    """
     columns = docs.columns
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    spans = repeated_spans(docs).toDF("_of_id", "_of_text", "_spans")
-    source = keyed.join(sized(spans, "size(_spans)"), (keyed["doc_id"] == spans["_of_id"]) & (keyed["_text_key"] == spans["_of_text"]), "left").select(*[keyed[c] for c in columns], spans["_spans"])
+    source = docs.withColumn("_text_key", F.xxhash64("text"))
+    kept = [*columns, "_text_key"]
+    for name, size in [("_spans", None), *([("_word_spans", words)] if words else [])]:
+        spans = repeated_spans(docs, size).toDF("_of_id", "_of_text", name)
+        source = source.join(sized(spans, f"size({name})"), (source["doc_id"] == spans["_of_id"]) & (source["_text_key"] == spans["_of_text"]), "left").select(*kept, name)
+        kept.append(name)
+    source = source.drop("_text_key")
     at = columns.index("text")
 
+    def ranges(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        sizes = pc.fill_null(column.value_lengths(), 0).to_numpy()
+        start, stop = (column.flatten().field(i).to_numpy() for i in range(2))
+        for n, end in zip(sizes, np.cumsum(sizes)):
+            yield start[end - n:end], stop[end - n:end]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for begin in range(0, whole.num_rows, 1000):
                 batch = whole.slice(begin, 1000)
-                spans = batch.column(len(columns))
-                sizes = pc.fill_null(spans.value_lengths(), 0).to_numpy()
-                flat, end = spans.flatten(), np.cumsum(sizes)
-                start, stop = (flat.field(i).to_numpy() for i in range(2))
-                yield make(batch.select(columns), [
-                    (t, _covered(len(t), start[e - n:e], stop[e - n:e])) for t, n, e in zip(byte_views(batch.column(at)), sizes, end)])
+                texts = [(t, _covered(len(t), *r)) for t, r in zip(byte_views(batch.column(at)), ranges(batch.column(len(columns))))]
+                if words:
+                    for (text, mask), (start, stop) in zip(texts, ranges(batch.column(len(columns) + 1))):
+                        if len(start):
+                            _, begins, ends = words_of(text)
+                            mask |= _covered(len(text), begins[start], ends[stop - 1])
+                yield make(batch.select(columns), texts)
 
     return source.mapInArrow(rows, result)
 
@@ -276,10 +389,11 @@ def repeat_report(docs: DataFrame) -> DataFrame:
     return _apply(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string", make)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, words: int | None = None) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``.
 
-    Characters of which only a part would remain go too. Null texts stay null.
+    A passage goes if it has ``LENGTH`` bytes or more or, if given, at least
+    ``words`` words, however they are spaced. Characters of which only a part would remain go too. Null texts stay null.
     """
     def make(batch: pa.RecordBatch, texts: list) -> pa.RecordBatch:
         at = batch.schema.names.index("text")
@@ -287,7 +401,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         kept = [t[~m].tobytes().decode("utf-8", "ignore") if ok else None for (t, m), ok in zip(texts, valid)]
         return batch.set_column(at, "text", pa.array(kept, pa.string()))
 
-    return _apply(docs, docs.schema, make)
+    return _apply(docs, docs.schema, make, words)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import numpy as np
 
+import corpus_pipeline
 from prlens.llm import repeats
 
 
@@ -59,3 +60,26 @@ def test_cut_texts_keep_columns_rows_and_whole_characters(spark):
     assert cut.columns == docs.columns
     assert sorted((r.doc_id, r._key, r.text) for r in cut.collect()) == [(1, 1, "a"), (2, 2, "b"), (3, 3, "short"), (3, 5, "other"), (4, 4, None)]
     assert repeats.repeat_report(docs.limit(0)).collect() == []
+
+
+def test_passages_are_measured_in_words_too(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, short = [w[:4] for w in words(60)], [w[:4] for w in words(50)]
+    texts = [words(30) + passage[a:b] + words(30) + short + words(rng.randint(0, 9)) for a, b in [(0, 51), (0, 60), (5, 60), (10, 60)]]
+    texts += [passage[:50], passage[:51], words(5) + ["again"] * 52, []]
+    count = Counter(tuple(t[i:i + 51]) for t in texts for i in range(len(t) - 50))
+    kept = []
+    for t in texts:
+        gone = {j for i in range(len(t) - 50) if count[tuple(t[i:i + 51])] > 1 for j in range(i, i + 51)}
+        kept.append([w for i, w in enumerate(t) if i not in gone])
+    assert [len(t) - len(k) for t, k in zip(texts, kept)] == [51, 60, 55, 0, 0, 51, 52, 0]
+    docs = spark.createDataFrame([(i, rng.choice(" \n").join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    assert [r.text.split() for r in repeats.without_repeats(docs, 51).orderBy("doc_id").collect()] == kept
+    assert [r.text.split() for r in repeats.without_repeats(docs).orderBy("doc_id").collect()] == texts
+
+
+def test_corpus_keeps_no_passage_of_more_than_fifty_words(spark):
+    passage = " ".join(f"w{i}" for i in range(51))
+    docs = spark.createDataFrame([(1, "one " + passage, 0), (2, passage + " two", 0)], "doc_id long, text string, n_chars long")
+    assert [(r.text.strip(), r.n_chars) for r in corpus_pipeline.no_repeats(spark, docs, "").orderBy("doc_id").collect()] == [("one", 4), ("two", 4)]
