@@ -18,10 +18,13 @@ A suffix whose common prefix reaches ``LENGTH`` is a repeat.
 The queue of a shard holds an order and a prefix length per context; the
 bytes lie in a temporary file and only the column of the current step is read.
 
+A shard of more than ``CROWDED`` contexts is not sorted, as it might not fit in
+one task: its equal strings are counted by hash, in any number of tasks. First
+come the parts that neighbouring strings have in common; where such a part
+occurs once, none of its strings can be a repeat.
+
 Passages can be measured in words too. Their strings are filed in the same way,
-as sequences of word hashes, but the contexts are not sorted: equal strings are
-counted by hash. First come the parts that neighbouring strings have in common;
-where such a part occurs once, none of its strings can be a repeat.
+as sequences of word hashes, and always counted.
 """
 
 from __future__ import annotations
@@ -44,6 +47,7 @@ GRAM = 128
 REACH = LENGTH - GRAM  # an anchor starts at most this far into a string
 SEGMENT = 1 << 19
 TOGETHER = 8192  # contexts sorted in one go, unless one shard has more
+CROWDED = 20_000  # contexts of one anchor, 672 bytes each, that a task may have to sort
 _SALT = np.random.default_rng(99).integers(1, 2**63, 4, np.uint64) | np.uint64(1)
 
 
@@ -303,13 +307,16 @@ def repeated_spans(docs: DataFrame, words: int | None = None) -> DataFrame:
     """
     contexts = stored(filed(docs, words), "repeats")
     kinds = stored(contexts.groupBy("gram", "kind").agg(F.sum("copies").alias("copies"), F.min(F.struct("doc_id", "text_key", "at", "first", "last")).alias("one")), "repeats")
-    shared = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("gram")
-    varied = kinds.join(shared, "gram", "left_semi").select("gram", "kind", "one.*")
+    shared = stored(kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "repeats")
+    varied = lambda grams: kinds.join(grams, "gram", "left_semi").select("one.doc_id", "one.text_key", "gram", "kind", "one.at", "one.first", "one.last")
     if words:
-        partly = _counted(docs, varied.select("doc_id", "text_key", "gram", "kind", "at", "first", "last"), words, True)
+        partly = _counted(docs, varied(shared), words, True)
     else:
-        partly = (_with_bytes(docs, varied).repartition("gram").sortWithinPartitions("gram")
+        partly = (_with_bytes(docs, varied(shared.where(F.col("kinds") <= CROWDED))).repartition("gram").sortWithinPartitions("gram")
                   .mapInArrow(_sorted_shards, "gram long, kind long, low long, high long"))
+        crowded = shared.where(F.col("kinds") > CROWDED)
+        if not crowded.isEmpty():
+            partly = partly.unionByName(_counted(docs, varied(crowded), LENGTH, False))
     copied = kinds.where("copies > 1").select("gram", "kind", (F.col("one.at") - F.col("one.last")).alias("low"), (F.col("one.at") - F.col("one.first")).alias("high"))
     ranges = stored(partly.unionByName(copied).groupBy("gram", "kind").agg(F.collect_list(F.struct("low", "high")).alias("ranges")), "repeats")
     spans = (contexts.join(sized(ranges, "size(ranges)"), ["gram", "kind"])

@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from prlens.llm import repeats
@@ -24,7 +25,9 @@ def every_string(rows):
     return sorted(found)
 
 
-def test_report_matches_count_of_all_strings(spark):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 3, 1])
+def test_report_matches_count_of_all_strings(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     rng = random.Random(4)
     noise = lambda n: "".join(rng.choice("abcdeé \n") for _ in range(n))
     passage = noise(900)
@@ -83,3 +86,19 @@ def test_corpus_keeps_no_passage_of_more_than_fifty_words(spark):
     passage = " ".join(f"w{i}" for i in range(51))
     docs = spark.createDataFrame([(1, "one " + passage, 0), (2, passage + " two", 0)], "doc_id long, text string, n_chars long")
     assert [(r.text.strip(), r.n_chars) for r in corpus_pipeline.no_repeats(spark, docs, "").orderBy("doc_id").collect()] == [("one", 4), ("two", 4)]
+
+
+def test_no_task_sorts_a_crowded_anchor(spark, monkeypatch):
+    def limited(batches):
+        for batch in batches:
+            grams = Counter(batch.column(0).to_pylist())
+            assert max(grams.values(), default=0) <= 10
+        yield from ()
+
+    monkeypatch.setattr(repeats, "CROWDED", 10)
+    monkeypatch.setattr(repeats, "_sorted_shards", limited)
+    rng = random.Random(3)
+    noise = lambda n: "".join(rng.choice("abcde ") for _ in range(n))
+    passage = noise(450)
+    docs = spark.createDataFrame([(i, noise(200) + passage + noise(200)) for i in range(60)], "doc_id long, text string")
+    assert {r.n_removed for r in repeats.repeat_report(docs).collect()} <= set(range(450, 460))
