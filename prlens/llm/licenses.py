@@ -2,12 +2,17 @@
 
 The canonical form drops case, punctuation, spacing and copyright lines and
 writes equivalent spellings alike, so reformatted copies of a licence share
-one digest. Whole texts, and every line of a text taken as a text of its own,
+one digest. The full texts lie in ``license_texts``, one file per licence; what
+follows ``_`` in a file name tells versions of one text apart. Whole texts, and every line of a text taken as a text of its own,
 are hash-joined to the digests of the known texts.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +48,33 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
 OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-# Licence identifier and text: full short licences, then the one-line
-# statements by which authors commonly place a text under a licence.
+# Headings that often stand above a text that has none of its own.
+TITLES = {
+    "0BSD": ("BSD Zero Clause License", "Zero-Clause BSD"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "BSD License"),
+    "Unlicense": ("The Unlicense",),
+    "Zlib": ("zlib License", "The zlib License"),
+}
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The texts in ``license_texts`` in the forms in which they are handed on:
+
+    with a heading, with bullets in place of numbers, and without the advice on
+    how to apply the licence.
+    """
+    found = []
+    for file in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        name, text = file.stem.split("_")[0], file.read_text("utf-8")
+        terms = re.match(r"[\s\S]*END OF TERMS AND CONDITIONS", text)
+        for body in dict.fromkeys([text, terms[0] if terms else text, re.sub(r"(?m)^(\s*)\d+\. ", r"\1* ", text)]):
+            found += [(name, body), *((name, f"{title}\n\n{body}") for title in TITLES.get(name, ()))]
+    return found
+
+
+# Licence identifier and text: full licences, and the one-line statements by
+# which authors commonly place a text under a licence.
 KNOWN_TEXTS = (
     ("MIT", _MIT_GRANT),
     ("MIT", "MIT License\n\n" + _MIT_GRANT),
@@ -62,6 +92,9 @@ KNOWN_TEXTS = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    ("MIT", "The MIT License\n\n" + _MIT_GRANT),
+    ("MIT", "The MIT License (MIT)\n\n" + _MIT_GRANT),
+    *full_texts(),
 )
 
 # Spellings that mean the same, each with the one to use.
@@ -74,6 +107,7 @@ SPELLINGS = (
     ("favour", "favor"),
     ("copyright owner", "copyright holder"),
     ("per cent", "percent"),
+    ("https", "http"),
 )
 
 _COPYRIGHT_LINE = r"(?m)^[ \t>*#/;-]*(copyright|\(c\)|©|all rights reserved)[^\n]*$"
@@ -81,10 +115,13 @@ _COPYRIGHT_LINE = r"(?m)^[ \t>*#/;-]*(copyright|\(c\)|©|all rights reserved)[^\
 
 def canonical(text: Column) -> Column:
     """Lower-case words parted by single spaces, line breaks kept."""
-    clean = F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+    return F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+
+
+def _usual(words: Column) -> Column:
     for spelling, usual in SPELLINGS:
-        clean = F.replace(clean, F.lit(spelling), F.lit(usual))
-    return clean
+        words = F.replace(words, F.lit(spelling), F.lit(usual))
+    return words
 
 
 def _digest(words: Column) -> Column:
@@ -92,13 +129,15 @@ def _digest(words: Column) -> Column:
 
 
 def _joined(clean: Column) -> Column:
-    return F.trim(F.regexp_replace(clean, r"\s+", " "))
+    """The whole text on one line; only then are spellings of two words whole."""
+    return _usual(F.trim(F.regexp_replace(clean, r"\s+", " ")))
 
 
 def known_digests(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN_TEXTS) -> DataFrame:
     """One row per distinct digest of the known texts, with its ``license``."""
-    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in texts])
-    return (spark.range(1).select(F.inline(rows)).select("license", _digest(_joined(canonical(F.col("text")))).alias("digest"))
+    names, bodies = zip(*texts)
+    return (spark.createDataFrame(pa.table({"license": names, "text": bodies}))
+            .select("license", _digest(_joined(canonical(F.col("text")))).alias("digest"))
             .groupBy("digest").agg(F.min("license").alias("license")))
 
 
@@ -110,7 +149,7 @@ def scan_licenses(docs: DataFrame, texts: tuple[tuple[str, str], ...] = KNOWN_TE
     """
     clean = docs.select("doc_id", canonical(F.col("text")).alias("clean"))
     whole = F.array(F.struct(F.lit(True).alias("whole"), _digest(_joined(F.col("clean"))).alias("digest")))
-    lines = F.transform(F.array_distinct(F.transform(F.split("clean", "\n"), lambda line: F.trim(line))),
+    lines = F.transform(F.array_distinct(F.transform(F.split(_usual(F.col("clean")), "\n"), lambda line: F.trim(line))),
                         lambda line: F.struct(F.lit(False).alias("whole"), _digest(line).alias("digest")))
     # The known texts are a constant of the library, so their digests always fit in a broadcast.
     found = (clean.select("doc_id", F.inline(F.concat(whole, lines)))

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -114,6 +115,13 @@ def test_licences_survive_reformatting(spark):
     assert len(got) == 11 and all(got[i] == (None, []) for i in range(3, 11))
 
 
+def test_full_texts_of_common_licences_are_known(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    names = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"]
+    docs = documents(spark, [(folder / f"{name}.txt").read_text() for name in names])
+    assert [r.text_license for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == names
+
+
 @pytest.mark.parametrize("labelled", [0, 200])
 def test_quality_learns_and_takes_odd_rows(spark, labelled):
     rng = random.Random(1)
