@@ -1,6 +1,6 @@
 """Find known licence texts by the digest of their canonical form.
 
-The canonical form drops case, punctuation, spacing and copyright lines and
+The canonical form drops case, punctuation, spacing and copyright notices and
 writes equivalent spellings alike, so reformatted copies of a licence share
 one digest. The full texts lie in ``license_texts``, one file per licence; what
 follows ``_`` in a file name tells versions of one text apart. Whole texts, and every line of a text taken as a text of its own,
@@ -110,12 +110,23 @@ SPELLINGS = (
     ("https", "http"),
 )
 
-_COPYRIGHT_LINE = r"(?m)^[ \t>*#/;-]*(copyright|\(c\)|©|all rights reserved)[^\n]*$"
+# Words that can follow a copyright notice: how known texts begin, and what
+# stands after the notices inside them.
+_OPENINGS = "|".join(sorted({r"\W+".join(re.findall(r"\w+", text.lower())[:3]) for _, text in KNOWN_TEXTS if not re.match(r"\W*copyright", text.lower())} | {
+    r"redistribution\s+and\s+use", r"permission\s+(?:is|to)\s", r"everyone\s+is\s+permitted", r"this\s+(?:program|library|software|font|work|file)\s",
+    r"(?:licensed|released)\s+under\s", r"all\s+rights\s+reserved", r"notice\s+to\s+user", r"gnomovision\s+comes"}))
+
+# A notice has a sign or a year and ends where a licence goes on, however the
+# lines are broken, or else with its line. Without sign and year, it is one only
+# right before a grant: licences speak of "copyright notice" and the like.
+_NOTICE = (rf"(?:\bcopyright\s*(?:\(c\)|©|[<\[]?(?:year|yyyy)\b|\d{{4}})|(?:\(c\)|©)\s*\d{{4}})(?:[\s\S]{{0,300}}?(?=\b(?:{_OPENINGS}))|[^\n]*)"
+           r"|\bcopyright\s(?!\s*(?:notice|holder|owner|law|license))[\s\S]{0,100}?(?=\b(?:permission\s+is\s+hereby|permission\s+to\s+use|redistribution\s+and\s+use))"
+           r"|\ball\s+rights\s+reserved\b")
 
 
 def canonical(text: Column) -> Column:
     """Lower-case words parted by single spaces, line breaks kept."""
-    return F.regexp_replace(F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+    return F.regexp_replace(F.regexp_replace(F.lower(text), _NOTICE, "\n"), r"[^\p{L}\p{N}\n]+", " ")
 
 
 def _usual(words: Column) -> Column:

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import textwrap
 from pathlib import Path
 
 import numpy as np
@@ -122,6 +123,22 @@ def test_full_texts_of_common_licences_are_known(spark):
     assert [r.text_license for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == names
 
 
+def test_every_known_licence_is_found_however_it_is_wrapped(spark):
+    texts, wanted = [], []
+    for name, text in licenses.KNOWN_TEXTS:
+        words = text.split()
+        for notice in ("", "Copyright (c) 2021-2023 Some Holder, Inc. "):  # made up for the test
+            texts += [notice + text, notice + " ".join(words), *(textwrap.fill(notice + " ".join(words), width, break_long_words=False, break_on_hyphens=False) for width in (30, 47, 72, 100))]
+            wanted += [name] * 6
+    found = {r.doc_id: r.text_license for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert {(w, i % 12) for i, w in enumerate(wanted) if found[i] != w} == set()
+
+
+def test_copyright_notice_hides_no_statement_near_it(spark):
+    docs = documents(spark, ["Copyright Some Holder\n" + licenses.KNOWN_TEXTS[0][1], "Shop © 2020 Holder\nReleased under the MIT License.\nmore", "Copyright 2020 Holder\nprose", "copyright notice"])
+    assert [tuple(r) for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == [(0, "MIT", ["MIT"]), (1, None, ["MIT"]), (2, None, []), (3, None, [])]
+
+
 @pytest.mark.parametrize("labelled", [0, 200])
 def test_quality_learns_and_takes_odd_rows(spark, labelled):
     rng = random.Random(1)
