@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
         jobs.write_pull_request_quarantine(spark, args.dataset_root, args.clean_path,
                                            args.quarantine_path)
     else:
-        print(f"version {jobs.merge_latest_snapshots(spark, args.dataset_root, args.target)}")
+        print(f"{jobs.merge_latest_snapshots(spark, args.dataset_root, args.target).count()} pull requests")
 
 
 if __name__ == "__main__":

@@ -522,54 +522,47 @@ def stream_commit_detail_tagging(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_pr_snapshot_upsert(spark: SparkSession, root: str) -> DataFrame:
-    from prlens.sources import versioned
     from prlens.streaming import jobs as S
 
     base = _stream_dirs(spark, "stream_pr_snapshot_upsert")
     raw = _read(spark, root, all_pull_request=PR_FULL)["all_pull_request"]
     S.stream_pr_snapshot_upsert(S.table_stream(spark, root, "all_pull_request"),
                                 f"{base}/table", f"{base}/checkpoint")
-    schema = raw.select(*S.SNAPSHOT_COLUMNS).schema
-    return versioned.read_latest(spark, f"{base}/table", schema)
+    return S.snapshot_table(raw, f"{base}/table").read()
 
 
 def stream_first_review(spark: SparkSession, root: str) -> DataFrame:
-    from prlens.sources import versioned
     from prlens.streaming import jobs as S
 
     base = _stream_dirs(spark, "stream_first_review")
     t = _read(spark, root, pull_request=PR, pr_reviews=REVIEW)
     S.stream_first_review(S.table_stream(spark, root, "pr_reviews"), t["pull_request"],
                           f"{base}/table", f"{base}/checkpoint")
-    return S.first_review_result(
-        versioned.read_latest(spark, f"{base}/table", S.FIRST_REVIEW_SCHEMA))
+    return S.first_review_result(S.first_review_table(spark, f"{base}/table").read())
 
 
 def stream_review_comments_by_language(spark: SparkSession, root: str) -> DataFrame:
-    from prlens.sources import versioned
     from prlens.streaming import jobs as S
 
     base = _stream_dirs(spark, "stream_review_comments_by_language")
     prs, repos, revs, _ = _review_tables(spark, root)
     S.stream_review_comments_by_language(S.table_stream(spark, root, "pr_review_comments"),
                                          revs, prs, repos, f"{base}/table", f"{base}/checkpoint")
-    return S.commenters_by_language(
-        versioned.read_latest(spark, f"{base}/table", S.COMMENTER_SCHEMA))
+    return S.commenters_by_language(S.commenter_table(spark, f"{base}/table").read())
 
 
 def stream_hourly_comment_volume(spark: SparkSession, root: str) -> DataFrame:
-    from prlens.sources import versioned
     from prlens.streaming import jobs as S
 
     base = _stream_dirs(spark, "stream_hourly_comment_volume")
     _read(spark, root, pr_comments=COMMENT + ("user", "user_type", "created_at"))
     S.stream_hourly_comment_volume(S.table_stream(spark, root, "pr_comments"),
-                                   f"{base}/table", f"{base}/checkpoint")
-    return S.hourly_volume(versioned.read_latest(spark, f"{base}/table", S.HOURLY_SCHEMA))
+                                   f"{base}/hours", f"{base}/checkpoint")
+    return S.hourly_volume(spark, f"{base}/hours", f"{base}/checkpoint")
 
 
 def stream_sar_agent_summary(spark: SparkSession, root: str) -> DataFrame:
-    from prlens.sources import versioned
+    from prlens.sources.versioned import KeyedTable
     from prlens.streaming import jobs as S
 
     base = _stream_dirs(spark, "stream_sar_agent_summary")
@@ -577,7 +570,7 @@ def stream_sar_agent_summary(spark: SparkSession, root: str) -> DataFrame:
     S.stream_sar_agent_summary(S.table_stream(spark, root, "pr_commit_details"), prs, comments,
                                f"{base}/table", f"{base}/checkpoint")
     schema = cohorts.sar_agent_summary(details, prs, comments).schema
-    return versioned.read_latest(spark, f"{base}/table", schema).orderBy("agent", "is_sar")
+    return KeyedTable(spark, f"{base}/table", schema).read().orderBy("agent", "is_sar")
 
 
 # --- whole pull requests compared ----------------------------------------------
@@ -674,19 +667,81 @@ def write_pull_request_quarantine(spark: SparkSession, root: str, clean_path: st
     quality.write_quarantine(t["pull_request"], t["repository"], clean_path, quarantine_path)
 
 
-def merge_latest_snapshots(spark: SparkSession, root: str, target: str) -> int:
-    """Merge the raw crawl into the versioned latest-snapshot table at ``target``.
+def merge_latest_snapshots(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Merge the raw crawl into the latest-snapshot table at ``target``; return the table.
 
-    The next version holds, per id, the row with the greatest ``updated_at``
-    among the previous version and the crawl. Merging the same crawl again,
-    or crawls in any order, gives the same table. Returns the version written.
+    Per id the row with the greatest ``updated_at`` of all crawls is current.
+    Merging the same crawl again, or crawls in any order, gives the same table.
     """
     from prlens.operators.snapshot import latest_snapshot
-    from prlens.sources import versioned
+    from prlens.streaming.jobs import snapshot_table
 
     raw = _read(spark, root, all_pull_request=PR_FULL)["all_pull_request"]
-    current = versioned.latest_version(spark, target)
-    version = 0 if current is None else current + 1
-    previous = versioned.read_version(spark, target, version - 1, raw.schema)
-    versioned.write_version(latest_snapshot(previous.unionByName(raw)), target, version)
-    return version
+    table = snapshot_table(raw, target, raw.columns)
+    committed = table.versions()
+    table.change(latest_snapshot(raw), committed[-1].version + 1 if committed else 0)
+    return table.read()
+
+
+# --- queries that publish -------------------------------------------------------
+# Each writes its result where readers of reports look for it and returns the whole of it.
+
+def published_path(spark: SparkSession, name: str) -> str:
+    """Where job ``name`` publishes: under ``spark.prlens.output.root``, else in a fresh folder of this run."""
+    from prlens.session import scratch_path
+
+    root = spark.conf.get("spark.prlens.output.root", None)
+    return f"{root.rstrip('/')}/{name}" if root else scratch_path(spark, name)
+
+
+def _publish_ranking(spark: SparkSession, root: str, name: str) -> DataFrame:
+    from prlens.sources.reports import write_ranking
+
+    ranking = globals()[name](spark, root).cache()
+    write_ranking(ranking, "language", RANKING_VALUES[name], published_path(spark, name))
+    return ranking
+
+
+def publish_language_pr_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _publish_ranking(spark, root, "language_pr_counts")
+
+
+def publish_language_pr_counts_full(spark: SparkSession, root: str) -> DataFrame:
+    return _publish_ranking(spark, root, "language_pr_counts_full")
+
+
+def publish_language_merge_rate(spark: SparkSession, root: str) -> DataFrame:
+    return _publish_ranking(spark, root, "language_merge_rate")
+
+
+def publish_language_avg_comments(spark: SparkSession, root: str) -> DataFrame:
+    return _publish_ranking(spark, root, "language_avg_comments")
+
+
+def publish_language_avg_comment_words(spark: SparkSession, root: str) -> DataFrame:
+    return _publish_ranking(spark, root, "language_avg_comment_words")
+
+
+def publish_language_avg_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    return _publish_ranking(spark, root, "language_avg_reviewers")
+
+
+def publish_review_depth_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write both review-depth rankings as reports; return them side by side."""
+    write_review_depth_reports(spark, root, published_path(spark, "review_depth_report"))
+    return review_depth_report(spark, root)
+
+
+def publish_sar_agent_summary(spark: SparkSession, root: str) -> DataFrame:
+    return write_sar_agent_summary(spark, root, published_path(spark, "sar_agent_summary"))
+
+
+def publish_pull_request_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean and the quarantine table; return the latter as stored."""
+    path = published_path(spark, "pull_request_quarantine")
+    write_pull_request_quarantine(spark, root, f"{path}/clean", f"{path}/quarantine")
+    return spark.read.schema("pr_id long, reason string").parquet(f"{path}/quarantine")
+
+
+def publish_pr_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return merge_latest_snapshots(spark, root, published_path(spark, "pr_latest_snapshot"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: runtime re-planning (AQE) so joins switch to
 # broadcast only when the measured side is small, skew-join splitting for hot
@@ -72,3 +72,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/prlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+class Rounds:
+    """Storage for the states of an iteration: each is written before the next round reads it.
+
+    This cuts the lineage, so a lost executor costs one round at most. Only the two newest
+    states are kept.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.root = scratch_path(spark, purpose)
+        self.kept: list[str] = []
+        self.number = 0
+
+    def keep(self, state: DataFrame) -> DataFrame:
+        path = f"{self.root}/round={self.number:06d}"
+        state.write.parquet(path)
+        self.number += 1
+        self.kept.append(path)
+        if len(self.kept) > 2:
+            delete_folder(state.sparkSession, self.kept.pop(0))
+        return state.sparkSession.read.schema(state.schema).parquet(path)

@@ -3,8 +3,8 @@
 Each job reads one table as a file stream, joins static lookup tables where
 needed, and keeps its progress in a checkpoint folder so that a restart
 neither loses nor repeats input. Sinks are either the Parquet file sink
-(exactly-once appends) or a versioned table written per micro-batch (see
-``prlens.sources.versioned``).
+(exactly-once appends) or a keyed table to which each micro-batch adds its
+changes (see ``prlens.sources.versioned``).
 
 ``run`` processes everything available and stops (``availableNow``); pass a
 ``processingTime`` trigger to keep a job running.
@@ -23,7 +23,7 @@ from prlens.functions.lexicon import DEFAULT_LEXICON, Lexicon, category_flags
 from prlens.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, instant
 from prlens.operators.snapshot import latest_snapshot
 from prlens.operators.tagging import any_of, combine_flags, tag_field
-from prlens.sources import versioned
+from prlens.sources.versioned import KeyedTable
 from prlens.sources.tables import table_path
 
 
@@ -87,22 +87,23 @@ def stream_commit_detail_tagging(details: DataFrame, sink: str, checkpoint: str,
 SNAPSHOT_COLUMNS = ("id", "state", "updated_at", "closed_at", "merged_at", "agent", "repo_id")
 
 
+def snapshot_table(crawl: DataFrame, path: str, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> KeyedTable:
+    """The table of latest pull-request snapshots: per id the row with the greatest ``updated_at``."""
+    return KeyedTable(crawl.sparkSession, path, crawl.select(*columns).schema, ["id"], "updated_at")
+
+
 def stream_pr_snapshot_upsert(raw: DataFrame, table: str, checkpoint: str,
                               trigger: dict | None = None) -> None:
     """Keep ``table`` holding the latest row per pull request id.
 
-    Each micro-batch merges its rows into the previous version, keeping per
-    id the row with the greatest ``updated_at``; the choice does not depend
-    on arrival order, and replaying a batch gives the same version.
+    Each micro-batch adds its own latest rows; reading keeps per id the one
+    with the greatest ``updated_at``. The choice does not depend on arrival
+    order, and replaying a batch changes nothing.
     """
-    schema = raw.select(*SNAPSHOT_COLUMNS).schema
-    cleaner = versioned.VersionCleaner(raw.sparkSession, table)
+    target = snapshot_table(raw, table)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = versioned.read_version(spark, table, batch_id - 1, schema)
-        merged = latest_snapshot(previous.unionByName(batch.select(*SNAPSHOT_COLUMNS)))
-        cleaner.wrote(batch_id, versioned.write_version(merged, table, batch_id))
+        target.change(latest_snapshot(batch.select(*SNAPSHOT_COLUMNS)), batch_id)
 
     writer = (raw.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint).outputMode("append"))
@@ -119,14 +120,18 @@ FIRST_REVIEW_SCHEMA = T.StructType([
 ])
 
 
+def first_review_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, FIRST_REVIEW_SCHEMA, ["pr_id"])
+
+
 def stream_first_review(reviews: DataFrame, prs: DataFrame, table: str, checkpoint: str,
                         trigger: dict | None = None) -> None:
     """Per curated pull request: earliest submission and distinct reviews seen.
 
     Reviews join the static pull requests, repeats of a review id are dropped
     (streaming deduplication state), and a streaming aggregate keeps the
-    minimum submission per pull request, so a late row lowers it. Updated
-    rows are upserted into the versioned table each micro-batch.
+    minimum submission per pull request, so a late row lowers it. Each
+    micro-batch adds the rows it updated to the table.
     """
     pr = hold(prs.select(F.col("id").alias("pr_id"), instant(prs, "created_at").alias("created")))
     submitted = instant(reviews, "submitted_at")
@@ -136,12 +141,7 @@ def stream_first_review(reviews: DataFrame, prs: DataFrame, table: str, checkpoi
               .groupBy("pr_id", "created")
               .agg(F.min("submitted").alias("first_review"), F.count(F.lit(1)).alias("reviews")))
 
-    cleaner = versioned.VersionCleaner(reviews.sparkSession, table)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        cleaner.wrote(batch_id, versioned.upsert_batch(batch, table, batch_id, ["pr_id"], FIRST_REVIEW_SCHEMA))
-
-    writer = (stream.writeStream.foreachBatch(upsert)
+    writer = (stream.writeStream.foreachBatch(first_review_table(reviews.sparkSession, table).change)
               .option("checkpointLocation", checkpoint).outputMode("update"))
     run(writer, trigger, held=[pr])
 
@@ -162,14 +162,18 @@ COMMENTER_SCHEMA = T.StructType([
 ])
 
 
+def commenter_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, COMMENTER_SCHEMA, ["language", "user"])
+
+
 def stream_review_comments_by_language(comments: DataFrame, reviews: DataFrame, prs: DataFrame,
                                        repos: DataFrame, table: str, checkpoint: str,
                                        trigger: dict | None = None) -> None:
     """Keep comment counts per ``(language, commenter)`` current.
 
     Comments resolve to a language through static lookups; a streaming
-    aggregate counts them per language and login, and changed counts are
-    upserted each micro-batch. Per-language totals and distinct commenters
+    aggregate counts them per language and login, and each micro-batch adds
+    the counts it changed. Per-language totals and distinct commenters
     are read from that table (``commenters_by_language``).
     """
     links = reviews.select(F.col("id").alias("review_id"), "pr_id").distinct()
@@ -182,12 +186,7 @@ def stream_review_comments_by_language(comments: DataFrame, reviews: DataFrame,
               .join(lookup, "review_id")
               .groupBy("language", "user").agg(F.count(F.lit(1)).alias("comments")))
 
-    cleaner = versioned.VersionCleaner(comments.sparkSession, table)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        cleaner.wrote(batch_id, versioned.upsert_batch(batch, table, batch_id, ["language", "user"], COMMENTER_SCHEMA))
-
-    writer = (stream.writeStream.foreachBatch(upsert)
+    writer = (stream.writeStream.foreachBatch(commenter_table(comments.sparkSession, table).change)
               .option("checkpointLocation", checkpoint).outputMode("update"))
     run(writer, trigger, held=[lookup])
 
@@ -208,15 +207,14 @@ HOURLY_SCHEMA = T.StructType([
 LATENESS_HOURS = 14 * 24
 
 
-def stream_hourly_comment_volume(comments: DataFrame, table: str, checkpoint: str,
+def stream_hourly_comment_volume(comments: DataFrame, sink: str, checkpoint: str,
                                  lateness_hours: int = LATENESS_HOURS,
                                  trigger: dict | None = None) -> None:
-    """Keep discussion-comment counts per ``(hour, login)`` of event time current.
+    """Append discussion-comment counts per ``(hour, login)`` of event time to a Parquet folder.
 
-    Spark's watermark drops comments later than the allowance and clears the
-    state of hours they can no longer change. Changed counts replace the old
-    ones in the versioned table, so an hour is never there twice, whenever the
-    stream stops and resumes. ``hourly_volume`` reads the hours from it.
+    An hour is emitted once, with all its logins, when Spark's watermark says
+    that its lateness allowance has passed. Until then its counts are in the
+    stream's state, from which ``hourly_volume`` reads them.
     """
     posted = instant(comments, "created_at")
     counts = (comments.select(posted.alias("posted"), "user", "user_type")
@@ -225,33 +223,36 @@ def stream_hourly_comment_volume(comments: DataFrame, table: str, checkpoint: st
               .agg(F.count(F.lit(1)).alias("comments"),
                    F.count_if(F.col("user_type") == "Bot").alias("bot_comments"))
               .select(F.col("hour.start").alias("window_start"), "user", "comments", "bot_comments"))
-    cleaner = versioned.VersionCleaner(comments.sparkSession, table)
+    writer = (counts.writeStream.format("parquet").option("path", sink)
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    run(writer, trigger)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        cleaner.wrote(batch_id, versioned.upsert_batch(batch, table, batch_id, ["window_start", "user"], HOURLY_SCHEMA))
 
-    writer = (counts.writeStream.foreachBatch(upsert)
-              .option("checkpointLocation", checkpoint).outputMode("update"))
-    run(writer, trigger)
+def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Counts per ``(hour, login)`` that the stopped stream still holds, read from its state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    # The state names counters after their function, so they are taken by position.
+    held = F.col("value").cast("struct<comments:long,bot_comments:long>")
+    return state.select(F.col("key.window.start").alias("window_start"), F.col("key.user").alias("user"),
+                        held["comments"].alias("comments"), held["bot_comments"].alias("bot_comments"))
 
 
-def hourly_volume(table_df: DataFrame, ended: bool = True,
-                  lateness_hours: int = LATENESS_HOURS) -> DataFrame:
+def hourly_volume(spark: SparkSession, sink: str, checkpoint: str, ended: bool = True) -> DataFrame:
     """Comments, bot comments and distinct commenters per hour.
 
-    While the input goes on (``ended`` false), only hours that ended more than
-    the allowed lateness before the newest one are given: those are final.
+    While the input goes on (``ended`` false), only emitted hours are given: those
+    are final. At the end of input the hours that are still open follow. No hour is
+    in both: what a broken-off batch emitted before its state was saved counts as emitted.
     """
-    hours = (table_df.groupBy("window_start")
-             .agg(F.sum("comments").cast("long").alias("comments"),
-                  F.sum("bot_comments").cast("long").alias("bot_comments"),
-                  F.count("user").alias("commenters"))
-             .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                     "comments", "bot_comments", "commenters"))
+    counts = spark.read.schema(HOURLY_SCHEMA).parquet(sink)
     if ended:
-        return hours
-    newest = table_df.agg(F.max("window_start")).first()[0]
-    return hours.where(F.col("window_end") <= F.lit(newest) - F.expr(f"INTERVAL {lateness_hours} HOURS"))
+        counts = counts.unionByName(open_hours(spark, checkpoint).join(counts.select("window_start").distinct(), "window_start", "left_anti"))
+    return (counts.groupBy("window_start")
+            .agg(F.sum("comments").cast("long").alias("comments"),
+                 F.sum("bot_comments").cast("long").alias("bot_comments"),
+                 F.count("user").alias("commenters"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "comments", "bot_comments", "commenters"))
 
 
 # --- cohort summary kept current ------------------------------------------------------
@@ -287,8 +288,6 @@ def stream_sar_agent_summary(details: DataFrame, prs: DataFrame, comments: DataF
         *flag_counts([*lexicon, *ROW_LOCATIONS.values()]),
     )
 
-    cleaner = versioned.VersionCleaner(details.sparkSession, table)
-
     def publish(batch: DataFrame, batch_id: int) -> None:
         summary = (batch
                    .withColumn("total_merged", F.nullif(F.col("_merged"), F.lit(0)))
@@ -297,7 +296,11 @@ def stream_sar_agent_summary(details: DataFrame, prs: DataFrame, comments: DataF
                                / float(MICROS_PER_DAY))
                    .withColumn("merge_rate", ratio(F.col("total_merged"), F.col("total_requests")))
                    .select(*summary_columns(lexicon)))
-        cleaner.wrote(batch_id, versioned.write_version(summary, table, batch_id))
+        nonlocal target
+        target = target or KeyedTable(summary.sparkSession, table, summary.schema)
+        target.replace(summary, batch_id)
+
+    target: KeyedTable | None = None
 
     writer = (totals.writeStream.foreachBatch(publish)
               .option("checkpointLocation", checkpoint).outputMode("complete"))
@@ -306,9 +309,10 @@ def stream_sar_agent_summary(details: DataFrame, prs: DataFrame, comments: DataF
 
 __all__ = [
     "table_stream", "run", "hold", "tag_commit_details", "stream_commit_detail_tagging",
-    "stream_pr_snapshot_upsert", "stream_first_review", "first_review_result",
-    "stream_review_comments_by_language", "commenters_by_language",
-    "stream_hourly_comment_volume", "hourly_volume", "stream_sar_agent_summary",
+    "snapshot_table", "stream_pr_snapshot_upsert",
+    "first_review_table", "stream_first_review", "first_review_result",
+    "commenter_table", "stream_review_comments_by_language", "commenters_by_language",
+    "stream_hourly_comment_volume", "open_hours", "hourly_volume", "stream_sar_agent_summary",
 ]
 
 

@@ -123,13 +123,31 @@ def test_cohort_summary_file_round_trip(spark, scratch):
 def test_snapshot_merges_are_idempotent(spark, scratch):
     root = data_root("odd")
     target = f"{scratch}/latest"
-    assert jobs.merge_latest_snapshots(spark, root, target) == 0
-    assert jobs.merge_latest_snapshots(spark, root, target) == 1
-    from prlens.sources import versioned
-
-    schema = spark.read.parquet(f"{root}/all_pull_request.parquet").schema
-    first = versioned.read_version(spark, target, 0, schema)
-    second = versioned.read_latest(spark, target, schema)
+    first = jobs.merge_latest_snapshots(spark, root, target)
+    second = jobs.merge_latest_snapshots(spark, root, target)
     want = sorted(tuple(r) for r in jobs.pr_latest_snapshot(spark, root).collect())
     assert sorted(tuple(r) for r in first.collect()) == want
     assert sorted(tuple(r) for r in second.collect()) == want
+
+
+def test_published_queries_leave_their_reports(spark, scratch):
+    root = data_root("sf0.01")
+    spark.conf.set("spark.prlens.output.root", scratch)
+    try:
+        for name in [*jobs.RANKING_VALUES][:6]:
+            ranking = getattr(jobs, f"publish_{name}")(spark, root).collect()
+            lines = [r.value for r in spark.read.text(f"{scratch}/{name}").collect()]
+            assert len(lines) == len(ranking) + 1 and any(x.startswith(ranking[0].language) for x in lines)
+        assert jobs.publish_review_depth_report(spark, root).count() > 0
+        assert spark.read.text(f"{scratch}/review_depth_report/language_avg_comments").count() > 1
+        summary = jobs.publish_sar_agent_summary(spark, root)
+        assert spark.read.option("header", True).csv(f"{scratch}/sar_agent_summary").count() == summary.count()
+        bad = jobs.publish_pull_request_quarantine(spark, root)
+        assert sorted(bad.collect()) == sorted(jobs.pull_request_quarantine(spark, root).collect())
+        total = spark.read.parquet(f"{root}/pull_request.parquet").count()
+        assert spark.read.parquet(f"{scratch}/pull_request_quarantine/clean").count() == total - bad.select("pr_id").distinct().count()
+        for _ in range(2):
+            latest = jobs.publish_pr_latest_snapshot(spark, root)
+        assert latest.count() == spark.read.parquet(f"{root}/all_pull_request.parquet").select("id").distinct().count()
+    finally:
+        spark.conf.unset("spark.prlens.output.root")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from prlens import jobs
 from prlens.operators.snapshot import latest_snapshot
-from prlens.sources import versioned
+from prlens.sources.versioned import KeyedTable
 from prlens.streaming import jobs as S
 from tests.conftest import data_root
 from tests.oracle import assert_rows_match
@@ -74,8 +74,7 @@ def test_snapshot_upsert_matches_latest_snapshot(spark, scratch):
         S.stream_pr_snapshot_upsert(S.table_stream(spark, base, "all_pull_request"),
                                     f"{scratch}/table", f"{scratch}/ck")
     raw = spark.read.parquet(f"{data_root(SOURCE)}/all_pull_request.parquet")
-    schema = raw.select(*S.SNAPSHOT_COLUMNS).schema
-    got = versioned.read_latest(spark, f"{scratch}/table", schema)
+    got = S.snapshot_table(raw, f"{scratch}/table").read()
     assert_rows_match(rows(got), rows(latest_snapshot(raw).select(*S.SNAPSHOT_COLUMNS)))
 
 
@@ -85,7 +84,7 @@ def test_first_review_with_late_rows(spark, scratch, state_store):
     for _ in stage(spark, "pr_reviews", base):
         S.stream_first_review(S.table_stream(spark, base, "pr_reviews"), prs,
                               f"{scratch}/table", f"{scratch}/ck")
-    got = S.first_review_result(versioned.read_latest(spark, f"{scratch}/table", S.FIRST_REVIEW_SCHEMA))
+    got = S.first_review_result(S.first_review_table(spark, f"{scratch}/table").read())
     assert_rows_match(rows(got), rows(jobs.stream_first_review(spark, data_root(SOURCE))))
 
 
@@ -97,42 +96,64 @@ def test_comments_by_language_resumes(spark, scratch, state_store):
     for _ in stage(spark, "pr_review_comments", base):
         S.stream_review_comments_by_language(S.table_stream(spark, base, "pr_review_comments"),
                                              reviews, prs, repos, f"{scratch}/table", f"{scratch}/ck")
-    got = S.commenters_by_language(versioned.read_latest(spark, f"{scratch}/table", S.COMMENTER_SCHEMA))
+    got = S.commenters_by_language(S.commenter_table(spark, f"{scratch}/table").read())
     assert_rows_match(rows(got), rows(jobs.stream_review_comments_by_language(spark, root)))
 
 
-def test_hourly_volume_is_right_at_every_stop(spark, scratch, state_store):
-    base = os.path.join(scratch, "in")
+def test_hours_are_emitted_once(spark, scratch, state_store):
+    base, sink, checkpoint = (os.path.join(scratch, d) for d in ("in", "hours", "ck"))
+    emitted = set()
     for _ in stage(spark, "pr_comments", base, halves=3):
-        S.stream_hourly_comment_volume(S.table_stream(spark, base, "pr_comments"), f"{scratch}/table", f"{scratch}/ck")
-        table = versioned.read_latest(spark, f"{scratch}/table", S.HOURLY_SCHEMA)
-        got = S.hourly_volume(table).collect()
-        assert len({r.window_start for r in got}) == len(got)
+        S.stream_hourly_comment_volume(S.table_stream(spark, base, "pr_comments"), sink, checkpoint)
+        final = S.hourly_volume(spark, sink, checkpoint, ended=False).collect()
+        # What was emitted before the stop stays as it was.
+        assert emitted <= set(final)
+        emitted = set(final)
+        got = S.hourly_volume(spark, sink, checkpoint).collect()
+        assert len({r.window_start for r in got}) == len(got) and emitted <= set(got)
         assert sum(r.comments for r in got) == spark.read.parquet(f"{base}/pr_comments.parquet").count()
     assert_rows_match(got, rows(jobs.stream_hourly_comment_volume(spark, data_root(SOURCE))))
-    final = S.hourly_volume(table, ended=False).collect()
+    stored = spark.read.parquet(sink)
+    assert stored.select("window_start", "user").distinct().count() == stored.count()
     newest = max(r.window_start for r in got)
-    assert sorted(final) == sorted(r for r in got if newest - r.window_end >= timedelta(days=14)) != []
+    assert emitted and all(newest + timedelta(hours=1) - r.window_end >= timedelta(days=14) for r in emitted)
+    still_open = {r.window_start for r in got} - {r.window_start for r in emitted}
+    assert still_open and all(newest - hour <= timedelta(days=14) for hour in still_open)
+
+
+def folders(path):
+    return sorted(d for d in os.listdir(path) if d.startswith("v="))
 
 
-def test_table_stays_whole_while_a_batch_is_replayed(spark, scratch):
-    def numbers(n):
-        return spark.range(n).toDF("id")
+def test_small_batch_on_a_large_table_writes_only_its_rows(spark, scratch):
+    def numbers(start, stop, value):
+        return spark.range(start, stop).select("id", F.lit(value).alias("value"))
 
-    versioned.write_version(numbers(3), scratch, 0)
-    versioned.write_version(numbers(5), scratch, 1)
+    table = KeyedTable(spark, scratch, numbers(0, 1, "a").schema, ["id"])
+    assert table.read().count() == 0
+    table.change(numbers(0, 1000, "a"), 0)
+    table.change(numbers(998, 1003, "b"), 1)
+    assert [r.rows for r in table.versions()] == [1000, 5]
+    current = {r.id: r.value for r in table.read().collect()}
+    assert current == {i: "b" if i >= 998 else "a" for i in range(1003)}
 
     def fail(_):
         raise RuntimeError("lost")
 
+    # A batch that broke off changes nothing; its replays count once.
     with pytest.raises(Exception, match="lost"):
-        versioned.write_version(numbers(5).select(F.udf(fail, "long")("id").alias("id")), scratch, 1)
-    schema = numbers(1).schema
-    assert versioned.read_latest(spark, scratch, schema).count() == 5
-    versioned.write_version(numbers(5), scratch, 1)
-    assert versioned.read_latest(spark, scratch, schema).count() == 5
-    with pytest.raises(ValueError, match="not committed"):
-        versioned.read_version(spark, scratch, 2, schema)
+        table.change(numbers(0, 9, "c").select(F.udf(fail, "long")("id").alias("id"), "value"), 2)
+    assert {r.id: r.value for r in table.read().collect()} == current
+    for _ in range(2):
+        KeyedTable(spark, scratch, table.schema, ["id"]).change(numbers(0, 9, "c"), 2)
+        assert {r.id: r.value for r in table.read().collect()} == current | dict.fromkeys(range(9), "c")
+
+    # Changes that outgrow the table are merged into it, and the run drops what it wrote before.
+    for version in range(3, 6):
+        table.change(numbers(0, 1500, str(version)), version)
+    assert {r.value for r in table.read().collect()} == {"5"} and table.read().count() == 1500
+    assert [r.rows for r in table.parts()] == [1500]
+    assert len(folders(scratch)) < 10
 
 
 def test_streamed_summary_equals_batch_summary(spark, scratch, state_store):
@@ -143,21 +164,19 @@ def test_streamed_summary_equals_batch_summary(spark, scratch, state_store):
         S.stream_sar_agent_summary(S.table_stream(spark, base, "pr_commit_details"), prs, comments,
                                    f"{scratch}/table", f"{scratch}/ck")
     batch = jobs.sar_agent_summary(spark, root)
-    got = versioned.read_latest(spark, f"{scratch}/table", batch.schema)
+    got = KeyedTable(spark, f"{scratch}/table", batch.schema).read()
     assert_rows_match(rows(got), rows(batch))
 
 
-def test_run_keeps_only_its_two_newest_versions(spark, scratch):
+def test_versions_do_not_pile_up(spark, scratch):
     base = os.path.join(scratch, "in")
     raw = spark.read.parquet(f"{data_root(SOURCE)}/all_pull_request.parquet")
-    raw.repartition(4).write.parquet(f"{base}/all_pull_request.parquet")
+    raw.repartition(8).write.parquet(f"{base}/all_pull_request.parquet")
     S.stream_pr_snapshot_upsert(S.table_stream(spark, base, "all_pull_request", max_files_per_trigger=1),
                                 f"{scratch}/table", f"{scratch}/ck")
-    versions = sorted(d for d in os.listdir(f"{scratch}/table") if d.startswith("v="))
-    assert [v.split("-")[0] for v in versions] == ["v=000000000002", "v=000000000003"]
-    schema = raw.select(*S.SNAPSHOT_COLUMNS).schema
-    got = versioned.read_latest(spark, f"{scratch}/table", schema)
-    assert_rows_match(rows(got), rows(latest_snapshot(raw).select(*S.SNAPSHOT_COLUMNS)))
+    table = S.snapshot_table(raw, f"{scratch}/table")
+    assert len(table.parts()) < 8 and len(folders(f"{scratch}/table")) < 12
+    assert_rows_match(rows(table.read()), rows(latest_snapshot(raw).select(*S.SNAPSHOT_COLUMNS)))
 
 
 def test_held_static_side_is_read_from_cache(spark, scratch):
