@@ -1,10 +1,10 @@
 """Iterative graph algorithms as DataFrame joins.
 
-Vertices and edges are DataFrames; each round is a join of edges with the
-current vertex state followed by a grouped reduction, so high-degree
-vertices (review bots) are reduced map-side before the shuffle. Each round's
-state is checkpointed to the shared checkpoint folder, which cuts lineage
-and lets a lost executor's work be recomputed from the last round only.
+Vertices and edges are DataFrames. Each round reduces edges map-side before
+its shuffles, so high-degree vertices (review bots) cost little, and joins
+edges with one narrow row per vertex, which Spark splits where a vertex has
+very many. Each round's state is written to the shared checkpoint folder,
+which cuts lineage; states older than the last two are deleted.
 """
 
 from __future__ import annotations
@@ -12,38 +12,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prlens.session import Rounds
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Tie every larger neighbour of a vertex to the smallest one, or to the vertex if that is smaller."""
+    least = (edges.select(F.col("low").alias("v"), F.col("low").alias("to"))
+             .unionByName(edges.select(F.col("high").alias("v"), F.col("low").alias("to")))
+             .groupBy("v").agg(F.min("to").alias("to")))
+    # Most vertices of a shrinking graph are their own smallest; only the others are looked up.
+    moved = least.where("to < v")
+    return (edges.join(moved, edges["low"] == moved["v"], "left")
+            .select("high", F.coalesce("to", "low").alias("low")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie the smaller neighbours of a vertex, and the vertex itself, to the smallest of them."""
+    least = edges.groupBy("high").agg(F.min("low").alias("to"), F.count(F.lit(1)).alias("n"))
+    several = least.where("n > 1").select(F.col("high").alias("v"), "to")
+    rest = edges.join(several, edges["high"] == several["v"]).where("low > to").select(F.col("low").alias("high"), F.col("to").alias("low"))
+    return rest.unionByName(least.select("high", F.col("to").alias("low"))).distinct()
+
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``(v, component)``: the smallest vertex id of each undirected component.
 
-    Min-label propagation with pointer jumping: each round every vertex takes
-    the smallest label among itself and its neighbours, then replaces its
-    label with its label's label. Labels always name a vertex of the same
-    component, and the fixpoint gives every vertex its component's minimum.
-    Rounds repeat until no label changes.
+    Edges are contracted by alternating large-star and small-star steps: both
+    move edges towards the smallest vertex around and keep what is
+    connected, and neither adds edges. In the end every vertex has one edge, to the
+    smallest of its component. Null ids and loops among the edges are ignored.
     """
-    # Edges are kept hash-partitioned on their source and labels on their
-    # vertex, with one partition count, so each round sends labels along
-    # edges without shuffling the edges.
-    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = (edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-        .repartition(parts, "src").checkpoint())
-    labels = vertices.select("v", F.col("v").alias("label")).repartition(parts, "v").checkpoint()
+    rounds = Rounds(vertices.sparkSession, "components")
+    state = rounds.keep(edges.where("src != dst").select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct())
+    before = None
     while True:
-        sent = (both.join(labels, both["src"] == labels["v"])
-                .select(F.col("dst").alias("v"), "label"))
-        smallest = labels.unionByName(sent).groupBy("v").agg(F.min("label").alias("label"))
-        hop = smallest.select(F.col("v").alias("_l"), F.col("label").alias("_ll"))
-        jumped = (smallest.join(hop, smallest["label"] == hop["_l"])
-                  .select("v", F.least("label", "_ll").alias("label")))
-        changed_to = jumped.repartition(parts, "v").checkpoint()
-        old = labels.select("v", F.col("label").alias("_old"))
-        changes = changed_to.join(old, "v").where(F.col("label") != F.col("_old")).count()
-        labels = changed_to
-        if changes == 0:
+        mark = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
+        if mark == before:
             break
-    return labels.select("v", F.col("label").alias("component"))
+        before = mark
+        state = rounds.keep(_small_star(_large_star(state)))
+    return (vertices.join(state, vertices["v"] == state["high"], "left")
+            .select("v", F.coalesce("low", "v").alias("component")))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
@@ -59,29 +68,27 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     n = vertices.count()
     if n == 0:
         return vertices.select("v", F.lit(0.0).alias("score"))
-    # Edges are hash-partitioned on their source and the vertex state on its
-    # id, with the same partition count; checkpoints keep that partitioning,
-    # so each round joins them in place and only the per-target sums shuffle.
+    # Edges are hash-partitioned on their source by a checkpoint that keeps the
+    # partitioning, so a round shuffles only the narrow vertex state and the sums.
     parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = (edges.join(out_deg, "src")
                 .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w"))
                 .repartition(parts, "src").checkpoint())
     has_out = out_deg.select(F.col("src").alias("v"), F.lit(False).alias("_dangling"))
-    state = (vertices.join(has_out, "v", "left")
-             .select("v", F.coalesce("_dangling", F.lit(True)).alias("dangling"),
-                     F.lit(1.0 / n).alias("score"))
-             .repartition(parts, "v").checkpoint())
+    rounds = Rounds(vertices.sparkSession, "pagerank")
+    state = rounds.keep(vertices.join(has_out, "v", "left")
+                        .select("v", F.coalesce("_dangling", F.lit(True)).alias("dangling"),
+                                F.lit(1.0 / n).alias("score")))
     dangling_mass = state.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     while True:
         received = (weighted.join(state.select(F.col("v").alias("src"), "score"), "src")
                     .groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("_in")))
         base = (1.0 - damping) / n + damping * dangling_mass / n
-        nxt = (state.join(received, state["v"] == received["dst"], "left")
-               .select("v", "dangling",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
-                       F.col("score").alias("_old"))
-               .checkpoint())
+        nxt = rounds.keep(state.join(received, state["v"] == received["dst"], "left")
+                          .select("v", "dangling",
+                                  (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
+                                  F.col("score").alias("_old")))
         change, dangling_mass = nxt.agg(
             F.max(F.abs(F.col("score") - F.col("_old"))),
             F.sum(F.when(F.col("dangling"), F.col("score")).otherwise(F.lit(0.0)))).first()

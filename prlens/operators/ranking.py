@@ -40,7 +40,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     count per partition meets in a single place, so no second shuffle of the
     rows is needed.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (df.repartitionByRange(n, *order)
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())

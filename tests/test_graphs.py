@@ -5,10 +5,15 @@ ids of pull-request authors and reviewers; a review links its reviewer to the
 author, once per distinct pair, without self-links.
 """
 
+import os
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
 from prlens import jobs
+from prlens.operators.graph import connected_components
+from prlens.session import Rounds
 from tests.conftest import data_root
 from tests.test_operators import dense_pagerank, union_find
 
@@ -55,3 +60,28 @@ def test_rank_matches_power_iteration(spark, scale):
     ranked = sorted(rows, key=lambda r: r.rank)
     assert [r.rank for r in ranked] == list(range(1, len(rows) + 1))
     assert all((a.score, -a.user_id) >= (b.score, -b.user_id) for a, b in zip(ranked, ranked[1:]))
+
+
+def test_edges_are_contracted(spark, monkeypatch):
+    rng = random.Random(6)
+    chain = [(i + 1, i) for i in range(400)]
+    hub = [(10_000, 1000 + i) for i in range(500)]
+    pairs = chain + hub + [(rng.randrange(2000, 2600), rng.randrange(2000, 2600)) for _ in range(450)] + [(5, None), (7, 7)]
+    vertices = sorted({v for pair in pairs for v in pair if v is not None} | {99_999})
+    written = []
+    keep = Rounds.keep
+
+    def counted(self, state):
+        result = keep(self, state)
+        written.append((result.count(), len(os.listdir(self.root))))
+        return result
+
+    monkeypatch.setattr(Rounds, "keep", counted)
+    found = connected_components(spark.createDataFrame([(v,) for v in vertices], "v long"),
+                                 spark.createDataFrame(pairs, "src long, dst long"))
+    want = union_find(vertices, [p for p in pairs if None not in p])
+    assert {r.v: r.component for r in found.collect()} == {v: want[v] for v in vertices}
+    sizes = [size for size, _ in written]
+    assert sizes == sorted(sizes, reverse=True) and sizes[-1] == sum(want[v] != v for v in vertices)
+    # A chain of 400 takes few rounds, and old rounds leave the disk.
+    assert len(written) < 14 and max(folders for _, folders in written) <= 2
