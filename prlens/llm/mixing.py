@@ -7,9 +7,12 @@ until its target is met, so every source has an exact quota of block draws.
 A binary tree over the output shards deals these out: at each node, half of
 the draws, taken at random without replacement, go to the left half of the
 shards. The numbers per source on the left then follow the multivariate
-hypergeometric law, and the shards receive disjoint blocks. Inside a shard
-the documents are shuffled locally. Everything is DataFrame operations, and
-all choices are hashes of the data and a seed, so reruns agree.
+hypergeometric law, and the shards receive disjoint blocks. All draws are put in
+one random order, of which each node cuts its stretch in two, so no
+node's draws have to meet in one task. Inside a shard the documents are
+shuffled locally. Shards and blocks follow the number of words. Everything is
+DataFrame operations, and all choices are hashes of the data and a seed, so
+reruns agree.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prlens.llm.frames import WORD, documents, sized, stored
+from prlens.operators.ranking import global_row_number
 
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
-LEVELS = 4  # 2 to this power output shards
-BLOCKS_PER_SHARD = 64
+SHARD_WORDS = 1 << 22  # some 25 MB of text
+MOST_LEVELS = 17  # 2 to this power shards; beyond it they grow
+BLOCKS_PER_SHARD = 32
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_PASSES) -> DataFrame:
@@ -56,8 +61,13 @@ def _draw(seed: int, *columns: str) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
-def mix_plan(docs: DataFrame, levels: int = LEVELS, seed: int = 17) -> DataFrame:
-    """How often each document is taken, and into which shards.
+def tree_levels(words: int) -> int:
+    """Depth of the tree, for shards of up to ``SHARD_WORDS`` words if possible."""
+    return min(max(-(-words // SHARD_WORDS) - 1, 0).bit_length(), MOST_LEVELS)
+
+
+def mix_plan(docs: DataFrame, levels: int | None = None, seed: int = 17) -> DataFrame:
+    """How often each document is taken, and into which of 2 to the power of ``levels`` shards.
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and
     ``shards``, an array with one shard number per time the document is taken
@@ -65,6 +75,8 @@ def mix_plan(docs: DataFrame, levels: int = LEVELS, seed: int = 17) -> DataFrame
     rows are kept and go where their block goes.
     """
     sizes = stored(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mixing")
+    if levels is None:
+        levels = tree_levels(sizes.agg(F.sum("size")).first()[0] or 0)
     shards = 2**levels
     sources = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     total = F.sum("source_size").over(Window.partitionBy())
@@ -86,13 +98,11 @@ def mix_plan(docs: DataFrame, levels: int = LEVELS, seed: int = 17) -> DataFrame
              .where("_times > 0")
              .select("source", "_block", "_times", "_part", F.explode(F.expr("sequence(1, int(_times))")).alias("_pass")))
 
-    # The tree: each level halves the draws of every node.
-    tree = draws.withColumn("_node", F.lit(0))
-    for level in range(levels):
-        node = Window.partitionBy("_node")
-        drawn = node.orderBy(_draw(seed + 2 + level, "source", "_block", "_pass"), "source", "_block", "_pass")
-        tree = (tree.withColumn("_right", (F.row_number().over(drawn) * 2 > F.count(F.lit(1)).over(node) + 1).cast("int"))
-                .withColumn("_node", F.col("_node") * 2 + F.col("_right")).drop("_right"))
+    # The tree: each node keeps the first half of its stretch of the random order on the left.
+    order = global_row_number(draws, [_draw(seed + 2, "source", "_block", "_pass"), F.col("source"), F.col("_block"), F.col("_pass")], "_place")
+    tree = order.withColumn("_node", F.expr(f"""aggregate(array_repeat(0, {levels}), struct(0 AS node, _place - 1 AS place, {order.count()}L AS n), (t, _) ->
+        if(t.place < (t.n + 1) div 2, struct(2 * t.node AS node, t.place AS place, (t.n + 1) div 2 AS n),
+           struct(2 * t.node + 1 AS node, t.place - (t.n + 1) div 2 AS place, t.n div 2 AS n))).node"""))
     dealt = stored(tree.groupBy("source", "_block").agg(
         F.max("_part").alias("_part"), F.transform(F.array_sort(F.collect_list(F.struct("_pass", "_node"))), lambda x: x["_node"]).alias("shards")), "mixing")
 
@@ -109,15 +119,18 @@ def mix_plan(docs: DataFrame, levels: int = LEVELS, seed: int = 17) -> DataFrame
     return taken.where("_part IS NULL").select(columns).unionByName(last.select(columns))
 
 
-def mixed(docs: DataFrame, levels: int = LEVELS, seed: int = 17) -> DataFrame:
+def mixed(docs: DataFrame, levels: int | None = None, seed: int = 17) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as drawn, one shard per partition, shuffled within.
 
-    ``doc_id`` must identify the rows of ``docs``; all columns are kept.
+    ``doc_id`` must identify the rows of ``docs``; all columns are kept,
+    whatever their names.
     """
-    plan = stored(mix_plan(docs, levels, seed).groupBy("doc_id").agg(F.max("shards").alias("_shards")).where("size(_shards) > 0"), "mixing")
-    dealt = docs.join(sized(plan), "doc_id").select(*[docs[c] for c in docs.columns], F.posexplode("_shards").alias("_pass", "_shard"))
-    return (dealt.repartition(2**levels, "_shard").sortWithinPartitions("_shard", _draw(seed, "doc_id", "_pass"))
-            .select(docs.columns))
+    plan = stored(mix_plan(docs, levels, seed).groupBy("doc_id").agg(F.max("shards").alias("shards")).where("size(shards) > 0"), "mixing")
+    last = plan.agg(F.max(F.array_max("shards"))).first()[0] or 0
+    packed = docs.select(F.col("doc_id").alias("of_id"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    dealt = packed.join(sized(plan, "1 + size(shards)"), packed["of_id"] == plan["doc_id"]).select("of_id", "doc", F.posexplode("shards").alias("pass", "shard"))
+    return (dealt.repartitionById(last + 1, F.col("shard").cast("int")).sortWithinPartitions(_draw(seed, "of_id", "pass"))
+            .select("doc.*"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -67,7 +67,16 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sorted(map(tuple, plan.collect()), key=str) == sorted(map(tuple, mixing.mix_plan(docs.repartition(7), levels=2).collect()), key=str)
     mixed = mixing.mixed(docs, levels=2)
     assert mixed.columns == docs.columns and mixed.count() == plan.select(F.sum(F.size("shards"))).first()[0]
-    assert mixing.mix_plan(docs.limit(0)).collect() == []
+    # One shard per partition, each with about the same number of draws and a share of every source.
+    shards = plan.select("doc_id", F.explode("shards").alias("shard")).groupBy("shard").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    placed = mixed.select("doc_id", F.spark_partition_id().alias("shard")).groupBy("shard").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    assert sorted(placed.collect()) == sorted(shards.collect()) and placed.count() == 4
+    assert mixing.mix_plan(docs.limit(0)).collect() == [] and mixing.mixed(docs.limit(0)).collect() == []
+
+
+def test_shards_follow_the_words():
+    sizes = [0, 1, mixing.SHARD_WORDS, mixing.SHARD_WORDS + 1, 5 * mixing.SHARD_WORDS, 10**18]
+    assert [mixing.tree_levels(n) for n in sizes] == [0, 0, 0, 1, 3, mixing.MOST_LEVELS]
 
 
 def test_targets_share_the_excess(spark):
