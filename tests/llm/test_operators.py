@@ -1,5 +1,6 @@
 """The other corpus operators on small invented rows."""
 
+import hashlib
 import math
 import os
 import random
@@ -89,15 +90,40 @@ def test_targets_share_the_excess(spark):
 def test_archive_round_trip_and_lookup(spark, scratch):
     long = "<p>" + "é" * 80
     pages = [(5, "http://b.example.com/x?q=1", long), (3, "http://a.example.com/", long), (9, "http://a.example.com/", "short"), (10, None, "short"), (11, "http://[bad", None), (12, "http://A.example.com/", long)]
-    manifest = web_archive.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch)
+    pages = spark.createDataFrame(pages, "page_id long, url string, html string")
+    manifest = web_archive.write_archives(pages, scratch)
     index = web_archive.write_index(manifest, scratch)
-    got = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in web_archive.read_captures(index, scratch).collect()}
+    got = {r.page_id: (r.payload_bytes, r.record_type, r.refers_to) for r in web_archive.read_pages(pages, index, scratch, 3).collect()}
     assert got == {3: (163, "response", None), 5: (163, "revisit", 3), 12: (163, "revisit", 3), 9: (5, "response", None), 10: (5, "response", None), 11: (0, "response", None)}
     directory = [(r.first_key, r.index_file, r.at, r.length) for r in index.orderBy("first_key", "first_id").collect()]
     assert sorted(c.page_id for c in web_archive.lookup(directory, scratch, "http://a.example.com/")) == [3, 9, 12]
     assert web_archive.lookup(directory, scratch, "http://nowhere.example.com/") == []
 
 
+def test_every_page_is_found_by_its_key(spark, scratch, monkeypatch):
+    """Small blocks, so that equal keys reach over several; compared with a plain scan."""
+    monkeypatch.setattr(web_archive, "BLOCK", 5)
+    rng = random.Random(9)
+    html = [None, "", "short", *("<p>" + c * rng.randint(90, 200) for c in "aäb日")]
+    rows = [(rng.randint(0, 150), rng.choice([None, "http://b.org/", f"http://{rng.choice('xyz')}.org/{rng.randint(0, 40)}"]), rng.choice(html)) for _ in range(400)]
+    rows += [(77, "http://b.org/", "short")] * 30
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(6)
+    manifest = web_archive.write_archives(pages, scratch)
+    index = web_archive.write_index(manifest.repartition(3), scratch)
+    got = web_archive.read_pages(pages, index, scratch, 4)
+    assert got.rdd.getNumPartitions() == 4
+    first = {}
+    for page, _, text in rows:
+        if len((text or "").encode()) >= 100:
+            first[text] = min(page, first.get(text, page))
+    want = [(page, len((text or "").encode()), hashlib.sha256((text or "").encode()).hexdigest(), first.get(text, page) != page, first.get(text) if first.get(text, page) != page else None, url or "")
+            for page, url, text in rows]
+    found = [(r.page_id, r.payload_bytes, r.payload_digest, r.record_type == "revisit", r.refers_to, r.url) for r in got.collect()]
+    assert sorted(found, key=str) == sorted(want, key=str)
+    assert web_archive.read_pages(pages, index.limit(0), scratch, 1).collect() == []
+    assert web_archive.read_pages(pages.limit(0), index, scratch, 1).collect() == []
+
+
 def test_neighbours_find_the_nearest(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(3000, 16)).astype(np.float32)
