@@ -18,6 +18,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 # values (some 10 to 40 bytes each); beyond it the join shuffles both sides.
 BROADCAST_VALUES = 1_000_000
 
+# Texts travel between Spark and Python in batches of about this many bytes, of
+# which a task holds several at a time.
+ARROW_BYTES = 4 << 20
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
@@ -27,9 +31,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Cuts the lineage, so a lost executor never repeats the work before it,
-    and lets several later steps read the same rows.
+    and lets several later steps read the same rows. From here on the session's
+    Arrow batches are small, so that long texts don't fill a task's memory.
     """
     path = scratch_path(df.sparkSession, f"llm/{purpose}")
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

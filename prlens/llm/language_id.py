@@ -9,6 +9,7 @@ calibrated probability under which a prediction should not be trusted.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -65,20 +66,24 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 def learning_sample(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[np.ndarray, list[str]]:
     """Subword counts and languages of at most ``per_language`` documents of each language.
 
-    Rows are picked by a hash of their id, so every run picks the same ones.
+    Rows with the smallest hashes of their id are picked, so every run picks the
+    same ones. A bound on the hash, four times as high as needed, leaves only few
+    rows of a common language to be put in order.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
+    rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", F.xxhash64("doc_id").alias("_hash"))
+    bounds = rows.groupBy("lang").agg((F.lit(4.0 * per_language) / F.count(F.lit(1)) - 0.5).alias("_bound"))
+    order = Window.partitionBy("lang").orderBy("_hash", "doc_id")
+    chosen = (rows.join(F.broadcast(bounds), "lang").where(F.col("_hash") / 2.0**64 <= F.col("_bound"))
               .withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language).select("doc_id").distinct())
     rows = docs.where(F.col("lang").isNotNull()).join(F.broadcast(chosen), "doc_id", "left_semi").select(F.lower("text").alias("text"), "lang")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [subword_counts(t).astype(np.float32).tobytes() for t in byte_views(batch.column(0))]
+            counts = [zlib.compress(subword_counts(t).astype(np.float32).tobytes(), 1) for t in byte_views(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), batch.column(1)], ["counts", "lang"])
 
     found = rows.mapInArrow(counted, "counts binary, lang string").toArrow()
-    counts = np.frombuffer(b"".join(found["counts"].to_pylist()), np.float32).reshape(-1, BUCKETS)
+    counts = np.frombuffer(b"".join(map(zlib.decompress, found["counts"].to_pylist())), np.float32).reshape(-1, BUCKETS)
     order = np.lexsort((counts @ np.arange(BUCKETS), found["lang"].to_numpy(zero_copy_only=False)))
     return counts[order], [found["lang"][int(i)].as_py() for i in order]
 

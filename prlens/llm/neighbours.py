@@ -27,6 +27,7 @@ from prlens.llm.frames import stored
 
 PROJECTIONS = 8  # even, for the closed form of the chi-square law
 CONFIDENCE = 0.98
+VISITORS = 2048  # queries that one task compares with a block
 LEAF = 2048  # vectors in a block
 SAMPLE = 20_000  # vectors that place the tree's cuts; all vectors are indexed
 NEIGHBOURS = 10
@@ -159,10 +160,14 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = NEIGHBO
     ratio = stopping_ratio(confidence)
 
     def visit(visitors: DataFrame) -> DataFrame:
-        spread = visitors.join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        asking = spread.select("leaf", "block", "query_id", "vector").toDF("to_leaf", "to_block", "query_id", "query")
-        return (dealt.select("leaf", "block", "vec_id", "vector").groupBy("leaf", "block")
-                .cogroup(asking.groupBy("to_leaf", "to_block"))
+        # A leaf with many visitors is searched in several turns, each with a copy of its blocks.
+        turns = F.broadcast(visitors.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / VISITORS).alias("turns")))
+        spread = (visitors.join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                  .join(turns, "leaf").withColumn("turn", F.pmod(F.xxhash64("query_id"), F.col("turns"))))
+        asking = spread.select("leaf", "block", "turn", "query_id", "vector").toDF("to_leaf", "to_block", "to_turn", "query_id", "query")
+        searched = dealt.join(turns, "leaf").withColumn("turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))
+        return (searched.select("leaf", "block", "turn", "vec_id", "vector").groupBy("leaf", "block", "turn")
+                .cogroup(asking.groupBy("to_leaf", "to_block", "to_turn"))
                 .applyInArrow(_search(tree, ratio, count, size), found_type))
 
     near = stored(visit(asked), "neighbours")
@@ -180,7 +185,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = NEIGHBO
                 row = pa.array(np.full(len(leaves), i))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(row), batch.column(1).take(row), pa.array(leaves)], ["query_id", "vector", "leaf"])
 
-    far = visit(further.mapInArrow(others, "query_id long, vector array<float>, leaf int"))
+    far = visit(stored(further.mapInArrow(others, "query_id long, vector array<float>, leaf int"), "neighbours"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (near.unionByName(far).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

@@ -353,15 +353,16 @@ def _apply(docs: DataFrame, result: str, make, words: int | None = None) -> Data
 
     Repeats of ``LENGTH`` bytes are covered and, if given, those of ``words`` words.
     """
-    columns = docs.columns
-    source = docs.withColumn("_text_key", F.xxhash64("text"))
-    kept = [*columns, "_text_key"]
-    for name, size in [("_spans", None), *([("_word_spans", words)] if words else [])]:
-        spans = repeated_spans(docs, size).toDF("_of_id", "_of_text", name)
-        source = source.join(sized(spans, f"size({name})"), (source["doc_id"] == spans["_of_id"]) & (source["_text_key"] == spans["_of_text"]), "left").select(*kept, name)
+    # The row is packed, so its columns may have any names.
+    source = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("key"))
+    kept = ["row", "id", "key"]
+    for name, size in [("spans", None), *([("word_spans", words)] if words else [])]:
+        spans = repeated_spans(docs, size).toDF("of_id", "of_key", name)
+        source = source.join(sized(spans, f"size({name})"), (source["id"] == spans["of_id"]) & (source["key"] == spans["of_key"]), "left").select(*kept, name)
         kept.append(name)
-    source = source.drop("_text_key")
-    at = columns.index("text")
+    source = source.drop("id", "key")
+    names = docs.columns
+    at = names.index("text")
 
     def ranges(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         sizes = pc.fill_null(column.value_lengths(), 0).to_numpy()
@@ -373,13 +374,14 @@ def _apply(docs: DataFrame, result: str, make, words: int | None = None) -> Data
         for whole in batches:
             for begin in range(0, whole.num_rows, 1000):
                 batch = whole.slice(begin, 1000)
-                texts = [(t, _covered(len(t), *r)) for t, r in zip(byte_views(batch.column(at)), ranges(batch.column(len(columns))))]
+                row = pa.RecordBatch.from_arrays(batch.column(0).flatten(), names)
+                texts = [(t, _covered(len(t), *r)) for t, r in zip(byte_views(row.column(at)), ranges(batch.column(1)))]
                 if words:
-                    for (text, mask), (start, stop) in zip(texts, ranges(batch.column(len(columns) + 1))):
+                    for (text, mask), (start, stop) in zip(texts, ranges(batch.column(2))):
                         if len(start):
                             _, begins, ends = words_of(text)
                             mask |= _covered(len(text), begins[start], ends[stop - 1])
-                yield make(batch.select(columns), texts)
+                yield make(row, texts)
 
     return source.mapInArrow(rows, result)
 

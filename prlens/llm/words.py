@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from prlens.llm.frames import byte_views
 
-TOGETHER = 1 << 22  # bytes of text split in one go; a longer text is split by itself
+TOGETHER = 1 << 20  # bytes of text split in one go; a longer text is split by itself
 
 
 class Words(NamedTuple):
