@@ -9,27 +9,33 @@ which cuts lineage; states older than the last two are deleted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prlens.session import Rounds
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+# With at most this many edges, what a round looks up is sent to every task.
+BROADCAST_EDGES = 1_000_000
+
+
+def _large_star(edges: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Tie every larger neighbour of a vertex to the smallest one, or to the vertex if that is smaller."""
     least = (edges.select(F.col("low").alias("v"), F.col("low").alias("to"))
              .unionByName(edges.select(F.col("high").alias("v"), F.col("low").alias("to")))
              .groupBy("v").agg(F.min("to").alias("to")))
     # Most vertices of a shrinking graph are their own smallest; only the others are looked up.
-    moved = least.where("to < v")
+    moved = sent(least.where("to < v"))
     return (edges.join(moved, edges["low"] == moved["v"], "left")
             .select("high", F.coalesce("to", "low").alias("low")).distinct())
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Tie the smaller neighbours of a vertex, and the vertex itself, to the smallest of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("to"), F.count(F.lit(1)).alias("n"))
-    several = least.where("n > 1").select(F.col("high").alias("v"), "to")
+    several = sent(least.where("n > 1").select(F.col("high").alias("v"), "to"))
     rest = edges.join(several, edges["high"] == several["v"]).where("low > to").select(F.col("low").alias("high"), F.col("to").alias("low"))
     return rest.unionByName(least.select("high", F.col("to").alias("low"))).distinct()
 
@@ -50,7 +56,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         if mark == before:
             break
         before = mark
-        state = rounds.keep(_small_star(_large_star(state)))
+        sent = F.broadcast if mark[0] <= BROADCAST_EDGES else lambda df: df
+        state = rounds.keep(_small_star(_large_star(state, sent), sent))
     return (vertices.join(state, vertices["v"] == state["high"], "left")
             .select("v", F.coalesce("low", "v").alias("component")))
 

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from prlens import jobs
-from prlens.operators.graph import connected_components
+from prlens.operators import graph
 from prlens.session import Rounds
 from tests.conftest import data_root
 from tests.test_operators import dense_pagerank, union_find
@@ -62,7 +62,9 @@ def test_rank_matches_power_iteration(spark, scale):
     assert all((a.score, -a.user_id) >= (b.score, -b.user_id) for a, b in zip(ranked, ranked[1:]))
 
 
-def test_edges_are_contracted(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast", [0, 10**6])
+def test_edges_are_contracted(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(graph, "BROADCAST_EDGES", broadcast)
     rng = random.Random(6)
     chain = [(i + 1, i) for i in range(400)]
     hub = [(10_000, 1000 + i) for i in range(500)]
@@ -77,8 +79,8 @@ def test_edges_are_contracted(spark, monkeypatch):
         return result
 
     monkeypatch.setattr(Rounds, "keep", counted)
-    found = connected_components(spark.createDataFrame([(v,) for v in vertices], "v long"),
-                                 spark.createDataFrame(pairs, "src long, dst long"))
+    found = graph.connected_components(spark.createDataFrame([(v,) for v in vertices], "v long"),
+                                       spark.createDataFrame(pairs, "src long, dst long"))
     want = union_find(vertices, [p for p in pairs if None not in p])
     assert {r.v: r.component for r in found.collect()} == {v: want[v] for v in vertices}
     sizes = [size for size, _ in written]
