@@ -686,7 +686,7 @@ def merge_latest_snapshots(spark: SparkSession, root: str, target: str) -> DataF
 # --- queries that publish -------------------------------------------------------
 # Each writes its result where readers of reports look for it and returns the whole of it.
 
-def published_path(spark: SparkSession, name: str) -> str:
+def _published_path(spark: SparkSession, name: str) -> str:
     """Where job ``name`` publishes: under ``spark.prlens.output.root``, else in a fresh folder of this run."""
     from prlens.session import scratch_path
 
@@ -698,7 +698,7 @@ def _publish_ranking(spark: SparkSession, root: str, name: str) -> DataFrame:
     from prlens.sources.reports import write_ranking
 
     ranking = globals()[name](spark, root).cache()
-    write_ranking(ranking, "language", RANKING_VALUES[name], published_path(spark, name))
+    write_ranking(ranking, "language", RANKING_VALUES[name], _published_path(spark, name))
     return ranking
 
 
@@ -728,20 +728,20 @@ def publish_language_avg_reviewers(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_review_depth_report(spark: SparkSession, root: str) -> DataFrame:
     """Write both review-depth rankings as reports; return them side by side."""
-    write_review_depth_reports(spark, root, published_path(spark, "review_depth_report"))
+    write_review_depth_reports(spark, root, _published_path(spark, "review_depth_report"))
     return review_depth_report(spark, root)
 
 
 def publish_sar_agent_summary(spark: SparkSession, root: str) -> DataFrame:
-    return write_sar_agent_summary(spark, root, published_path(spark, "sar_agent_summary"))
+    return write_sar_agent_summary(spark, root, _published_path(spark, "sar_agent_summary"))
 
 
 def publish_pull_request_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean and the quarantine table; return the latter as stored."""
-    path = published_path(spark, "pull_request_quarantine")
+    path = _published_path(spark, "pull_request_quarantine")
     write_pull_request_quarantine(spark, root, f"{path}/clean", f"{path}/quarantine")
     return spark.read.schema("pr_id long, reason string").parquet(f"{path}/quarantine")
 
 
 def publish_pr_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return merge_latest_snapshots(spark, root, published_path(spark, "pr_latest_snapshot"))
+    return merge_latest_snapshots(spark, root, _published_path(spark, "pr_latest_snapshot"))
