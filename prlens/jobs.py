@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prlens.plans import activity, churn, cohorts, graphs, languages, quality, reviews, study, threads
+from prlens.plans import activity, churn, cohorts, graphs, languages, outcomes, quality, reviews, study, threads
 from prlens.sources.tables import REQUIRED_COLUMNS, read_tables
 
 PR = REQUIRED_COLUMNS["pull_request"]
@@ -606,6 +606,32 @@ def sar_time_comparison(spark: SparkSession, root: str) -> DataFrame:
     return study.sar_time_comparison(prs, details, comments, _read(spark, root, pr_reviews=REVIEW)["pr_reviews"])
 
 
+# --- what surrounds an outcome -------------------------------------------------
+
+SNAPSHOT = ("id", "repo_id", "agent", "title", "created_at", "updated_at", "closed_at", "merged_at")
+
+
+def language_ranking_confidence(spark: SparkSession, root: str) -> DataFrame:
+    return languages.language_ranking_confidence(*_review_tables(spark, root))
+
+
+def pr_task_attempts(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.pr_task_attempts(_read(spark, root, all_pull_request=SNAPSHOT)["all_pull_request"])
+
+
+def merge_rate_by_repository_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.merge_rate_by_repository_backlog(_read(spark, root, all_pull_request=SNAPSHOT)["all_pull_request"])
+
+
+def agent_repository_retention(spark: SparkSession, root: str) -> DataFrame:
+    return outcomes.agent_repository_retention(_read(spark, root, all_pull_request=SNAPSHOT)["all_pull_request"])
+
+
+def review_bot_agreement(spark: SparkSession, root: str) -> DataFrame:
+    t = _read(spark, root, pull_request=PR, pr_reviews=(*REVIEW, "state", "user_id", "user_type"))
+    return outcomes.review_bot_agreement(t["pull_request"], t["pr_reviews"])
+
+
 # --- jobs that write their results --------------------------------------------
 
 RANKING_VALUES = {

@@ -279,6 +279,38 @@ def language_rankings_top5(prs: DataFrame, repos: DataFrame, reviews: DataFrame,
     return out
 
 
+# --- how far the rankings can be trusted -----------------------------------
+
+def language_ranking_confidence(prs: DataFrame, repos: DataFrame, reviews: DataFrame,
+                                comments: DataFrame) -> DataFrame:
+    """Every ranking's measure per language with a 95% confidence interval.
+
+    Pull requests of one repository resemble each other, so the spread comes
+    from leaving out one repository at a time (jackknife). A language that
+    rests on a single repository has no interval.
+    """
+    reviewers = pr_commenters(reviews, comments).groupBy("pr_id").agg(F.count(F.lit(1)).alias("reviewers"))
+    depth = pr_comment_totals(reviews, comments).join(reviewers, "pr_id")
+    reviewed = (prs.select(F.col("id").alias("pr_id"), "repo_id").join(depth, "pr_id").groupBy("repo_id")
+                .agg(F.count(F.lit(1)).alias("reviewed"), F.count_if(F.col("bodies") > 0).alias("worded"),
+                     *[F.sum(c).alias(c) for c in ("num_comments", "words", "bodies", "reviewers")]))
+    volume = prs.groupBy("repo_id").agg(F.count(F.lit(1)).alias("prs"), (100 * F.count_if(merged_text(prs))).alias("merged"))
+    # Each measure is a quotient of sums over repositories.
+    measures = {"merge_pct": ("prs", "merged", "prs"), "avg_comments": ("reviewed", "num_comments", "reviewed"),
+                "avg_words": ("worded", "words", "bodies"), "avg_reviewers": ("reviewed", "reviewers", "reviewed")}
+    rows = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(n).alias("prs"), F.col(top).alias("top"), F.col(base).alias("base"))
+                     for m, (n, top, base) in measures.items()])
+    per_repo = (volume.join(reviewed, "repo_id", "left").join(known_languages(repos), "repo_id")
+                .select("language", F.explode(rows).alias("m")).select("language", "m.*").where("base > 0"))
+    key = ["measure", "language"]
+    totals = per_repo.groupBy(*key).agg(F.sum("prs").alias("prs"), F.count(F.lit(1)).alias("repos"),
+                                        F.sum("top").alias("_top"), F.sum("base").alias("_base"))
+    without = ratio(F.col("_top") - F.col("top"), F.col("_base") - F.col("base"))
+    error = F.sqrt((F.col("repos") - 1) * F.col("_spread"))
+    spread = (per_repo.drop("prs").join(totals, key).groupBy(*key, "prs", "repos", ratio(F.col("_top"), F.col("_base")).alias("value"))
+              .agg(F.var_pop(without).alias("_spread")).withColumn("_error", F.when(F.col("repos") > 1, 1.96 * error)))
+    return spread.select(*key, "prs", "repos", "value", (F.col("value") - F.col("_error")).alias("low"), (F.col("value") + F.col("_error")).alias("high"))
+
 
 # --- reference SQL (DuckDB) ------------------------------------------------
 # Independent statements of the same results over tables registered under
@@ -403,3 +435,22 @@ LANGUAGE_RANKINGS_TOP5_SQL = "\nUNION ALL\n".join(
         ("avg_words", "avg_words", LANGUAGE_AVG_COMMENT_WORDS_SQL),
         ("avg_reviewers", "avg_reviewers", LANGUAGE_AVG_REVIEWERS_SQL),
     ))
+
+LANGUAGE_RANKING_CONFIDENCE_SQL = f"""
+WITH c AS (
+  SELECT rv.pr_id, count(*) AS comments, count(DISTINCT coalesce('u' || c."user", '')) AS reviewers,
+         sum({_WORDS_SQL.format(col='c.body')}) AS words, count(c.body) AS bodies
+  FROM pr_review_comments c JOIN pr_reviews rv ON rv.id = c.pull_request_review_id GROUP BY rv.pr_id),
+p AS (SELECT r.language, p.repo_id, coalesce(p.merged_at, '') <> '' AS merged, c.*
+      FROM pull_request p JOIN repository r ON r.id = p.repo_id LEFT JOIN c ON c.pr_id = p.id WHERE r.language IS NOT NULL),
+m AS (SELECT 'merge_pct' AS measure, language, repo_id, 100 * merged::INT AS top, 1 AS base FROM p
+      UNION ALL SELECT 'avg_comments', language, repo_id, comments, 1 FROM p WHERE comments > 0
+      UNION ALL SELECT 'avg_words', language, repo_id, words, bodies FROM p WHERE bodies > 0
+      UNION ALL SELECT 'avg_reviewers', language, repo_id, reviewers, 1 FROM p WHERE comments > 0),
+v AS (SELECT i.measure, i.language, i.repo_id, sum(m.top) / sum(m.base) AS v
+      FROM (SELECT DISTINCT measure, language, repo_id FROM m) i JOIN m USING (measure, language) WHERE m.repo_id <> i.repo_id GROUP BY ALL),
+e AS (SELECT measure, language, 1.96 * sqrt((count(*) - 1) * var_pop(v)) AS e FROM v GROUP BY ALL)
+SELECT measure, language, count(*) AS prs, count(DISTINCT repo_id) AS repos, sum(top) / sum(base) AS value,
+       sum(top) / sum(base) - any_value(e) AS low, sum(top) / sum(base) + any_value(e) AS high
+FROM m LEFT JOIN e USING (measure, language) GROUP BY measure, language
+"""

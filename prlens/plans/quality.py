@@ -163,7 +163,8 @@ def curated_consistency_check(prs: DataFrame, repos: DataFrame, all_prs: DataFra
         lambda a, b: a & b, [repos[c].eqNullSafe(full_repo[f"_f_{c}"]) for c in shared_repo])
     ).agg(F.count(F.lit(1)).alias("failures"))
 
-    latest = latest_snapshot(all_prs)
+    # Only snapshots of curated pull requests are compared, so only those are carried on.
+    latest = latest_snapshot(all_prs.join(prs.select("id"), "id", "left_semi").select(all_prs.columns))
     shared_pr = [c for c in prs.columns if c in latest.columns]
     full_pr = latest.select(*[F.col(c).alias(f"_f_{c}") for c in shared_pr])
     pr_pairs = prs.join(full_pr, prs["id"] == full_pr["_f_id"])
