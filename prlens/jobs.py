@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prlens.plans import activity, churn, cohorts, graphs, languages, outcomes, quality, reviews, study, threads
+from prlens.plans import activity, churn, cohorts, graphs, languages, outcomes, phrases, quality, reviews, study, threads
 from prlens.sources.tables import REQUIRED_COLUMNS, read_tables
 
 PR = REQUIRED_COLUMNS["pull_request"]
@@ -606,6 +606,11 @@ def sar_time_comparison(spark: SparkSession, root: str) -> DataFrame:
     return study.sar_time_comparison(prs, details, comments, _read(spark, root, pr_reviews=REVIEW)["pr_reviews"])
 
 
+def sar_phrase_candidates(spark: SparkSession, root: str) -> DataFrame:
+    details, prs, comments = _cohort_tables(spark, root)
+    return phrases.sar_phrase_candidates(prs, details, comments)
+
+
 # --- what surrounds an outcome -------------------------------------------------
 
 SNAPSHOT = ("id", "repo_id", "agent", "title", "created_at", "updated_at", "closed_at", "merged_at")
