@@ -704,13 +704,13 @@ def merge_latest_snapshots(spark: SparkSession, root: str, target: str) -> DataF
     Per id the row with the greatest ``updated_at`` of all crawls is current.
     Merging the same crawl again, or crawls in any order, gives the same table.
     """
-    from prlens.operators.snapshot import latest_snapshot
+    from prlens.operators.snapshot import latest_rows
     from prlens.streaming.jobs import snapshot_table
 
     raw = _read(spark, root, all_pull_request=PR_FULL)["all_pull_request"]
     table = snapshot_table(raw, target, raw.columns)
     committed = table.versions()
-    table.change(latest_snapshot(raw), committed[-1].version + 1 if committed else 0)
+    table.change(latest_rows(raw), committed[-1].version + 1 if committed else 0)
     return table.read()
 
 

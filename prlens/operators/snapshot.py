@@ -22,3 +22,15 @@ def latest_snapshot(df: DataFrame, key: str = "id", version: str = "updated_at")
     best = df.groupBy(key).agg(F.max(packed).alias("_best"))
     return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c)
                          for c in df.columns])
+
+
+def latest_rows(df: DataFrame, key: str = "id", version: str = "updated_at") -> DataFrame:
+    """``latest_snapshot`` for tables with long texts and few repeated keys.
+
+    Only rows whose key occurs again are packed, sorted and compared. The
+    others pass as they are read, and don't move at all while the list of
+    repeated keys is small enough for Spark to send it to every task.
+    """
+    again = df.groupBy(F.col(key).alias("_again")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_again")
+    repeated = df[key].eqNullSafe(again["_again"])
+    return df.join(again, repeated, "left_anti").unionByName(latest_snapshot(df.join(again, repeated, "left_semi"), key, version))

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from prlens.functions.time import ISO_INSTANT_PATTERN, instant
 from prlens.plans import duckdb_sql as _q
 from prlens.operators.aggregates import row_fingerprint
-from prlens.operators.snapshot import latest_snapshot
+from prlens.operators.snapshot import latest_rows, latest_snapshot
 from prlens.sources.tables import REQUIRED_COLUMNS, expected_type_ok
 
 
@@ -185,7 +185,7 @@ def curated_consistency_check(prs: DataFrame, repos: DataFrame, all_prs: DataFra
 
 def pr_latest_snapshot(all_prs: DataFrame) -> DataFrame:
     """The latest stored version of every pull request of the raw crawl."""
-    return latest_snapshot(all_prs)
+    return latest_rows(all_prs)
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------

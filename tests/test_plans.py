@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from prlens import jobs
+from prlens.operators.snapshot import latest_rows
 from tests.conftest import data_root
 
 # Queries run on a single-machine cluster here, but their plans are the plans
@@ -106,3 +107,17 @@ def test_pagerank_round_leaves_edges_in_place(spark, no_broadcast):
 def test_quantiles_and_counts_share_one_computed_input(spark, name):
     plan = plan_text(getattr(jobs, name)(spark, data_root("sf0.01")))
     assert "Scan ExistingRDD" in plan and "FileScan" not in plan
+
+
+def test_texts_of_single_snapshots_stay_in_place(spark, scratch):
+    """Made-up crawl: ids 1 and null come twice, once as an exact copy."""
+    rows = [(1, "2025-01-01T00:00:00Z", "old"), (1, "2025-01-02T00:00:00Z", "new"), (2, "2025-01-01T00:00:00Z", None),
+            (None, None, "a"), (None, None, "a"), (3, "not a time", "b")]
+    spark.createDataFrame(rows, "id long, updated_at string, body string").write.parquet(f"{scratch}/crawl")
+    found = latest_rows(spark.read.parquet(f"{scratch}/crawl"))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [rows[1], rows[2], rows[3], rows[5]]))
+    plan = plan_text(found).split("Initial Plan")[0].splitlines()
+    join = next(i for i, line in enumerate(plan) if "LeftAnti" in line)
+    # The texts come straight from the scan to the join.
+    assert "BroadcastHashJoin" in plan[join]
+    assert "Exchange" not in "".join(plan[join + 1:next(i for i in range(join, len(plan)) if "FileScan" in plan[i])])
