@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import string
 
@@ -10,11 +11,14 @@ from pyspark.sql import functions as F
 
 from prlens.functions.lexicon import DEFAULT_LEXICON, Lexicon, all_phrases, any_phrase
 from prlens.functions.text import FOLD_FROM, FOLD_TO
-from prlens.operators.tagging import spread
 from prlens.plans.cohorts import pr_sar_flags
 
 _LETTER = r"[\p{L}\p{M}\p{N}]"
 
+# Characters of text per task. A million hold some 300,000 phrases, which a task
+# keeps in memory to tell repeated ones apart.
+TASK_TEXT = 4_000_000
+
 
 def _pattern(phrase: str) -> str:
     """``phrase`` as a regular expression that matches what the case-insensitive phrase test does."""
@@ -50,6 +54,19 @@ def _runs(words: str) -> Column:
     return F.array_distinct(F.array_compact(F.concat(run(2), run(3))))
 
 
+def phrase_holders(texts: DataFrame, flags: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """One row ``(phrase, is_sar)`` per phrase and pull request that holds it, rows of a phrase together.
+
+    ``texts`` are ``(pr_id, text)`` rows. The number of tasks follows the
+    amount of text, so what a task keeps in memory doesn't grow with the tables.
+    """
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(size / TASK_TEXT))
+    words = texts.repartition(tasks, "pr_id", "text").select("pr_id", words_between_phrases(F.col("text"), lexicon).alias("_words"))
+    return (words.repartition(tasks, "pr_id").join(flags, "pr_id").select("pr_id", "is_sar", F.explode(_runs("_words")).alias("phrase"))
+            .distinct().select("phrase", "is_sar").repartition(tasks, "phrase"))
+
+
 def sar_phrase_candidates(prs: DataFrame, details: DataFrame, comments: DataFrame,
                           lexicon: Lexicon = DEFAULT_LEXICON, k: int = 100) -> DataFrame:
     """The ``k`` phrases of two or three words that most clearly mark pull requests with lexicon phrases.
@@ -63,9 +80,7 @@ def sar_phrase_candidates(prs: DataFrame, details: DataFrame, comments: DataFram
     own = prs.select(F.col("id").alias("pr_id"), F.explode(F.array("title", "body")).alias("text"))
     messages = details.select("pr_id", F.col("message").alias("text")).distinct()
     texts = own.unionByName(messages).unionByName(comments.select("pr_id", F.col("body").alias("text"))).where("text IS NOT NULL")
-    words = spread(texts).select("pr_id", words_between_phrases(F.col("text"), lexicon).alias("_words"))
-    found = words.select("pr_id", F.explode(_runs("_words")).alias("phrase")).join(flags, "pr_id").distinct()
-    counts = found.groupBy("phrase").agg(F.count_if("is_sar").alias("sar_prs"), F.count_if(~F.col("is_sar")).alias("other_prs")).checkpoint()
+    counts = phrase_holders(texts, flags, lexicon).groupBy("phrase").agg(F.count_if("is_sar").alias("sar_prs"), F.count_if(~F.col("is_sar")).alias("other_prs")).checkpoint()
     a, b = F.col("sar_prs") + 0.5, F.col("other_prs") + 0.5
     rest_a, rest_b = (counts.select(c).agg(F.sum(c)).scalar() - F.col(c) + 0.5 for c in ("sar_prs", "other_prs"))
     ratio = a * rest_b / (b * rest_a)

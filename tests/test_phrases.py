@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from prlens import jobs
 from prlens.functions.lexicon import DEFAULT_LEXICON, all_phrases
+from prlens.plans import phrases as plans
 from prlens.plans.phrases import words_between_phrases
 from tests.conftest import data_root
 from tests.oracle import duck
@@ -68,3 +69,18 @@ def test_candidates_equal_a_plain_search(spark, scale):
     got = [tuple(r) for r in jobs.sar_phrase_candidates(spark, root).collect()]
     assert [r[:3] for r in got] == [r[:3] for r in want[:100]]
     assert [r[3:] for r in got] == [pytest.approx(r[3:]) for r in want[:100]]
+
+
+def test_tasks_follow_the_amount_of_text(spark, monkeypatch):
+    monkeypatch.setattr(plans, "TASK_TEXT", 1000)
+
+    def tasks_and_rows(prs):
+        # Made-up texts of 100 characters, in one file as small tables are.
+        texts = spark.range(prs, numPartitions=1).selectExpr("id AS pr_id", "rpad('same words twice same words ' || id, 100, ' end') AS text")
+        flags = spark.range(prs).selectExpr("id AS pr_id", "id % 2 = 0 AS is_sar")
+        found = plans.phrase_holders(texts.unionByName(texts), flags)
+        held = found.where("phrase = 'same words'").groupBy("is_sar").count().collect()
+        return found.rdd.getNumPartitions(), dict(map(tuple, held))
+
+    assert tasks_and_rows(500) == (100, {True: 250, False: 250})
+    assert tasks_and_rows(1000) == (200, {True: 500, False: 500})
