@@ -69,3 +69,24 @@ def test_boundary_follows_cost(spark):
         return similar_sets.light_boundary(spark.createDataFrame([(size,)] * 10, "n long"))
 
     assert best(4) >= 4 and best(60) < 60
+
+
+def test_members_of_large_groups_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Made-up copies of two texts that share most words; 1 and 1001 lie between the two and are linked.
+    first = [f"w{i}" for i in range(200)]
+    second = [f"v{i}" for i in range(60)] + first[60:]
+    texts = {0: first, 1: second[:27] + first[27:], 1000: second, 1001: second[:36] + first[36:]}
+    for i in range(2, 60):
+        for start, base in ((0, first), (1000, second)):
+            texts[start + i] = [*base[:100 + i], f"x{start + i}", *base[101 + i:]]
+    rows = [(i, " ".join(words)) for i, words in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    centres = similar_sets.compared(docs, spark.createDataFrame([(i, i // 1000 * 1000) for i in texts if i % 1000], "a long, b long"))
+    place = centres.selectExpr("a AS id", "b AS centre", "distance AS radius")
+    near = similar_sets.compared(docs, spark.createDataFrame([(0, 1000)], "a long, b long"))
+    counts, compare = [], similar_sets.compared
+    monkeypatch.setattr(similar_sets, "compared", lambda docs, pairs: counts.append(pairs.count()) or compare(docs, pairs))
+    found = similar_sets._between_members(docs, place, near, spark.createDataFrame([(i, i // 1000 * 1000) for i in texts], "v long, component long"))
+    across = {(min(r), max(r)) for r in map(tuple, found.collect()) if (r[0] < 1000) != (r[1] < 1000)}
+    assert across == {(1, 1001)}
+    assert sum(counts) < 5 * len(texts)

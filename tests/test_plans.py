@@ -30,6 +30,7 @@ def test_no_python_evaluation_or_pairwise_joins(spark, name):
 
 
 def test_cohort_summary_joins_carry_no_text(spark):
+    spark.catalog.clearCache()  # a summary published before would stand in for the plan
     df = jobs.sar_agent_summary(spark, data_root("sf0.01"))
     analyzed = df._jdf.queryExecution().optimizedPlan()
     joins = []
